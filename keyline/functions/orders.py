@@ -45,14 +45,15 @@ def ingredient_names(dishes: Column) -> Column:
     )
 
 
+def _is_one_of(terms: list[str]):
+    return lambda name: F.coalesce(name.isin(*terms), F.lit(False))
+
+
 def allergen_comments(dishes: Column) -> Column:
     """The allergen notes that apply to an order, in the fixed order above."""
     names = ingredient_names(dishes)
     notes = [
-        F.when(
-            F.coalesce(F.exists(names, lambda n, t=terms: F.coalesce(n.isin(*t), F.lit(False))), F.lit(False)),
-            F.lit(note),
-        )
+        F.when(F.coalesce(F.exists(names, _is_one_of(terms)), F.lit(False)), F.lit(note))
         for terms, note in ALLERGEN_NOTES
     ]
     return F.filter(F.array(*notes), lambda x: x.isNotNull())
