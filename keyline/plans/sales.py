@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.orders import allergen_comments, dish_total
+from keyline.sources.json_orders import decode_orders, encode_orders
 from keyline.sources.logs import read_log
 
 SALE_COLUMNS = [
@@ -142,6 +143,29 @@ def daily_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_totals_from_sales(read_log(spark, tables_dir, "meal_orders"))
 
 
+def ingest_order_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order messages decoded from prefixed JSON, with a reason for rejects."""
+    return decode_orders(read_log(spark, tables_dir, "order_messages"))
+
+
+def order_to_sale_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales from unpaid orders that arrive as JSON messages."""
+    decoded = ingest_order_json(spark, tables_dir).where(F.col("reason").isNull())
+    return sales(decoded.withColumnRenamed("message_key", "order_key"))
+
+
+def sales_from_protobuf(messages: DataFrame) -> DataFrame:
+    """Sales from a log of Protobuf order messages (``log_offset, order_key, message``)."""
+    from keyline.sources.protobuf_orders import decode_orders as decode_protobuf
+
+    return sales(decode_protobuf(messages))
+
+
+def export_order_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meal orders encoded as prefixed JSON messages."""
+    return encode_orders(read_log(spark, tables_dir, "meal_orders"))
+
+
 # Reference SQL (DuckDB) stating the results of the jobs above.
 
 _NOTES_SQL = """
