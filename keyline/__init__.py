@@ -17,3 +17,21 @@ Layout:
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
+
+
+def _ship_code_with_closures() -> None:
+    """Pickle this package's functions by value when Spark ships them to Python workers.
+
+    Pandas UDFs, ``mapInPandas`` and stateful functions defined here then run
+    on executors that do not have the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_closures()

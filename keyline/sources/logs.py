@@ -23,19 +23,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def log_files(name: str) -> str:
+    """File-name pattern of a log: ``<name>.parquet`` plus segments ``<name>-*.parquet``."""
+    return f"{{{name}.parquet,{name}-*.parquet}}"
+
+
 def read_table_stream(
     spark: SparkSession, tables_dir: str, name: str, *, files_per_batch: int = 1
 ) -> DataFrame:
     """Read the log ``name`` from ``tables_dir`` as a file stream.
 
-    New files that appear in the folder under the same name are picked up in
-    later micro-batches.  The schema is taken from the files already there,
-    so the stream never infers types from a partial batch.
+    The log is the file ``<name>.parquet`` and any segments
+    ``<name>-*.parquet`` appended later; new segments are picked up in later
+    micro-batches, oldest first.  The schema is taken from the files already
+    there, so the stream never infers types from a partial batch.
     """
-    schema = read_table(spark, tables_dir, name).schema
+    pattern = log_files(name)
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(tables_dir).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(tables_dir)
     )
