@@ -83,3 +83,37 @@ def test_trip_stream_within_bounds(spark, tables):
     assert set(got) <= set(upper)
     for k in set(got) | set(lower):
         assert lower.get(k, 0) <= got.get(k, 0) <= upper.get(k, 0)
+
+
+def test_score_details_stream_equals_batch_in_one_batch(spark, tables):
+    from keyline.streaming import keyed
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = _rows(keyed.rating_score_details_stream(spark, tables, base=base))
+    assert got == _rows(ratings.rating_score_details(spark, tables))
+    assert _rows(keyed.rating_score_details_stream(spark, tables, base=base, runs=1)) == got
+
+
+def test_warning_stream_warns_for_open_sessions(spark, tables):
+    from keyline.plans import fryers
+    from keyline.streaming import keyed
+
+    # In one micro-batch a fryer knows only its own newest reading (the watermark
+    # follows a batch later), so it may still warn on a session that another
+    # fryer's later readings have closed; every session open at the end warns.
+    warned = keyed.oil_quality_warnings_stream(spark, tables).collect()
+    def in_range(df):
+        return fryers.in_key_range(df, *fryers.FRYER_RANGE)
+
+    open_sessions = {(r.fryer, r.session_start) for r in in_range(fryers.open_fryer_sessions(spark, tables)).collect()}
+    all_sessions = {(r.fryer, r.session_start) for r in in_range(fryers.fryer_sessions(spark, tables)).collect()}
+    got = {(w.fryer, w.session) for w in warned}
+    assert open_sessions <= got <= all_sessions
+    assert all(w.message == fryers.WARNING_MESSAGE for w in warned)
+
+
+def test_closed_session_stream_equals_batch(spark, tables):
+    from keyline.plans import fryers
+
+    got = _rows(events.closed_fryer_sessions_stream(spark, tables))
+    assert got == _rows(fryers.closed_fryer_sessions(spark, tables))
