@@ -164,3 +164,20 @@ def running(
         out = out.withColumn(s.out, _combine(s.how, F.col(f"_c_{s.out}"), inner))
     out = out.drop(*[f"_c_{s.out}" for s in specs])
     return out if keep_block else out.drop(BLOCK)
+
+
+def block_millis(
+    df: DataFrame, ts: str, *, rows_per_block: int = 2_000_000, min_ms: int = 1_000
+) -> int:
+    """A time-block length that puts about ``rows_per_block`` rows of ``df`` in a block.
+
+    Runs one small aggregate (count and time span of one column).  With
+    evenly spread times, no block of any key holds more rows than that, so
+    block tasks stay the same size when the data grows.
+    """
+    row = df.agg(F.count(F.lit(1)), F.min(F.unix_millis(F.col(ts))), F.max(F.unix_millis(F.col(ts)))).first()
+    n, lo, hi = row[0], row[1], row[2]
+    if not n or lo is None:
+        return 86_400_000
+    span = max(hi - lo, 1)
+    return max(min_ms, int(span * rows_per_block / n) + 1)

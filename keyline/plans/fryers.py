@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyline.functions.headers import last_header
 from keyline.functions.numbers import floor_div, tenths_text, tpm_tenths, whole_minutes
 from keyline.operators.keyed import KeyedProcessor, process_keyed
-from keyline.operators.ordered import Running, offset_block, running, time_block
+from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
 from keyline.operators.sessions import sessionize
 from keyline.sources.logs import read_log, read_table
 
@@ -47,11 +47,11 @@ def session_readings(conformed: DataFrame) -> DataFrame:
     )
 
 
-def sessions(readings: DataFrame, *, gap_ms: int = GAP_MS) -> DataFrame:
+def sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: int = 3_600_000) -> DataFrame:
     """Sessions per fryer in record time, split by gaps longer than ``gap_ms``."""
-    return sessionize(readings, key="fryer", ts="record_ts", tiebreak="log_offset", gap_ms=gap_ms).select(
-        *SESSION_COLUMNS
-    )
+    return sessionize(
+        readings, key="fryer", ts="record_ts", tiebreak="log_offset", gap_ms=gap_ms, block_ms=block_ms
+    ).select(*SESSION_COLUMNS)
 
 
 def stream_time(readings: DataFrame):
@@ -59,16 +59,16 @@ def stream_time(readings: DataFrame):
     return readings.agg(F.max("record_ts")).scalar()
 
 
-def closed_sessions(readings: DataFrame, *, gap_ms: int = GAP_MS) -> DataFrame:
+def closed_sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: int = 3_600_000) -> DataFrame:
     """Sessions whose last reading plus the gap is at most the stream time."""
     close_at = F.col("session_end") + F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {gap_ms / 1000})")
-    return sessions(readings, gap_ms=gap_ms).where(close_at <= stream_time(readings))
+    return sessions(readings, gap_ms=gap_ms, block_ms=block_ms).where(close_at <= stream_time(readings))
 
 
-def open_sessions(readings: DataFrame, *, gap_ms: int = GAP_MS) -> DataFrame:
+def open_sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: int = 3_600_000) -> DataFrame:
     """Sessions still open at the end of the input."""
     close_at = F.col("session_end") + F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {gap_ms / 1000})")
-    return sessions(readings, gap_ms=gap_ms).where(close_at > stream_time(readings))
+    return sessions(readings, gap_ms=gap_ms, block_ms=block_ms).where(close_at > stream_time(readings))
 
 
 def in_key_range(df: DataFrame, lo: str, hi: str, key: str = "fryer") -> DataFrame:
@@ -114,6 +114,7 @@ def warnings(
     fryer_range: tuple[str, str] = FRYER_RANGE,
     gap_ms: int = GAP_MS,
     bucket_ms: int = 3_600_000,
+    block_ms: int = 600_000,
 ) -> DataFrame:
     """One warning per tick and live session of a fryer in range.
 
@@ -121,7 +122,7 @@ def warnings(
     and equi-joined with the ticks of the same bucket, so the join never
     compares all sessions with all ticks.
     """
-    live = live_until(in_key_range(session_rows, *fryer_range), readings, gap_ms=gap_ms)
+    live = live_until(in_key_range(session_rows, *fryer_range), readings, gap_ms=gap_ms, block_ms=block_ms)
     last_tick = ticks.agg(F.max("tick_ts")).scalar()
     until = F.coalesce(F.col("live_until"), last_tick + F.expr("INTERVAL 1 MILLISECOND"))
     start_b = F.floor(F.unix_millis("session_start") / bucket_ms)
@@ -274,6 +275,11 @@ def readings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_readings(conform(read_log(spark, tables_dir, "fryer_readings")))
 
 
+def reading_block_ms(spark: SparkSession, tables_dir: str) -> int:
+    """Block length for time-ordered work on readings, sized from the readings log."""
+    return block_millis(read_table(spark, tables_dir, "fryer_readings"), "record_ts")
+
+
 # Jobs over a folder of log tables.
 
 
@@ -284,17 +290,17 @@ def conform_fryer_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fryer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vegetable-oil sessions per fryer."""
-    return sessions(readings_of(spark, tables_dir))
+    return sessions(readings_of(spark, tables_dir), block_ms=reading_block_ms(spark, tables_dir))
 
 
 def closed_fryer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions closed by the end of the input."""
-    return closed_sessions(readings_of(spark, tables_dir))
+    return closed_sessions(readings_of(spark, tables_dir), block_ms=reading_block_ms(spark, tables_dir))
 
 
 def open_fryer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions still open at the end of the input."""
-    return open_sessions(readings_of(spark, tables_dir))
+    return open_sessions(readings_of(spark, tables_dir), block_ms=reading_block_ms(spark, tables_dir))
 
 
 def fryer_sessions_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,7 +316,8 @@ def fryer_daily_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame
 def oil_quality_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warnings at each clock tick for live sessions of fryers in range."""
     r = readings_of(spark, tables_dir)
-    return warnings(sessions(r), r, read_table(spark, tables_dir, "fryer_ticks"))
+    block = reading_block_ms(spark, tables_dir)
+    return warnings(sessions(r, block_ms=block), r, read_table(spark, tables_dir, "fryer_ticks"), block_ms=block)
 
 
 def oil_tests_scored(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -154,6 +154,14 @@ def order_to_sale_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales(decoded.withColumnRenamed("message_key", "order_key"))
 
 
+def sales_from_avro(spark: SparkSession, path: str) -> DataFrame:
+    """Sales from order records stored as Avro files at ``path`` (redeliveries removed)."""
+    from keyline.sources.avro_files import read_avro
+    from keyline.sources.logs import dedupe_log
+
+    return sales(dedupe_log(read_avro(spark, path)))
+
+
 def sales_from_protobuf(messages: DataFrame) -> DataFrame:
     """Sales from a log of Protobuf order messages (``log_offset, order_key, message``)."""
     from keyline.sources.protobuf_orders import decode_orders as decode_protobuf

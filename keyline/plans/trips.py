@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from keyline.functions.numbers import floor_div, mean_round_up
 from keyline.operators.joins import interval_join
-from keyline.operators.ordered import Running, offset_block, running, time_block
-from keyline.sources.logs import read_log
+from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
+from keyline.sources.logs import read_log, read_table
 
 PAIR_WINDOW_MS = 15 * 60 * 1000
 GRACE = "1 hour"
@@ -171,6 +171,11 @@ def trip_pairs_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs(read_log(spark, tables_dir, "departures"), read_log(spark, tables_dir, "arrivals"))
 
 
+def formation_block_ms(spark: SparkSession, tables_dir: str) -> int:
+    """Block length for the stream-time order, sized from the arrivals log."""
+    return block_millis(read_table(spark, tables_dir, "arrivals"), "record_ts")
+
+
 # Jobs over a folder of log tables.
 
 
@@ -181,12 +186,12 @@ def short_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_short_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Short trips per arrival store and day, after the one-hour grace."""
-    return daily_counts(trip_pairs_of(spark, tables_dir))
+    return daily_counts(trip_pairs_of(spark, tables_dir), block_ms=formation_block_ms(spark, tables_dir))
 
 
 def late_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair with its window, stream time and whether the daily count drops it."""
-    return with_lateness(trip_pairs_of(spark, tables_dir)).select(
+    return with_lateness(trip_pairs_of(spark, tables_dir), block_ms=formation_block_ms(spark, tables_dir)).select(
         "dep_offset", "arr_offset", "window_start", "stream_time", "is_late"
     )
 
