@@ -16,6 +16,7 @@ from keyline.functions.numbers import floor_div, tenths_text, tpm_tenths, whole_
 from keyline.operators.keyed import KeyedProcessor, process_keyed
 from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
 from keyline.operators.sessions import sessionize
+from keyline.session import materialize
 from keyline.sources.logs import read_log, read_table
 
 # Oil types a reading may declare.
@@ -315,9 +316,10 @@ def fryer_daily_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def oil_quality_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warnings at each clock tick for live sessions of fryers in range."""
-    r = readings_of(spark, tables_dir)
+    r = materialize(readings_of(spark, tables_dir))
     block = reading_block_ms(spark, tables_dir)
-    return warnings(sessions(r, block_ms=block), r, read_table(spark, tables_dir, "fryer_ticks"), block_ms=block)
+    s = materialize(sessions(r, block_ms=block))
+    return warnings(s, r, read_table(spark, tables_dir, "fryer_ticks"), block_ms=block)
 
 
 def oil_tests_scored(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,3 +40,14 @@ def set_default_session_options(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back (a reliable checkpoint).
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches then read the written copy instead of recomputing its shuffles,
+    and a lost executor costs a re-read, not a recomputation of the lineage.
+    """
+    shared_folder(df.sparkSession)  # fail early with a clear message when no folder is set
+    return df.checkpoint(eager=True)
