@@ -51,3 +51,35 @@ def materialize(df):
     """
     shared_folder(df.sparkSession)  # fail early with a clear message when no folder is set
     return df.checkpoint(eager=True)
+
+
+# Settings for large clusters: adaptive execution picks the partition count at
+# run time from the data (coalescing small partitions, splitting skewed join
+# partitions), so the initial shuffle partition count is set high.
+CLUSTER_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+ROCKSDB_PROVIDER = CLUSTER_OPTIONS["spark.sql.streaming.stateStore.providerClass"]
+DEFAULT_PROVIDER_SUFFIX = "HDFSBackedStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless another store is chosen.
+
+    Large keyed state (seen offsets, per-user meals, per-key sums) then does
+    not have to fit in the executors' heap.  A query restarted from a
+    checkpoint keeps the store it was started with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, "")
+    if not current or current.endswith(DEFAULT_PROVIDER_SUFFIX):
+        spark.conf.set(key, ROCKSDB_PROVIDER)

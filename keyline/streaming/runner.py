@@ -6,9 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql.streaming import StreamingQuery
 
+from keyline.session import use_disk_state_store
+
 
 def run_available(start: Callable[[], StreamingQuery], *, timeout_s: int = 1800) -> None:
     """Start a query (with an ``availableNow`` trigger), wait for it to finish, stop it."""
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        use_disk_state_store(active)
     q = start()
     try:
         finished = q.awaitTermination(timeout_s)
