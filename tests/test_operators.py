@@ -145,3 +145,42 @@ def test_global_stream_time_with_peers_and_small_blocks(spark):
     got = sorted((r.pos, r.v, r.st) for r in out.collect())
     for pos, v, stime in got:
         assert stime == max(vv for pp, vv in data if pp <= pos)
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(st.integers(-10**6, 10**6), st.integers(1, 10**4)), min_size=1, max_size=30))
+def test_round_up_mean_matches_fractions(spark, pairs):
+    from fractions import Fraction
+    import math
+
+    from keyline.functions.numbers import mean_round_up
+
+    df = spark.createDataFrame(pairs, "s long, n long")
+    got = [r[0] for r in df.select(mean_round_up(F.col("s"), F.col("n"))).collect()]
+    for (s, n), g in zip(pairs, got):
+        q = math.ceil(Fraction(abs(s) * 100, n))
+        assert g == (-q if s < 0 else q) / 100
+
+
+@SETTINGS
+@given(picks=st.lists(st.tuples(st.sampled_from(["u1", "u2", "U1", "u3"]), st.sampled_from(["a", "b", "c"])),
+                      min_size=1, max_size=30))
+def test_meal_changes_match_model(spark, picks):
+    from keyline.plans import meals
+
+    lines = [(i, f"{u},goto-meal:{m}") for i, (u, m) in enumerate(picks)]
+    df = spark.createDataFrame(lines, "log_offset long, line string")
+    got = sorted((r.log_offset, r.step, r.meal, r["count"]) for r in meals.meal_changes(df, block_offsets=3).collect())
+    current, counts, want = {}, {}, []
+    for off, (u, m) in enumerate(picks):
+        u = u.lower()
+        if u in current:
+            old = current[u]
+            counts[old] -= 1
+            want.append((off, 0, old, counts[old]))
+        current[u] = m
+        counts[m] = counts.get(m, 0) + 1
+        want.append((off, 1, m, counts[m]))
+    assert got == sorted(want)
+    final = {r.meal: r["count"] for r in meals.meal_counts(df).collect()}
+    assert final == {m: str(c) for m, c in counts.items()}
