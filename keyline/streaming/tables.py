@@ -1,10 +1,9 @@
 """Streaming jobs that maintain tables and changelogs batch by batch.
 
-Without a table format that has MERGE, a keyed table is kept as one
-snapshot folder per batch: batch N reads the snapshot of the latest earlier
-batch, applies its own records and writes snapshot N (overwrite).  A replayed
-batch therefore recomputes the same snapshot, and readers take the newest
-complete one.
+Without a table format that has MERGE, a keyed table is kept as change
+folders, one per micro-batch (overwrite, so a replayed batch replaces its
+own), and read compacted by offset.  The rating changelog also keeps a small
+totals snapshot per batch, from which the next batch continues.
 """
 
 from __future__ import annotations
@@ -34,39 +33,51 @@ def _previous(spark: SparkSession, path: str, batch_id: int, schema: str) -> Dat
     return spark.read.schema(schema).parquet(batch_folder(path, max(earlier)))
 
 
-def merge_products(target: DataFrame, batch_records: DataFrame) -> DataFrame:
-    """Apply one batch of conformed product records to the product table.
+PRODUCT_CHANGE_SCHEMA = PRODUCT_TABLE_SCHEMA + ", deleted boolean"
 
-    The batch's last 'ok' or 'tombstone' record per key wins over the target
-    row when its offset is higher: 'ok' updates or inserts, 'tombstone'
-    deletes.  Applying the same batch twice gives the same table.
+
+def product_changes(batch_records: DataFrame) -> DataFrame:
+    """A batch's changes to the product table: its last 'ok' or 'tombstone' record per key.
+
+    An upsert carries the new row; a tombstone carries ``deleted`` = true.
     """
-    changes = latest_per_key(
+    latest = latest_per_key(
         catalogue.table_records(batch_records).select("product_key", *catalogue.PAYLOAD, "log_offset", "status"),
         ["product_key"],
         ["log_offset"],
     )
-    kept = target.join(
-        changes.select("product_key", F.col("log_offset").alias("_new_offset")), "product_key", "left"
-    ).where(F.col("_new_offset").isNull() | (F.col("log_offset") >= F.col("_new_offset"))).drop("_new_offset")
-    newer = changes.join(
-        target.select("product_key", F.col("log_offset").alias("_old_offset")), "product_key", "left"
-    ).where(F.col("_old_offset").isNull() | (F.col("log_offset") > F.col("_old_offset")))
-    upserts = newer.where(F.col("status") == "ok").select("product_key", *catalogue.PAYLOAD, "log_offset")
-    return kept.unionByName(upserts)
+    return latest.select(
+        "product_key", *catalogue.PAYLOAD, "log_offset", (F.col("status") == "tombstone").alias("deleted")
+    )
+
+
+def read_product_table(spark: SparkSession, path: str) -> DataFrame:
+    """The product table from its change folders: per key the change with the highest
+    offset, unless that change deletes it.  Replayed batches rewrite their own folder,
+    and offsets decide between batches, so the result does not depend on retries."""
+    if not list_batch_ids(spark, path):
+        return spark.createDataFrame([], PRODUCT_TABLE_SCHEMA)
+    changes = read_batches(spark, path, PRODUCT_CHANGE_SCHEMA).drop("batch_id")
+    latest = latest_per_key(changes, ["product_key"], ["log_offset"])
+    return latest.where(~F.col("deleted")).select("product_key", *catalogue.PAYLOAD, "log_offset")
 
 
 def product_table_upsert(
     spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
 ) -> DataFrame:
-    """Keep the product table current from the update log read as a stream."""
+    """Keep the product table current from the update log read as a stream.
+
+    Each micro-batch writes only its own upserts and deletes into the
+    folder for its batch id (overwrite), and quarantines invalid records;
+    the table is those changes compacted by offset.  A batch therefore costs
+    its own size, not the table's.
+    """
     f = folders(base or run_folder(spark, "product_table_upsert"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         conformed = catalogue.conform(batch).persist()
         write_batch(conformed.where(F.col("status").isin("invalid", "no_key")), f["quarantine"], batch_id)
-        target = _previous(spark, f["target"], batch_id, PRODUCT_TABLE_SCHEMA)
-        write_batch(merge_products(target, conformed), f["target"], batch_id)
+        write_batch(product_changes(conformed), f["target"], batch_id)
         conformed.unpersist()
 
     def start():
@@ -80,10 +91,7 @@ def product_table_upsert(
         )
 
     run_with_restarts(start, runs=runs)
-    latest = max(list_batch_ids(spark, f["target"]), default=None)
-    if latest is None:
-        return spark.createDataFrame([], PRODUCT_TABLE_SCHEMA)
-    return spark.read.schema(PRODUCT_TABLE_SCHEMA).parquet(batch_folder(f["target"], latest))
+    return read_product_table(spark, f["target"])
 
 
 TOTALS_SCHEMA = "product_id string, n long, s long"
