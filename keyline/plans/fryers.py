@@ -342,7 +342,7 @@ def late_fryer_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dropped_readings(replay(readings_of(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB) stating the results of the jobs above.
+# SQL (DuckDB) stating the results of the jobs above.
 
 _SESSION_READINGS_SQL = """
 WITH f AS (SELECT DISTINCT * FROM fryer_readings),

@@ -105,7 +105,7 @@ def favourite_meal_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return meal_changes(read_log(spark, tables_dir, "profile_updates"))
 
 
-# Reference SQL (DuckDB) stating the results of the jobs above.
+# SQL (DuckDB) stating the results of the jobs above.
 
 PROFILE_MEAL_PARSE_SQL = """
 WITH p AS (SELECT DISTINCT * FROM profile_updates WHERE line IS NOT NULL),

@@ -117,7 +117,7 @@ def vendor_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products_per_vendor(conformed_log(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) that
+# SQL (DuckDB, tables registered as views under their names) that
 # states the result of each job above; tests compare the jobs with it.
 
 _CONFORMED_SQL = """

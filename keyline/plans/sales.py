@@ -174,7 +174,7 @@ def export_order_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_orders(read_log(spark, tables_dir, "meal_orders"))
 
 
-# Reference SQL (DuckDB) stating the results of the jobs above.
+# SQL (DuckDB) stating the results of the jobs above.
 
 _NOTES_SQL = """
 list_filter([

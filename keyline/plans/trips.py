@@ -226,7 +226,7 @@ def trip_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_times(read_log(spark, tables_dir, "departures"), read_log(spark, tables_dir, "arrivals"))
 
 
-# Reference SQL (DuckDB) stating the results of the jobs above.
+# SQL (DuckDB) stating the results of the jobs above.
 
 _PAIRS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM departures), a AS (SELECT DISTINCT * FROM arrivals)

@@ -141,7 +141,7 @@ def observe_truck_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating the results of the jobs above.
+# SQL (DuckDB) stating the results of the jobs above.
 
 _DECODED_SQL = """
 WITH t AS (SELECT DISTINCT * FROM truck_orders)

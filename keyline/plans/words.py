@@ -84,7 +84,7 @@ def word_count_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_words(read_log(spark, tables_dir, "text_lines"), 100)
 
 
-# Reference SQL (DuckDB) stating the results of the jobs above.
+# SQL (DuckDB) stating the results of the jobs above.
 
 _TOKENS_SQL = """
 CASE WHEN line IS NULL THEN NULL

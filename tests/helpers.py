@@ -1,4 +1,4 @@
-"""Comparison of a job's DataFrame with reference SQL run by DuckDB."""
+"""Comparison of a job's DataFrame with SQL run by DuckDB."""
 
 from __future__ import annotations
 
