@@ -117,3 +117,26 @@ def test_closed_session_stream_equals_batch(spark, tables):
 
     got = _rows(events.closed_fryer_sessions_stream(spark, tables))
     assert got == _rows(fryers.closed_fryer_sessions(spark, tables))
+
+
+@pytest.mark.parametrize(
+    "stream_job,batch_job,table",
+    [
+        (counts.word_count_stream, words.word_count, "text_lines"),
+        (counts.rating_average_stream, ratings.rating_average, "ratings"),
+        (counts.favourite_meal_count_stream, meals.favourite_meal_count, "profile_updates"),
+        (outputs.order_routing_stream, trucks.order_routing, "truck_orders"),
+    ],
+    ids=lambda x: getattr(x, "__name__", x),
+)
+def test_late_redeliveries_change_nothing(spark, tables, stream_job, batch_job, table):
+    seg = _segmented(spark, tables, table, parts=2)
+    # A later segment re-delivers copies of records from the first one.
+    copies = spark.read.parquet(f"{seg}/{table}-0000.parquet").limit(50)
+    tmp = f"{seg}/_copies"
+    copies.coalesce(1).write.parquet(tmp)
+    part = [p for p in os.listdir(tmp) if p.endswith(".parquet")][0]
+    os.rename(f"{tmp}/{part}", f"{seg}/{table}-0002.parquet")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = stream_job(spark, seg, base=base, files_per_batch=1, runs=1)
+    assert _rows(got) == _rows(batch_job(spark, tables))
