@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.operators.ordered import Running, running, time_block
@@ -25,24 +25,40 @@ def sessionize(
     Events are sorted by ``ts``; a gap of exactly ``gap_ms`` stays in the
     session.  One row per session: key, first and last time, event count.
 
-    The previous event time and the running session number are computed with
-    block-carried running aggregates (see :mod:`keyline.operators.ordered`),
-    so a key with a third of all events is still spread over many tasks, and
-    the final per-session aggregate is reduced map-side.
+    Plan: events are shuffled once on (key, time block) and cut into
+    *pieces*, sessions found inside each block on their own.  Pieces of a key
+    are disjoint and ordered, so a piece continues the previous one exactly
+    when it starts at most ``gap_ms`` after that one ends.  That merge runs
+    with block-carried running aggregates over the pieces, which are far
+    fewer than the events, so even a key with a third of all events is spread
+    over many tasks.
     """
-    events = df.select(F.col(key), F.col(ts), F.col(tiebreak), F.unix_millis(F.col(ts)).alias("_ms"))
+    ms = F.unix_millis(F.col(ts))
+    events = df.select(F.col(key), F.col(ts), F.col(tiebreak), ms.alias("_ms"), F.floor(ms / block_ms).alias("_blk"))
+    w = Window.partitionBy(key, "_blk").orderBy("_ms", tiebreak)
+    gap_before = F.col("_ms") - F.lag("_ms").over(w)
+    flagged = events.withColumn("_new", F.when(gap_before.isNull() | (gap_before > gap_ms), 1).otherwise(0))
+    cut = flagged.withColumn("_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = cut.groupBy(key, "_blk", "_piece").agg(
+        F.min(ts).alias("_first"),
+        F.max(ts).alias("_last"),
+        F.min("_ms").alias("_first_ms"),
+        F.max("_ms").alias("_last_ms"),
+        F.count(F.lit(1)).alias("_n"),
+    )
     with_prev = running(
-        events,
-        [Running("_prev", "_ms", "max", include_self=False)],
+        pieces,
+        [Running("_prev_end", "_last_ms", "max", include_self=False)],
         [key],
-        ["_ms", tiebreak],
-        time_block(ts, block_ms),
+        ["_first_ms"],
+        time_block("_first", block_ms),
         keep_block=True,
     )
-    flagged = with_prev.withColumn(
-        "_new", F.when(F.col("_prev").isNull() | (F.col("_ms") - F.col("_prev") > gap_ms), 1).otherwise(0)
+    starts = with_prev.withColumn(
+        "_starts",
+        F.when(F.col("_prev_end").isNull() | (F.col("_first_ms") - F.col("_prev_end") > gap_ms), 1).otherwise(0),
     )
-    numbered = running(flagged, [Running("_sid", "_new", "sum")], [key], ["_ms", tiebreak], None)
+    numbered = running(starts, [Running("_sid", "_starts", "sum")], [key], ["_first_ms"], None)
     return numbered.groupBy(key, "_sid").agg(
-        F.min(ts).alias(start), F.max(ts).alias(end), F.count(F.lit(1)).alias(count)
+        F.min("_first").alias(start), F.max("_last").alias(end), F.sum("_n").cast("long").alias(count)
     ).drop("_sid")
