@@ -75,3 +75,24 @@ def test_sale_rules(spark):
     ]
     assert (got[2].total_value, got[2].total_currency, got[2].comments) == (0, "Error: Multiple currencies found", [])
     assert (got[3].total_value, got[3].total_currency) == (0, "Error: Multiple currencies found")
+
+
+def test_export_round_trip_whole_table(spark, tables):
+    routed = {r.log_offset: r for r in trucks.order_routing(spark, tables).collect()}
+    wire = trucks.export_truck_orders(spark, tables).collect()
+    assert len(wire) == len(routed)
+    for w in wire:
+        r = routed[w.log_offset]
+        assert int.from_bytes(bytes(w.key_bytes), "big", signed=True) == r.order_number
+        assert len(w.key_bytes) == 8
+        assert bytes(w.value_bytes).decode("utf-8") == r.message
+        assert w.route == r.route
+
+
+def test_json_and_table_forms_agree(spark, tables):
+    table_sales = {r.order_id: r for r in sales.order_to_sale(spark, tables).collect()}
+    json_sales = [r for r in sales.order_to_sale_json(spark, tables).collect() if r.order_id in table_sales]
+    for j in json_sales:
+        t = table_sales[j.order_id]
+        assert (j.user_id, j.address_id, j.total_value, j.total_currency, j.comments) == (
+            t.user_id, t.address_id, t.total_value, t.total_currency, t.comments)
