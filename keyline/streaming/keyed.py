@@ -28,7 +28,7 @@ from keyline.session import run_folder
 from keyline.sources.logs import read_table_stream
 from keyline.sources.sinks import batch_writer, read_batches
 from keyline.streaming.common import drop_redeliveries, folders
-from keyline.streaming.runner import run_with_restarts
+from keyline.streaming.runner import run_for, run_with_restarts
 
 SCORE_OUT = "log_offset long, product_id string, score double, name string"
 SCORE_STATE = "n long, s long, name string, deleted boolean, v_ts long, v_off long"
@@ -157,11 +157,13 @@ def oil_quality_warnings_stream(
     files_per_batch: int = 1,
     runs: int = 2,
     trigger_available_now: bool = True,
+    run_seconds: int = 20,
 ) -> DataFrame:
     """Warnings for live vegetable-oil sessions of fryers in range, from the readings log as a stream.
 
     In production run with ``trigger_available_now=False``: the query then
-    triggers every five seconds and each fryer's timer warns on each tick.
+    triggers every five seconds and each fryer's timer warns on each tick
+    (here it runs for ``run_seconds`` and stops).
     With the available-now trigger the run ends once the log is read, so
     fryers warn only in the micro-batches that bring them readings.
     """
@@ -188,5 +190,8 @@ def oil_quality_warnings_stream(
         trigger = {"availableNow": True} if trigger_available_now else {"processingTime": f"{TICK_MS // 1000} seconds"}
         return writer.trigger(**trigger).start()
 
-    run_with_restarts(start, runs=runs)
+    if trigger_available_now:
+        run_with_restarts(start, runs=runs)
+    else:
+        run_for(start, seconds=run_seconds)
     return read_batches(spark, f["output"]).select("tick_ts", "fryer", "session", "message", "tpm_prediction")

@@ -35,3 +35,19 @@ def run_with_restarts(start: Callable[[], StreamingQuery], *, runs: int = 2, tim
     """
     for _ in range(runs):
         run_available(start, timeout_s=timeout_s)
+
+
+def run_for(start: Callable[[], StreamingQuery], *, seconds: int) -> None:
+    """Run a continuously triggered query for ``seconds`` of wall clock, then stop it."""
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        use_disk_state_store(active)
+    q = start()
+    try:
+        q.awaitTermination(seconds)
+        if q.exception() is not None:
+            raise q.exception()
+    finally:
+        q.stop()

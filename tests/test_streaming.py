@@ -140,3 +140,15 @@ def test_late_redeliveries_change_nothing(spark, tables, stream_job, batch_job,
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = stream_job(spark, seg, base=base, files_per_batch=1, runs=1)
     assert _rows(got) == _rows(batch_job(spark, tables))
+
+
+def test_warning_timers_fire_every_tick(spark, tables):
+    from keyline.streaming import keyed
+
+    warned = keyed.oil_quality_warnings_stream(spark, tables, trigger_available_now=False, run_seconds=75).collect()
+    # Data arrives in the first batch; later warnings come from the five-second timers alone.
+    per_session = {}
+    for w in warned:
+        per_session.setdefault((w.fryer, w.session), []).append(w.tick_ts)
+    spans = [(max(v) - min(v)).total_seconds() for v in per_session.values()]
+    assert spans and max(spans) >= 4
