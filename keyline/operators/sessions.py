@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.operators.ordered import Running, running, time_block
+from keyline.session import materialize
 
 
 def sessionize(
@@ -19,6 +20,7 @@ def sessionize(
     start: str = "session_start",
     end: str = "session_end",
     count: str = "readings",
+    checkpoint_pieces: bool = True,
 ) -> DataFrame:
     """Group each key's events into sessions split by gaps longer than ``gap_ms``.
 
@@ -31,7 +33,9 @@ def sessionize(
     when it starts at most ``gap_ms`` after that one ends.  That merge runs
     with block-carried running aggregates over the pieces, which are far
     fewer than the events, so even a key with a third of all events is spread
-    over many tasks.
+    over many tasks.  The pieces are checkpointed to the shared folder
+    (``checkpoint_pieces``), so the merge passes read them instead of
+    recomputing them from the events.
     """
     ms = F.unix_millis(F.col(ts))
     events = df.select(F.col(key), F.col(ts), F.col(tiebreak), ms.alias("_ms"), F.floor(ms / block_ms).alias("_blk"))
@@ -46,6 +50,8 @@ def sessionize(
         F.max("_ms").alias("_last_ms"),
         F.count(F.lit(1)).alias("_n"),
     )
+    if checkpoint_pieces:
+        pieces = materialize(pieces)
     with_prev = running(
         pieces,
         [Running("_prev_end", "_last_ms", "max", include_self=False)],

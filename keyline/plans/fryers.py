@@ -17,7 +17,7 @@ from keyline.operators.keyed import KeyedProcessor, process_keyed
 from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
 from keyline.operators.sessions import sessionize
 from keyline.session import materialize
-from keyline.sources.logs import read_log, read_table
+from keyline.sources.logs import dedupe_log, read_log, read_table
 
 # Oil types a reading may declare.
 OIL_TYPES = ["VEGETABLE", "DUCK_FAT", "GHEE", "CONVENTIONAL_MOTOR_OIL"]
@@ -273,7 +273,9 @@ def dropped_readings(replayed: DataFrame) -> DataFrame:
 
 
 def readings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_readings(conform(read_log(spark, tables_dir, "fryer_readings")))
+    """Session readings; headers are conformed and filtered before redeliveries are
+    removed, so the dedupe shuffle moves three columns of the kept readings only."""
+    return dedupe_log(session_readings(conform(read_table(spark, tables_dir, "fryer_readings"))))
 
 
 def reading_block_ms(spark: SparkSession, tables_dir: str) -> int:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.functions.text import meal_name, meal_status, meal_user
+from keyline.functions.text import MEAL_FIELD, meal_name, meal_status, meal_user
 from keyline.operators.ordered import Running, offset_block, running
 from keyline.operators.tables import latest_per_key
 from keyline.sources.logs import read_log
@@ -85,6 +85,11 @@ def meal_changes(updates: DataFrame, *, block_offsets: int = 1 << 20) -> DataFra
 # Jobs over a folder of log tables.
 
 
+def _meal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile lines that can set a meal, read before redeliveries are removed (a pushed-down filter)."""
+    return read_log(spark, tables_dir, "profile_updates", where=F.col("line").contains(MEAL_FIELD))
+
+
 def profile_meal_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed profile lines with a status for quarantining rejects."""
     return parse(read_log(spark, tables_dir, "profile_updates"))
@@ -92,17 +97,17 @@ def profile_meal_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_favourite_meal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's latest favourite meal."""
-    return current_meals(read_log(spark, tables_dir, "profile_updates"))
+    return current_meals(_meal_lines(spark, tables_dir))
 
 
 def favourite_meal_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per favourite meal, as text, keeping meals at zero."""
-    return meal_counts(read_log(spark, tables_dir, "profile_updates"))
+    return meal_counts(_meal_lines(spark, tables_dir))
 
 
 def favourite_meal_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changelog of favourite-meal counts."""
-    return meal_changes(read_log(spark, tables_dir, "profile_updates"))
+    return meal_changes(_meal_lines(spark, tables_dir))
 
 
 # SQL (DuckDB) stating the results of the jobs above.

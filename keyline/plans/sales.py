@@ -125,7 +125,7 @@ def write_sales(sale_rows: DataFrame, path: str) -> None:
 
 def order_to_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales from unpaid meal orders."""
-    return sales(read_log(spark, tables_dir, "meal_orders"))
+    return sales(read_log(spark, tables_dir, "meal_orders", where=F.col("payment").isNull()))
 
 
 def order_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def ingredient_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales and revenue per currency."""
-    return daily_totals_from_sales(read_log(spark, tables_dir, "meal_orders"))
+    return daily_totals_from_sales(read_log(spark, tables_dir, "meal_orders", where=F.col("payment").isNull()))
 
 
 def ingest_order_json(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,7 +168,8 @@ def event_times(departures: DataFrame, arrivals: DataFrame, *, block_offsets: in
 
 
 def trip_pairs_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pairs(read_log(spark, tables_dir, "departures"), read_log(spark, tables_dir, "arrivals"))
+    timed = F.col("event_ts").isNotNull()
+    return pairs(read_log(spark, tables_dir, "departures", where=timed), read_log(spark, tables_dir, "arrivals", where=timed))
 
 
 def formation_block_ms(spark: SparkSession, tables_dir: str) -> int:

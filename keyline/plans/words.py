@@ -66,7 +66,7 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word's number of occurrences over all lines, as text."""
-    return published_counts(read_log(spark, tables_dir, "text_lines"))
+    return published_counts(read_log(spark, tables_dir, "text_lines", where=F.col("line").isNotNull()))
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,12 +76,12 @@ def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word occurrences per UTC hour of record time."""
-    return hourly_counts(read_log(spark, tables_dir, "text_lines"))
+    return hourly_counts(read_log(spark, tables_dir, "text_lines", where=F.col("line").isNotNull()))
 
 
 def word_count_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most frequent words."""
-    return top_words(read_log(spark, tables_dir, "text_lines"), 100)
+    return top_words(read_log(spark, tables_dir, "text_lines", where=F.col("line").isNotNull()), 100)
 
 
 # SQL (DuckDB) stating the results of the jobs above.

@@ -58,6 +58,14 @@ def dedupe_log(df: DataFrame, offset: str = OFFSET) -> DataFrame:
     return df.dropDuplicates([offset])
 
 
-def read_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a log table with redeliveries removed."""
-    return dedupe_log(read_table(spark, tables_dir, name))
+def read_log(spark: SparkSession, tables_dir: str, name: str, where=None) -> DataFrame:
+    """Read a log table with redeliveries removed.
+
+    Copies of a record are equal in every column, so a row filter gives the
+    same result before or after removing copies.  ``where`` is applied first:
+    Parquet can then skip data, and the dedupe shuffle moves fewer rows.
+    """
+    df = read_table(spark, tables_dir, name)
+    if where is not None:
+        df = df.where(where)
+    return dedupe_log(df)
