@@ -330,8 +330,8 @@ def oil_tests_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_oil_wear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least-squares oil-wear model from the scored lab tests."""
-    return fit_wear_model(oil_tests_scored(spark, tables_dir))
+    """Least-squares oil-wear model from the scored lab tests (scored once, then fitted)."""
+    return fit_wear_model(materialize(oil_tests_scored(spark, tables_dir)))
 
 
 def fryer_sessions_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keyline.functions.text import MEAL_FIELD, meal_name, meal_status, meal_user
 from keyline.operators.ordered import Running, offset_block, running
 from keyline.operators.tables import latest_per_key
+from keyline.session import materialize
 from keyline.sources.logs import read_log
 
 
@@ -59,7 +60,11 @@ def meal_changes(updates: DataFrame, *, block_offsets: int = 1 << 20) -> DataFra
     ``(log_offset, step)`` order, so neither a busy user nor a popular meal
     is handled by a single task.
     """
-    acc = accepted(updates)
+    return meal_changes_of_accepted(accepted(updates), block_offsets=block_offsets)
+
+
+def meal_changes_of_accepted(acc: DataFrame, *, block_offsets: int = 1 << 20) -> DataFrame:
+    """:func:`meal_changes` from already accepted ``log_offset, user_name, meal`` rows."""
     with_prev = running(
         acc,
         [Running("_prev", "meal", "last", include_self=False)],
@@ -106,8 +111,14 @@ def favourite_meal_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def favourite_meal_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Changelog of favourite-meal counts."""
-    return meal_changes(_meal_lines(spark, tables_dir))
+    """Changelog of favourite-meal counts.
+
+    The meal lines are parsed and checkpointed once: both running passes and
+    their per-block tables read them.
+    """
+    lines = _meal_lines(spark, tables_dir).select("log_offset", "line")
+    parsed = materialize(parse(lines).where(F.col("status") == "meal").select("log_offset", "user_name", "meal"))
+    return meal_changes_of_accepted(parsed)
 
 
 # SQL (DuckDB) stating the results of the jobs above.
