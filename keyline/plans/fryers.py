@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.headers import last_header
 from keyline.functions.numbers import floor_div, tenths_text, tpm_tenths, whole_minutes
+from keyline.functions.times import utc_date
 from keyline.operators.keyed import KeyedProcessor, process_keyed
 from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
 from keyline.operators.sessions import sessionize
@@ -79,7 +80,7 @@ def in_key_range(df: DataFrame, lo: str, hi: str, key: str = "fryer") -> DataFra
 
 def daily_stats(session_rows: DataFrame) -> DataFrame:
     """Sessions, readings and longest session (ms) per fryer and UTC day of session start."""
-    return session_rows.groupBy("fryer", F.to_date("session_start").alias("day")).agg(
+    return session_rows.groupBy("fryer", utc_date("session_start").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("readings").cast("long").alias("readings"),
         F.max(F.unix_millis("session_end") - F.unix_millis("session_start")).alias("longest_ms"),
@@ -153,9 +154,9 @@ def scored_tests(tests: DataFrame, session_rows: DataFrame, *, gap_ms: int = GAP
     live_end = F.col("session_end") + F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {gap_ms / 1000})")
     s = session_rows.select(
         F.col("fryer").alias("_fryer"), "session_start", live_end.alias("_live_end"),
-        F.explode(F.sequence(F.to_date("session_start"), F.to_date(live_end))).alias("_day"),
+        F.explode(F.sequence(utc_date("session_start"), utc_date(live_end))).alias("_day"),
     )
-    t = tests.where(F.col("tpm").isNotNull()).select("test_id", "fryer", "tested_at", "tpm", F.to_date("tested_at").alias("_tday"))
+    t = tests.where(F.col("tpm").isNotNull()).select("test_id", "fryer", "tested_at", "tpm", utc_date("tested_at").alias("_tday"))
     j = t.join(s, (t["fryer"] == s["_fryer"]) & (t["_tday"] == s["_day"])).where(
         (F.col("session_start") <= F.col("tested_at")) & (F.col("tested_at") < F.col("_live_end"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.orders import allergen_comments, dish_total
+from keyline.functions.times import utc_date
 from keyline.sources.json_orders import decode_orders, encode_orders
 from keyline.sources.logs import read_log
 
@@ -79,7 +80,7 @@ def ingredients(orders: DataFrame) -> DataFrame:
 def daily_usage(orders: DataFrame) -> DataFrame:
     """Quantity used per UTC day, exact ingredient name and unit, and the orders using it."""
     rows = ingredients(orders).select(
-        F.to_date("datetime").alias("day"),
+        utc_date("datetime").alias("day"),
         "ingredient_name",
         "unit",
         "log_offset",
@@ -94,7 +95,7 @@ def daily_usage(orders: DataFrame) -> DataFrame:
 def daily_totals(orders: DataFrame) -> DataFrame:
     """Sales count and revenue per UTC day of the order and currency."""
     s = sales(orders).join(
-        orders.select("log_offset", F.to_date("details.datetime").alias("day")), "log_offset"
+        orders.select("log_offset", utc_date("details.datetime").alias("day")), "log_offset"
     )
     return s.groupBy("day", "total_currency").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("total_value").cast("long").alias("revenue")
@@ -106,7 +107,7 @@ def daily_totals_from_sales(orders: DataFrame) -> DataFrame:
     unpaid = orders.where(F.col("payment").isNull())
     value, currency = dish_total(F.col("details.dishes"))
     rows = unpaid.select(
-        F.to_date("details.datetime").alias("day"), value.alias("v"), currency.alias("total_currency")
+        utc_date("details.datetime").alias("day"), value.alias("v"), currency.alias("total_currency")
     )
     return rows.groupBy("day", "total_currency").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("v").cast("long").alias("revenue")

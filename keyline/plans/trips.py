@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.numbers import floor_div, mean_round_up
+from keyline.functions.times import utc_date, utc_day_start, utc_timestamp
 from keyline.operators.joins import interval_join
 from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
 from keyline.sources.logs import read_log, read_table
@@ -56,7 +57,7 @@ def pairs(departures: DataFrame, arrivals: DataFrame, *, within_ms: int = PAIR_W
         F.col("_d_trip").alias("trip_id"),
         F.col("_d_vehicle").alias("vehicle_id"),
         F.col("_a_store").alias("store_id"),
-        F.to_date("_d_ts").alias("trip_date"),
+        utc_date("_d_ts").alias("trip_date"),
         F.pmod(d_ms, F.lit(DAY_MS)).cast("int").alias("trip_start_time"),
         floor_div(a_ms - d_ms, F.lit(1000)).alias("duration"),
         F.greatest("_d_ts", "_a_ts").alias("trip_time"),
@@ -87,8 +88,8 @@ def with_lateness(trip_pairs: DataFrame, *, block_ms: int = 600_000) -> DataFram
         time_block("_pts", block_ms),
         peers=True,
     )
-    start = F.date_trunc("day", "trip_time")
-    end = start + F.expr("INTERVAL 1 DAY")
+    start = utc_day_start("trip_time")
+    end = F.timestamp_millis(F.unix_millis(start) + F.lit(DAY_MS))
     return timed.drop("_pts", "_psrc", "_poff").select(
         "*",
         start.alias("window_start"),
@@ -106,7 +107,7 @@ def daily_counts(trip_pairs: DataFrame, *, block_ms: int = 600_000) -> DataFrame
 def windows_in_range(daily: DataFrame, start: str, end: str) -> DataFrame:
     """Daily counts whose window starts in ``[start, end]``, newest first."""
     return daily.where(
-        F.col("window_start").between(F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end)))
+        F.col("window_start").between(utc_timestamp(start), utc_timestamp(end))
     ).orderBy(F.col("window_start").desc(), F.col("store_id"))
 
 
@@ -120,7 +121,7 @@ def hopping_counts(trip_pairs: DataFrame, *, size: str = "1 day", step: str = "6
 
 def daily_duration(trip_pairs: DataFrame) -> DataFrame:
     """Trips, total and mean duration per arrival store and UTC day of trip time."""
-    agg = trip_pairs.groupBy("store_id", F.to_date("trip_time").alias("day")).agg(
+    agg = trip_pairs.groupBy("store_id", utc_date("trip_time").alias("day")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("duration").alias("total_seconds")
     )
     return agg.select(
@@ -131,7 +132,7 @@ def daily_duration(trip_pairs: DataFrame) -> DataFrame:
 
 def vehicle_type_counts(trip_pairs: DataFrame) -> DataFrame:
     """Short trips per departure vehicle type and UTC day of trip time."""
-    return trip_pairs.groupBy("vehicle_type", F.to_date("trip_time").alias("day")).agg(
+    return trip_pairs.groupBy("vehicle_type", utc_date("trip_time").alias("day")).agg(
         F.count(F.lit(1)).alias("trips")
     )
 

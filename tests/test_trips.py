@@ -92,3 +92,16 @@ def test_quantiles_ranks(spark, tables):
             target = math.ceil(qq * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, tables):
+    before = sorted(map(repr, trips.daily_short_trips(spark, tables).collect()))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        daily = trips.daily_short_trips(spark, tables)
+        spark.conf.set("spark.sql.session.timeZone", old)
+        after = sorted(map(repr, daily.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert after == before
