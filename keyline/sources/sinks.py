@@ -49,8 +49,8 @@ def read_compacted(spark: SparkSession, path: str, keys: list[str], order: list[
     return latest_per_key(read_batches(spark, path), keys, ["batch_id", *(order or [])]).drop("batch_id")
 
 
-def list_batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids already written under ``path`` (folder names ``batch_id=N``)."""
+def list_batch_ids(spark: SparkSession, path: str, prefix: str = "batch_id=") -> list[int]:
+    """Ids of the complete folders ``<prefix>N`` under ``path`` (those with a ``_SUCCESS`` marker)."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -59,6 +59,6 @@ def list_batch_ids(spark: SparkSession, path: str) -> list[int]:
     ids = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name[len(prefix):]))
     return sorted(ids)

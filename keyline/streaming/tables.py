@@ -51,17 +51,55 @@ def product_changes(batch_records: DataFrame) -> DataFrame:
     )
 
 
-def read_product_table(spark: SparkSession, path: str) -> DataFrame:
+SNAPSHOT_PREFIX = "snapshot_upto="
+
+
+def read_product_table(spark: SparkSession, path: str, snapshots: str | None = None) -> DataFrame:
     """The product table from its change folders: per key the change with the highest
     offset, unless that change deletes it.  Replayed batches rewrite their own folder,
-    and offsets decide between batches, so the result does not depend on retries."""
-    if not list_batch_ids(spark, path):
+    and offsets decide between batches, so the result does not depend on retries.
+
+    With ``snapshots``, the latest snapshot written by :func:`compact_product_table`
+    is read together with only the change folders after it.
+    """
+    upto = max(list_batch_ids(spark, snapshots, SNAPSHOT_PREFIX), default=None) if snapshots else None
+    later = [i for i in list_batch_ids(spark, path) if upto is None or i > upto]
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.schema(PRODUCT_CHANGE_SCHEMA).parquet(f"{snapshots}/{SNAPSHOT_PREFIX}{upto}"))
+    if later:
+        changes = read_batches(spark, path, PRODUCT_CHANGE_SCHEMA)
+        parts.append(changes.where(F.col("batch_id") > F.lit(-1 if upto is None else upto)).drop("batch_id"))
+    if not parts:
         return spark.createDataFrame([], PRODUCT_TABLE_SCHEMA)
-    changes = read_batches(spark, path, PRODUCT_CHANGE_SCHEMA).drop("batch_id")
+    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = latest_per_key(changes, ["product_key"], ["log_offset"])
     return latest.where(~F.col("deleted")).select("product_key", *catalogue.PAYLOAD, "log_offset")
 
 
+def compact_product_table(spark: SparkSession, path: str, snapshots: str) -> int | None:
+    """Write the current table as a snapshot covering every complete change folder.
+
+    Later reads with ``snapshots`` scan the snapshot and the newer folders
+    only.  Nothing is deleted; old folders can be expired by the storage's own
+    retention.  Returns the batch id the snapshot covers.
+    """
+    ids = list_batch_ids(spark, path)
+    if not ids:
+        return None
+    upto = ids[-1]
+    covered = read_batches(spark, path, PRODUCT_CHANGE_SCHEMA).where(F.col("batch_id") <= upto)
+    current = latest_per_key(covered.drop("batch_id"), ["product_key"], ["log_offset"])
+    prior = max(list_batch_ids(spark, snapshots, SNAPSHOT_PREFIX), default=None)
+    if prior is not None:
+        base = spark.read.schema(PRODUCT_CHANGE_SCHEMA).parquet(f"{snapshots}/{SNAPSHOT_PREFIX}{prior}")
+        current = latest_per_key(
+            base.unionByName(covered.where(F.col("batch_id") > prior).drop("batch_id")), ["product_key"], ["log_offset"]
+        )
+    current.where(~F.col("deleted")).write.mode("overwrite").parquet(f"{snapshots}/{SNAPSHOT_PREFIX}{upto}")
+    return upto
+
+
 def product_table_upsert(
     spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
 ) -> DataFrame:

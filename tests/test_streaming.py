@@ -152,3 +152,22 @@ def test_warning_timers_fire_every_tick(spark, tables):
         per_session.setdefault((w.fryer, w.session), []).append(w.tick_ts)
     spans = [(max(v) - min(v)).total_seconds() for v in per_session.values()]
     assert spans and max(spans) >= 4
+
+
+def test_product_table_snapshot_then_more_changes(spark, tables):
+    seg = _segmented(spark, tables, "products", parts=3)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    snapshots = f"{base}/snapshots"
+    first = _rows(table_streams.product_table_upsert(spark, seg, base=base, runs=1))
+    upto = table_streams.compact_product_table(spark, f"{base}/target", snapshots)
+    assert upto is not None
+    assert _rows(table_streams.read_product_table(spark, f"{base}/target", snapshots)) == first
+    # Changes written after the snapshot are applied on top of it.
+    batch = spark.read.parquet(f"{seg}/products-0002.parquet")
+    from keyline.plans import products as catalogue
+
+    extra = table_streams.product_changes(catalogue.conform(batch).where("log_offset >= 0"))
+    extra.write.mode("overwrite").parquet(batch_folder(f"{base}/target", upto + 1))
+    got = _rows(table_streams.read_product_table(spark, f"{base}/target", snapshots))
+    assert got == _rows(table_streams.read_product_table(spark, f"{base}/target"))
+    assert got == _rows(products.product_table(spark, tables))
