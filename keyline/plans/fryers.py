@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.headers import last_header
-from keyline.functions.numbers import floor_div, tenths_text, tpm_tenths, whole_minutes
+from keyline.functions.numbers import tenths_text, tpm_tenths, whole_minutes
 from keyline.functions.times import utc_date
 from keyline.operators.keyed import KeyedProcessor, process_keyed
 from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block

@@ -9,7 +9,6 @@ times as exact copies that share ``log_offset``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OFFSET = "log_offset"
 

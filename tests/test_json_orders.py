@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from keyline.plans import sales
 from keyline.sources.json_orders import decode_orders

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from keyline.plans import trips
 from tests.helpers import assert_same_rows
