@@ -18,9 +18,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyline.functions.numbers import mean_round_up
 from keyline.plans import meals, words
+from keyline.plans import products as catalogue
 from keyline.session import run_folder
 from keyline.sources.logs import read_table_stream
-from keyline.sources.sinks import batch_writer, read_compacted
+from keyline.sources.sinks import batch_writer, read_compacted, write_batch
 from keyline.streaming.common import drop_redeliveries, folders
 from keyline.streaming.runner import run_with_restarts
 
@@ -117,3 +118,40 @@ def favourite_meal_count_stream(
 
     run_with_restarts(start, runs=runs)
     return read_compacted(spark, f["output"], ["meal"]).select("meal", F.col("n").cast("string").alias("count"))
+
+
+def rating_enrich_stream(
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+) -> DataFrame:
+    """Per-product averages from the ratings stream, each update enriched with the product's current name.
+
+    The averages are stateful; the product table is the static side of the
+    join and is re-read from the update log in every micro-batch, so an
+    update's enrichment uses the catalogue as it is when the batch runs.
+    Updates for products without a current row are dropped, and earlier
+    output is never revised.
+    """
+    f = folders(base or run_folder(spark, "rating_enrich_stream"))
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        scores = batch.select("product_id", mean_round_up(F.col("s"), F.col("n")).alias("score"))
+        table = catalogue.product_table(spark, tables_dir).select("product_key", "name")
+        joined = scores.join(table, scores["product_id"] == table["product_key"], "inner")
+        write_batch(joined.select("product_id", "score", "name"), f["output"], batch_id)
+
+    def start():
+        ratings = drop_redeliveries(read_table_stream(spark, tables_dir, "ratings", files_per_batch=files_per_batch))
+        agg = ratings.groupBy("product_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.col("score").cast("long")).alias("s")
+        )
+        return (
+            agg.writeStream.outputMode("update")
+            .foreachBatch(enrich)
+            .option("checkpointLocation", f["checkpoint"])
+            .queryName("rating_enrich_stream")
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    run_with_restarts(start, runs=runs)
+    return read_compacted(spark, f["output"], ["product_id"]).select("product_id", "score", "name")

@@ -171,3 +171,8 @@ def test_product_table_snapshot_then_more_changes(spark, tables):
     got = _rows(table_streams.read_product_table(spark, f"{base}/target", snapshots))
     assert got == _rows(table_streams.read_product_table(spark, f"{base}/target"))
     assert got == _rows(products.product_table(spark, tables))
+
+
+def test_enrich_stream_equals_batch_over_one_batch(spark, tables):
+    got = _rows(counts.rating_enrich_stream(spark, tables))
+    assert got == _rows(ratings.rating_enrich(spark, tables))
