@@ -21,3 +21,13 @@ def test_outputs_and_quarantine(spark, tables):
     assert {r.route for r in routes.select("route").distinct().collect()} == {"error", "notification"}
     assert routes.count() == JOBS["order_routing"].run(spark, tables).count()
     assert spark.read.parquet(f"{out}/rating_average").count() == JOBS["rating_average"].run(spark, tables).count()
+
+
+def test_every_job_writes(spark):
+    import os
+
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, job in JOBS.items():
+        write_output(job, job.run(spark, small), f"{out}/{name}")
+        assert os.path.exists(f"{out}/{name}/_SUCCESS"), name
