@@ -96,3 +96,17 @@ def test_json_and_table_forms_agree(spark, tables):
         t = table_sales[j.order_id]
         assert (j.user_id, j.address_id, j.total_value, j.total_currency, j.comments) == (
             t.user_id, t.address_id, t.total_value, t.total_currency, t.comments)
+
+
+def test_observing_leaves_routing_unchanged(spark, tables):
+    from pyspark.sql import Observation
+
+    from keyline.sources.logs import read_log
+
+    obs = Observation("routes")
+    decoded = trucks.decode(read_log(spark, tables, "truck_orders"))
+    observed = sorted(map(repr, trucks.route(trucks.observe_routes(decoded, obs)).collect()))
+    assert observed == sorted(map(repr, trucks.order_routing(spark, tables).collect()))
+    m = obs.get
+    assert m["records"] == m["notifications"] + m["errors"] + m["rejected"]
+    assert m["notifications"] + m["errors"] == len(observed)
