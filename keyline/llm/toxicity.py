@@ -23,6 +23,8 @@ DIMENSIONS = 8
 TRAINING_DOCUMENTS = 3000
 EPOCHS = 6
 THRESHOLD = 0.3
+#: Score from which a corpus loses a document; higher, so that clean documents stay.
+REJECTED = 0.5
 #: Bytes scored in one step, so that a very long text needs no more memory than a short one.
 STEP_BYTES = 1 << 20
 
