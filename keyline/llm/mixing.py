@@ -91,8 +91,8 @@ def copies_taken(docs: DataFrame, seed: int = 17, **mix) -> DataFrame:
     plain = docs.drop("size", "source_size", "target", "copies")
     step = hash_step(seed, F.col("doc_id"), F.col("text"))
     sizes = plain.select("source", step.alias("step"), word_count(F.col("text")).alias("size"))
-    rates = source_rates(sizes, **mix).select(F.struct(
-        "source", "source_size", "target", "whole", "below").alias("_rate"))
+    # Written first, so that Spark knows its size and spares the documents a shuffle if it is small.
+    rates = staged(source_rates(sizes, **mix), "source_rates").select(F.struct("*").alias("_rate"))
     return (
         plain.join(rates, F.col("source").eqNullSafe(F.col("_rate.source")))
         .withColumns({
