@@ -26,6 +26,9 @@ from keyline.llm.staging import read_documents, staged
 BAND_RATIO = 1.5
 #: Share of shingles that two unrelated documents are taken to have in common, when levels are chosen.
 COMMON_SHARE = 0.02
+#: Most nodes, and about the most shingles, of one key that a task compares with each other at once.
+BLOCK_NODES = 1024
+BLOCK_SHINGLES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -195,6 +198,39 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
 
 
+def _crowd_links(similarity: Similarity):
+    """Links that join the components of one key's nodes, from the counts of all their common shingles."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        nodes, components = rows["node"].to_numpy(), rows["component"].to_numpy()
+        sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in rows["shingles"]]
+        sizes = np.array([len(one) for one in sets])
+        shingles, column = np.unique(np.concatenate(sets), return_inverse=True)
+        row = np.repeat(np.arange(len(sets)), sizes)
+        common = np.bincount(column)[column] > 1
+        row, column = row[common], np.unique(column[common], return_inverse=True)[1]
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            first, last = np.searchsorted(column, [start, start + 4096])
+            part = np.zeros((len(sets), 4096), np.float32)
+            part[row[first:last], column[first:last] - start] = 1
+            both += part @ part.T
+        both = both.astype(np.int64)
+        similar = similarity.den * both >= similarity.num * (sizes[:, None] + sizes - both)
+        # A link is needed only where it joins two components.
+        label, found = components.copy(), []
+        for one, other in np.argwhere(np.triu(similar & (components[:, None] != components), 1)):
+            if label[one] != label[other]:
+                label[label == label[other]] = label[one]
+                found.append((nodes[one], nodes[other]))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
+                         "b": pa.array([b for _, b in found], pa.int64())})
+
+    return compare
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: Similarity = Similarity(80, 100)) -> DataFrame:
     """Groups of documents linked by similar word n-grams: doc_id, n_shingles, component_id.
 
@@ -203,9 +239,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: Similar
     nothing.  Rows with a null doc_id are left out, rows repeated with one id give a row each, and other columns are
     ignored.  Sets are told apart by 64-bit hashes.
 
-    Equal sets are one node.  The nodes of a key are first linked to one pivot, in each task before the shuffle, so
-    that a group of copies costs a link for each member.  Only keys whose nodes are then still in several components
-    are compared pair by pair, across components.
+    Equal sets are one node.  Each task passes on one node of a key and its ties to the others, so that a key that very
+    many documents share shuffles few rows.  A key's nodes are compared with one pivot first, which settles a group of
+    copies with one comparison for each.  Where several components are left, the rest is compared in blocks, which
+    give only the links that join components.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     indexed = staged(_sets(docs, shingle_words, similarity, docs.count()), "shingle_keys")
@@ -216,36 +253,47 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: Similar
         .repartition(toward).sortWithinPartitions("key", "node").mapInArrow(_starred, KEYED), "shared_keys")
 
     nodes = staged(indexed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "nodes")
-    pair = [F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")]
-    first_pairs = staged(starred.select(*pair).distinct(), "pairs")
-    wanted = first_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+    members = starred.select("key", F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    # A text that others were copied from shares more keys than its copies do, so it comes first as a pivot.
+    shared = members.groupBy("node").agg(F.count("*").alias("shared"))
+    members = staged(members.join(shared, "node"), "key_members")
+    wanted = members.select("node").distinct().join(nodes, "node")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 some = batch.slice(start, 500)
                 found = [found.tobytes() for found in shingle_sets(some["text"].to_pylist(), shingle_words)]
-                yield pa.record_batch([some["node"], pa.array(found, pa.binary())], names=["node", "shingles"])
+                yield pa.record_batch([some["node"], pa.array([len(data) // 8 for data in found], pa.int64()),
+                                       pa.array(found, pa.binary())], names=["node", "size", "shingles"])
 
     sets = staged(docs.join(wanted, "doc_id").dropDuplicates(["node"]).select("node", "text")
-                  .mapInArrow(shingles, "node long, shingles binary"), "compared_sets")
-    links = staged(_verified(first_pairs, sets, similarity), "similar_pairs")
+                  .mapInArrow(shingles, "node long, size long, shingles binary"), "compared_sets")
+
+    # One pivot for each key is compared with the key's other nodes.
+    pivots = members.groupBy("key").agg(F.max(F.struct("shared", F.negative("node").alias("order"), "node")).alias("top"))
+    facing = staged(members.join(pivots, "key").select("key", "node", F.col("top.node").alias("pivot"))
+                    .where("node != pivot"), "facing_pivots")
+    pairs = facing.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    links = staged(_verified(pairs, sets, similarity), "similar_pairs")
     groups = connected_components(links)
 
-    # Keys that still join several components: every pair across them that was not compared yet.
-    members = starred.select("key", F.explode(F.array("node", "pivot")).alias("node")).distinct() \
-        .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low != high").select("key")
-    members = staged(members.join(mixed, "key"), "mixed_keys")
-    left, right = members.alias("l"), members.alias("r")
-    more_pairs = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.node") < F.col("r.node"))
-                           & (F.col("l.component") != F.col("r.component"))) \
-        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct() \
-        .join(first_pairs, ["a", "b"], "left_anti")
-    more_links = staged(_verified(more_pairs, sets, similarity), "similar_pairs")
-    if not more_links.isEmpty():
-        groups = connected_components(links.unionByName(more_links))
+    # Where the rest of a key's nodes are still in several components, they are compared with each other.
+    rest = facing.select("key", "node").join(groups, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node")).join(sets.select("node", "size"), "node")
+    mixed = rest.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("nodes"),
+        F.sum("size").alias("shingles")).where("low != high")
+    blocks = F.ceil(F.greatest(F.col("nodes") / BLOCK_NODES, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    crowds = rest.join(mixed.select("key", blocks.alias("blocks")), "key") \
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "node", "component").join(sets.select("node", "shingles"), "node")
+    more = staged(crowds.groupBy("key", "low", "high").applyInArrow(_crowd_links(similarity), "a long, b long"),
+                  "similar_pairs")
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
 
     grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
