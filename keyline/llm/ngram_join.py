@@ -26,6 +26,8 @@ from keyline.llm.staging import read_documents, staged
 BAND_RATIO = 1.5
 #: Share of shingles that two unrelated documents are taken to have in common, when levels are chosen.
 COMMON_SHARE = 0.02
+#: Keys of at most this many nodes are compared pair by pair, each pair once for all its keys.
+FEW_NODES = 48
 #: Most nodes, and about the most shingles, of one key that a task compares with each other at once.
 BLOCK_NODES = 1024
 BLOCK_SHINGLES = 2_000_000
@@ -176,6 +178,41 @@ def _starred(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 KEYED = "key long, node long, pivot long"
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each remainder of the hashes: whether an odd number of them has it.
+
+    Sketches of two sets differ in at most as many bits as the sets differ in shingles.
+    """
+    bits = max(8, 1 << (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def _least_difference(one: bytes, other: bytes) -> int:
+    one, other = (np.frombuffer(sketch, np.uint8) for sketch in sorted((one, other), key=len))
+    while len(other) > len(one):
+        other = other[:len(other) // 2] ^ other[len(other) // 2:]
+    return int(np.bitwise_count(one ^ other).sum())
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (a, b) that sizes and parity sketches don't rule out; sketches are a small part of their sets."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch[name].to_pylist() for name in ("size_a", "size_b", "sketch_a", "sketch_b"))
+            possible = []
+            for size, other, one_sketch, other_sketch in zip(*columns):
+                # Similar sets have den * both >= num * either, where both + either is the sum of their sizes.
+                most = (similarity.den - similarity.num) * (size + other) // (similarity.den + similarity.num)
+                possible.append(abs(size - other) <= most and _least_difference(one_sketch, other_sketch) <= most)
+            yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(possible, pa.bool_()))
+
+    for node in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(node), F.col("size").alias(f"size_{node}"),
+                                       F.col("sketch").alias(f"sketch_{node}")), node)
+    return pairs.mapInArrow(check, "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (a, b) whose sets are similar, by an exact count of common shingles."""
 
@@ -195,6 +232,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
     one, other = (sets.select(F.col("node").alias(node), F.col("shingles").alias(name))
                   for node, name in (("a", "one"), ("b", "other")))
+    pairs = staged(_possible(pairs, sets, similarity), "possible_pairs")
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
 
 
@@ -241,8 +279,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: Similar
 
     Equal sets are one node.  Each task passes on one node of a key and its ties to the others, so that a key that very
     many documents share shuffles few rows.  A key's nodes are compared with one pivot first, which settles a group of
-    copies with one comparison for each.  Where several components are left, the rest is compared in blocks, which
-    give only the links that join components.
+    copies with one comparison for each.  Where several components are left, the rest is compared with each other: few
+    nodes in pairs, many in blocks, which give only the links that join components.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     indexed = staged(_sets(docs, shingle_words, similarity, docs.count()), "shingle_keys")
@@ -263,12 +301,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: Similar
         for batch in batches:
             for start in range(0, len(batch), 500):
                 some = batch.slice(start, 500)
-                found = [found.tobytes() for found in shingle_sets(some["text"].to_pylist(), shingle_words)]
-                yield pa.record_batch([some["node"], pa.array([len(data) // 8 for data in found], pa.int64()),
-                                       pa.array(found, pa.binary())], names=["node", "size", "shingles"])
+                found = list(shingle_sets(some["text"].to_pylist(), shingle_words))
+                yield pa.record_batch(
+                    [some["node"], pa.array([len(one) for one in found], pa.int64()),
+                     pa.array([parity_sketch(one) for one in found], pa.binary()),
+                     pa.array([one.tobytes() for one in found], pa.binary())],
+                    names=["node", "size", "sketch", "shingles"])
 
     sets = staged(docs.join(wanted, "doc_id").dropDuplicates(["node"]).select("node", "text")
-                  .mapInArrow(shingles, "node long, size long, shingles binary"), "compared_sets")
+                  .mapInArrow(shingles, "node long, size long, sketch binary, shingles binary"), "compared_sets")
 
     # One pivot for each key is compared with the key's other nodes.
     pivots = members.groupBy("key").agg(F.max(F.struct("shared", F.negative("node").alias("order"), "node")).alias("top"))
@@ -284,14 +325,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: Similar
     mixed = rest.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("nodes"),
         F.sum("size").alias("shingles")).where("low != high")
+    rest = staged(rest.join(mixed, "key"), "mixed_keys")
+    few, many = rest.where(F.col("nodes") <= FEW_NODES), rest.where(F.col("nodes") > FEW_NODES)
+    left, right = few.alias("l"), few.alias("r")
+    more = staged(_verified(
+        left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.node") < F.col("r.node"))
+                  & (F.col("l.component") != F.col("r.component")))
+        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), sets, similarity), "similar_pairs")
     blocks = F.ceil(F.greatest(F.col("nodes") / BLOCK_NODES, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    crowds = rest.join(mixed.select("key", blocks.alias("blocks")), "key") \
+    crowds = many.withColumn("blocks", blocks) \
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                 "node", "component").join(sets.select("node", "shingles"), "node")
-    more = staged(crowds.groupBy("key", "low", "high").applyInArrow(_crowd_links(similarity), "a long, b long"),
-                  "similar_pairs")
+    more = staged(more.unionByName(crowds.groupBy("key", "low", "high").applyInArrow(
+        _crowd_links(similarity), "a long, b long")), "similar_pairs")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
