@@ -86,6 +86,7 @@ def interval_join(
     equi-join on the key with a range filter; the column names of the two
     sides must already differ.  Null keys never pair.
     """
-    lt, rt = F.unix_millis(F.col(left_ts)), F.unix_millis(F.col(right_ts))
-    cond = (F.col(left_key) == F.col(right_key)) & (F.abs(rt - lt) <= F.lit(within_ms))
-    return left.join(right, cond, "inner")
+    within = F.expr(f"INTERVAL '{within_ms / 1000:.3f}' SECOND")
+    # Plain bounds on the two times let a stream join drop state that can't pair any more.
+    near = (F.col(right_ts) >= F.col(left_ts) - within) & (F.col(right_ts) <= F.col(left_ts) + within)
+    return left.join(right, (F.col(left_key) == F.col(right_key)) & near, "inner")

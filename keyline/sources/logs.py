@@ -13,38 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 OFFSET = "log_offset"
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def log_path(tables_dir: str, name: str) -> str:
+    """Path pattern of a log: ``<name>.parquet`` plus segments ``<name>-*.parquet``, each a file or a folder."""
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
-
-
-def log_files(name: str) -> str:
-    """File-name pattern of a log: ``<name>.parquet`` plus segments ``<name>-*.parquet``."""
-    return f"{{{name}.parquet,{name}-*.parquet}}"
+    """Read the table ``name`` with all segments appended to it."""
+    return spark.read.parquet(log_path(tables_dir, name))
 
 
 def read_table_stream(
-    spark: SparkSession, tables_dir: str, name: str, *, files_per_batch: int = 1
+    spark: SparkSession, tables_dir: str, name: str, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the log ``name`` from ``tables_dir`` as a file stream.
 
-    The log is the file ``<name>.parquet`` and any segments
-    ``<name>-*.parquet`` appended later; new segments are picked up in later
-    micro-batches, oldest first.  The schema is taken from the files already
-    there, so the stream never infers types from a partial batch.
+    Segments appended later are picked up in later micro-batches, oldest first.  The schema is taken from the files
+    already there, so the stream never infers types from a partial batch.  All files that are there make one batch
+    unless ``files_per_batch`` limits them; only logs whose files are in offset order may be limited.
     """
-    pattern = log_files(name)
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(tables_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
-    )
+    reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(log_path(tables_dir, name))
 
 
 def dedupe_log(df: DataFrame, offset: str = OFFSET) -> DataFrame:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# How long copies of a redelivered record may be apart in record time.  Copies
-# further apart than this would be counted twice; records older than this
-# behind the newest record are still processed by jobs without event-time
-# windows, because deduplication only keeps state for this long.
-REDELIVERY_HORIZON = "7 days"
 
+def drop_redeliveries(stream: DataFrame) -> DataFrame:
+    """Streaming dedupe on ``log_offset`` that keeps late records.
 
-def drop_redeliveries(stream: DataFrame, *, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Streaming dedupe on ``log_offset`` with state bounded by a record-time watermark."""
-    return stream.withWatermark("record_ts", horizon).dropDuplicatesWithinWatermark(["log_offset"])
+    The watermark follows the position in the log, not the record time: a new record is never behind it, however
+    late its record time, and a redelivered one always is.  State holds the newest positions only.  Batches must
+    bring the log in offset order.
+    """
+    # A watermark starts at time 0, and what isn't after it is late, so the first offset must come after it.
+    position = F.timestamp_millis(F.col("log_offset") + 1)
+    placed = stream.withColumn("_position", position).withWatermark("_position", "0 seconds")
+    return placed.dropDuplicatesWithinWatermark(["log_offset"]).drop("_position")
 
 
 def folders(base: str) -> dict[str, str]:

@@ -38,7 +38,7 @@ def _start_update_query(agg: DataFrame, f: dict[str, str], name: str):
 
 
 def word_count_stream(
-    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Word counts kept up to date from the line log; returns the compacted counts."""
     f = folders(base or run_folder(spark, "word_count_stream"))
@@ -55,7 +55,7 @@ def word_count_stream(
 
 
 def rating_average_stream(
-    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Per-product count and sum kept as state; returns the compacted averages."""
     f = folders(base or run_folder(spark, "rating_average_stream"))
@@ -98,7 +98,7 @@ def _meal_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 def favourite_meal_count_stream(
-    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Favourite-meal counts with retractions, from the profile log as a stream.
 
@@ -121,7 +121,7 @@ def favourite_meal_count_stream(
 
 
 def rating_enrich_stream(
-    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Per-product averages from the ratings stream, each update enriched with the product's current name.
 

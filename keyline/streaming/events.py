@@ -20,9 +20,9 @@ from keyline.sources.sinks import batch_writer, read_batches, read_compacted
 from keyline.streaming.common import folders
 from keyline.streaming.runner import run_with_restarts
 
-# Pair inputs wait this long behind the newest event time for partners: the
-# pairing interval plus the lateness of trip records seen in the logs.
-PAIR_WATERMARK = "7 hours"
+# Pair inputs wait this long behind the newest event time.  A pair counts until its day's window and grace end, so
+# records up to 25 hours and a pairing interval late are still needed.
+PAIR_WATERMARK = "2 days"
 PAIR_SCHEMA = (
     "dep_offset long, arr_offset long, trip_id string, vehicle_id string, store_id string, trip_date date, "
     "trip_start_time int, duration long, trip_time timestamp"
@@ -30,7 +30,7 @@ PAIR_SCHEMA = (
 
 
 def daily_short_trips_stream(
-    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Daily short-trip counts from both trip logs read as streams; returns the compacted counts."""
     f = folders(base or run_folder(spark, "daily_short_trips_stream"))
@@ -78,7 +78,7 @@ def daily_short_trips_stream(
 
 
 def closed_fryer_sessions_stream(
-    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Each fryer session emitted once, when the watermark passes its last reading plus 15 minutes."""
     f = folders(base or run_folder(spark, "closed_fryer_sessions_stream"))

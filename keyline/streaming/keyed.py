@@ -66,7 +66,7 @@ def _score_details(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def rating_score_details_stream(
-    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Running scores joined to the product version current at each rating, from both logs as streams.
 
@@ -154,7 +154,7 @@ def oil_quality_warnings_stream(
     tables_dir: str,
     *,
     base: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     runs: int = 2,
     trigger_available_now: bool = True,
     run_seconds: int = 20,

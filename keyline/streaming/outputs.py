@@ -19,7 +19,7 @@ from keyline.streaming.runner import run_with_restarts
 
 
 def order_routing_stream(
-    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Route binary truck orders continuously into the error and notification outputs."""
     f = folders(base or run_folder(spark, "order_routing_stream"))
@@ -45,7 +45,7 @@ def order_routing_stream(
 
 
 def order_to_sale_stream(
-    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Turn unpaid meal orders into sales continuously, each sale written once."""
     f = folders(base or run_folder(spark, "order_to_sale_stream"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyline.session import use_disk_state_store
 
 
-def run_available(start: Callable[[], StreamingQuery], *, timeout_s: int = 1800) -> None:
+def run_available(start: Callable[[], StreamingQuery]) -> None:
     """Start a query (with an ``availableNow`` trigger), wait for it to finish, stop it."""
     from pyspark.sql import SparkSession
 
@@ -18,23 +18,21 @@ def run_available(start: Callable[[], StreamingQuery], *, timeout_s: int = 1800)
         use_disk_state_store(active)
     q = start()
     try:
-        finished = q.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"streaming query {q.name} did not finish in {timeout_s}s")
+        q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
     finally:
         q.stop()
 
 
-def run_with_restarts(start: Callable[[], StreamingQuery], *, runs: int = 2, timeout_s: int = 1800) -> None:
+def run_with_restarts(start: Callable[[], StreamingQuery], *, runs: int = 2) -> None:
     """Run the query ``runs`` times against the same checkpoint.
 
     Later runs resume from the checkpoint: they process only what arrived
     since, and replay an unfinished batch into the same output folder.
     """
     for _ in range(runs):
-        run_available(start, timeout_s=timeout_s)
+        run_available(start)
 
 
 def run_for(start: Callable[[], StreamingQuery], *, seconds: int) -> None:

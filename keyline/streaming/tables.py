@@ -101,7 +101,7 @@ def compact_product_table(spark: SparkSession, path: str, snapshots: str) -> int
 
 
 def product_table_upsert(
-    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Keep the product table current from the update log read as a stream.
 
@@ -173,7 +173,7 @@ def batch_changes(totals: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataF
 
 
 def write_rating_changelog(
-    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int = 1, runs: int = 2
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Append running rating averages to a changelog in batches; return it compacted.
 

@@ -176,3 +176,25 @@ def test_product_table_snapshot_then_more_changes(spark, tables):
 def test_enrich_stream_equals_batch_over_one_batch(spark, tables):
     got = _rows(counts.rating_enrich_stream(spark, tables))
     assert got == _rows(ratings.rating_enrich(spark, tables))
+
+
+def _late_lines(spark, out):
+    """A log in four folders of part files; two records are eight days late and one is delivered twice."""
+    schema = "log_partition int, log_offset long, record_ts timestamp_ntz, line_key string, line string"
+    days = {1: 10, 2: 18, 3: 10, 4: 9}
+    for offset, day in days.items():
+        rows = [(0, offset, f"2026-03-{day:02d} 00:00:00", None, "apples pears")]
+        if offset == 4:
+            rows.append((0, 2, "2026-03-18 00:00:00", None, "apples pears"))
+        spark.createDataFrame(rows, schema.replace("timestamp_ntz", "string")) \
+            .withColumn("record_ts", F.to_timestamp("record_ts")).repartition(2) \
+            .write.parquet(f"{out}/text_lines-{offset}.parquet")
+
+
+def test_late_records_in_folder_segments_are_counted_once(spark):
+    out, base = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _late_lines(spark, out)
+    got = {row["word"]: row["count"] for row in counts.word_count_stream(
+        spark, out, base=base, files_per_batch=2).collect()}
+    assert got == {"apples": "4", "pears": "4"}
+    assert _rows(words.word_count(spark, out)) == _rows(counts.word_count_stream(spark, out, base=base))
