@@ -71,7 +71,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
         .mapInArrow(serialized, "ids binary").toArrow()["ids"].to_pylist()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sorted(samples)).as_bytes()
-    except zstandard.ZstdError:
+    except (zstandard.ZstdError, ValueError):
         return b""
 
 

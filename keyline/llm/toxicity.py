@@ -88,6 +88,8 @@ class ToxicityModel:
 
 def fit(bags: list[tuple[int, np.ndarray, np.ndarray]], seed: int = 5, epochs: int = EPOCHS) -> ToxicityModel:
     """Train the table and the softmax on (label, rows, shares) by Adagrad over small batches."""
+    if not bags:
+        return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), 0.0)
     random = np.random.default_rng(seed)
     table = random.normal(0, 0.1, (1 << HASH_BITS, DIMENSIONS)).astype(np.float32)
     softmax = random.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
@@ -98,7 +100,7 @@ def fit(bags: list[tuple[int, np.ndarray, np.ndarray]], seed: int = 5, epochs: i
         past[at] += gradient ** 2
         part[at] -= rate * gradient / np.sqrt(past[at])
 
-    for _ in range(epochs if bags else 0):
+    for _ in range(epochs):
         order = random.permutation(len(bags))
         for start in range(0, len(order), 32):
             batch = [bags[k] for k in order[start:start + 32]]
