@@ -4,6 +4,7 @@ import os
 import random
 import tempfile
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +151,10 @@ def test_empty_tables(docs, spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tokens"
     token_files.write_token_files(none, path, BYTES)
     assert token_files.read_token_files(spark, path).isEmpty()
+
+
+def test_document_copies_equal_their_sql(spark, tables):
+    with duckdb.connect() as db:
+        db.sql(f"CREATE VIEW documents AS SELECT * FROM '{tables}/documents.parquet'")
+        expected = sorted(db.sql(exact_dedup.DOCUMENT_COPIES_SQL).fetchall())
+    assert sorted(map(tuple, exact_dedup.document_copies(spark, tables).collect())) == expected
