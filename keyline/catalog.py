@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.plans import fryers, meals, products, ratings, sales, trips, trucks, words
+from keyline.session import materialize
 
 
 @dataclass(frozen=True)
@@ -88,14 +89,16 @@ def write_output(job: Job, df: DataFrame, path: str) -> None:
 
     Overwriting makes a re-run after a failure leave one copy of the output.
     """
-    main = df
     if job.reject is not None:
+        df = materialize(df)  # both outputs read it
         rejected = df.where(job.reject())
         rejected.write.mode("overwrite").parquet(path + "_quarantine")
-        main = df.where(~job.reject())
+        df = df.where(~job.reject())
     if job.keys:
-        main = main.repartition(*job.keys).sortWithinPartitions(*job.keys)
-    writer = main.write.mode("overwrite")
+        # The offset splits a key with very many rows over several files.
+        order = [*job.keys, *(c for c in df.columns if c == "log_offset")]
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    writer = df.write.mode("overwrite")
     if job.partition_by:
         writer = writer.partitionBy(*job.partition_by)
     writer.parquet(path)

@@ -18,7 +18,7 @@ from keyline.operators.keyed import KeyedProcessor, process_keyed
 from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
 from keyline.operators.sessions import sessionize
 from keyline.session import materialize
-from keyline.sources.logs import dedupe_log, read_log, read_table
+from keyline.sources.logs import read_log, read_table
 
 # Oil types a reading may declare.
 OIL_TYPES = ["VEGETABLE", "DUCK_FAT", "GHEE", "CONVENTIONAL_MOTOR_OIL"]
@@ -273,10 +273,12 @@ def dropped_readings(replayed: DataFrame) -> DataFrame:
     )
 
 
-def readings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Session readings; headers are conformed and filtered before redeliveries are
-    removed, so the dedupe shuffle moves three columns of the kept readings only."""
-    return dedupe_log(session_readings(conform(read_table(spark, tables_dir, "fryer_readings"))))
+def readings_of(spark: SparkSession, tables_dir: str, key_range: tuple[str, str] | None = None) -> DataFrame:
+    """Session readings, of the fryers in ``key_range`` if given; headers are conformed and
+    filtered before redeliveries are removed, so that shuffle moves three columns of the
+    kept readings only.  Copies are equal in all columns, which allows a hash aggregate."""
+    readings = session_readings(conform(read_table(spark, tables_dir, "fryer_readings")))
+    return (readings if key_range is None else in_key_range(readings, *key_range)).distinct()
 
 
 def reading_block_ms(spark: SparkSession, tables_dir: str) -> int:
@@ -309,7 +311,7 @@ def open_fryer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fryer_sessions_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of fryers F901 to F999 (byte order)."""
-    return in_key_range(fryer_sessions(spark, tables_dir), *FRYER_RANGE)
+    return sessions(readings_of(spark, tables_dir, FRYER_RANGE), block_ms=reading_block_ms(spark, tables_dir))
 
 
 def fryer_daily_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,7 +323,7 @@ def oil_quality_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warnings at each clock tick for live sessions of fryers in range."""
     r = materialize(readings_of(spark, tables_dir))
     block = reading_block_ms(spark, tables_dir)
-    s = materialize(sessions(r, block_ms=block))
+    s = materialize(sessions(in_key_range(r, *FRYER_RANGE), block_ms=block))
     return warnings(s, r, read_table(spark, tables_dir, "fryer_ticks"), block_ms=block)
 
 

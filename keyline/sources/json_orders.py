@@ -33,7 +33,7 @@ def decode_orders(messages: DataFrame, *, value: str = "message", key: str = "me
     """
     m = F.col(value)
     prefixed = (F.substring(m, 1, 1) == F.unhex(F.lit("00"))) & (F.length(m) >= 5)
-    body = F.when(prefixed, F.substring(m, 6, 1 << 30)).otherwise(m)
+    body = F.when(prefixed, F.substring(m, 6, F.length(m))).otherwise(m)
     schema_id = F.when(prefixed, decode_signed(F.substring(m, 2, 4), 4).cast("int"))
     text = body.cast("string")
     parsed = F.from_json(text, ORDER_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})

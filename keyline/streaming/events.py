@@ -10,14 +10,19 @@ window.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyline.plans import fryers, trips
 from keyline.session import run_folder
 from keyline.sources.logs import read_table_stream
 from keyline.sources.sinks import batch_writer, read_batches, read_compacted
 from keyline.streaming.common import folders
+from keyline.streaming.live_sessions import SESSION_STATE, LiveSessions
 from keyline.streaming.runner import run_with_restarts
 
 # Pair inputs wait this long behind the newest event time.  A pair counts until its day's window and grace end, so
@@ -77,22 +82,45 @@ def daily_short_trips_stream(
     )
 
 
+# Spark drops readings behind the watermark by itself, whether their session is open or not.  With the watermark a year
+# behind stream time, the sessions decide instead.  They are closed on stream time, so this keeps no state for longer.
+SESSION_WATERMARK_DAYS = 365
+CLOSED_OUT = "fryer string, start_ms long, end_ms long, readings long"
+
+
+def _closed_sessions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    behind = SESSION_WATERMARK_DAYS * 24 * 3600 * 1000
+    watermark = state.getCurrentWatermarkMs()
+    stream_time = watermark + behind if watermark > 0 else 0
+    live = LiveSessions(state, fryers.GAP_MS)
+    closed = live.close(stream_time)
+    if not state.hasTimedOut:
+        live.add(batches, stream_time)
+    live.save(state)
+    if live.sessions:
+        # A timer fires once the watermark is past it; a session closes when stream time reaches its end and the gap.
+        state.setTimeoutTimestamp(min(end for _, end, _ in live.sessions) + fryers.GAP_MS - 1 - behind)
+    yield pd.DataFrame([(key[0], *session) for session in closed], columns=["fryer", "start_ms", "end_ms", "readings"])
+
+
 def closed_fryer_sessions_stream(
     spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
-    """Each fryer session emitted once, when the watermark passes its last reading plus 15 minutes."""
+    """Each fryer session emitted once, when stream time reaches its last reading plus 15 minutes.
+
+    Late readings count as long as their session is open.
+    """
     f = folders(base or run_folder(spark, "closed_fryer_sessions_stream"))
 
     def start():
         raw = read_table_stream(spark, tables_dir, "fryer_readings", files_per_batch=files_per_batch)
-        readings = fryers.session_readings(fryers.conform(raw)).withWatermark("record_ts", "0 seconds")
-        readings = readings.dropDuplicatesWithinWatermark(["log_offset"])
-        closed = (
-            readings.groupBy("fryer", F.session_window("record_ts", "15 minutes").alias("w"))
-            .agg(F.min("record_ts").alias("session_start"), F.max("record_ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("readings"))
-            .select(*fryers.SESSION_COLUMNS)
-        )
+        readings = fryers.session_readings(fryers.conform(raw)).where("record_ts IS NOT NULL") \
+            .withWatermark("record_ts", f"{SESSION_WATERMARK_DAYS} days") \
+            .select("fryer", "log_offset", F.unix_millis("record_ts").alias("t_ms"), "record_ts")
+        closed = readings.groupBy("fryer").applyInPandasWithState(
+            _closed_sessions, CLOSED_OUT, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        ).select("fryer", F.timestamp_millis("start_ms").alias("session_start"),
+                 F.timestamp_millis("end_ms").alias("session_end"), "readings")
         return (
             closed.writeStream.outputMode("append")
             .foreachBatch(batch_writer(f["output"]))

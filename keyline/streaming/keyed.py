@@ -2,8 +2,8 @@
 
 * Running product scores joined to the product version current when each
   rating arrives: ratings and product updates are one stream keyed by
-  product, and the state holds the running count and sum and the current
-  version.
+  product, and the state holds the running count and sum and the product's
+  versions.
 * Oil-wear warnings: readings keyed by fryer, the state holds the fryer's open
   sessions, and every five seconds of processing time (and whenever a fryer
   has new readings) a warning is emitted per live session in the fryer range.
@@ -14,8 +14,8 @@
 from __future__ import annotations
 
 import time
+from bisect import bisect_right
 from collections.abc import Iterator
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +28,11 @@ from keyline.session import run_folder
 from keyline.sources.logs import read_table_stream
 from keyline.sources.sinks import batch_writer, read_batches
 from keyline.streaming.common import drop_redeliveries, folders
+from keyline.streaming.live_sessions import SESSION_STATE, LiveSessions
 from keyline.streaming.runner import run_for, run_with_restarts
 
 SCORE_OUT = "log_offset long, product_id string, score double, name string"
-SCORE_STATE = "n long, s long, name string, deleted boolean, v_ts long, v_off long"
+SCORE_STATE = "n long, s long, times array<long>, offsets array<long>, names array<string>, deleted array<boolean>"
 
 
 def _round_up(s: int, n: int) -> float:
@@ -41,27 +42,22 @@ def _round_up(s: int, n: int) -> float:
 
 def _score_details(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Ratings in offset order update the running score; each is joined to the
-    latest version at or before its record time among the kept version and the
-    batch's product records."""
-    import bisect
-
-    n, s, name, deleted, v_ts, v_off = state.get if state.exists else (0, 0, None, True, -1, -1)
+    latest version at or before its record time.  All versions are kept, as a
+    late rating may need an old one."""
+    n, s, *kept = state.get if state.exists else (0, 0, [], [], [], [])
+    versions = [(int(t), int(offset), name, bool(gone)) for t, offset, name, gone in zip(*kept)]
     pdf = pd.concat(list(batches))
-    prods = pdf[pdf["kind"] == 0].sort_values(["t_ms", "log_offset"])
-    versions = [((v_ts, v_off), name, deleted)] if v_ts >= 0 else []
-    for row in prods.itertuples(index=False):
-        if (row.t_ms, row.log_offset) > (v_ts, v_off):
-            versions.append(((int(row.t_ms), int(row.log_offset)), row.name, bool(row.deleted)))
-    stamps = [v[0] for v in versions]
+    for row in pdf[pdf["kind"] == 0].itertuples(index=False):
+        versions.append((int(row.t_ms), int(row.log_offset), row.name, bool(row.deleted)))
+    versions.sort(key=lambda version: version[:2])
+    times = [version[0] for version in versions]
     out = []
     for row in pdf[pdf["kind"] == 1].sort_values("log_offset").itertuples(index=False):
         n, s = n + 1, s + int(row.score)
-        i = bisect.bisect_right(stamps, (int(row.t_ms), float("inf"))) - 1
-        if i >= 0 and not versions[i][2] and versions[i][1] is not None:
-            out.append((int(row.log_offset), key[0], _round_up(s, n), versions[i][1]))
-    if versions:
-        (v_ts, v_off), name, deleted = versions[-1]
-    state.update((n, s, name, deleted, v_ts, v_off))
+        i = bisect_right(times, int(row.t_ms)) - 1
+        if i >= 0 and not versions[i][3] and versions[i][2] is not None:
+            out.append((int(row.log_offset), key[0], _round_up(s, n), versions[i][2]))
+    state.update((n, s, *([version[field] for version in versions] for field in range(4))))
     yield pd.DataFrame(out, columns=["log_offset", "product_id", "score", "name"])
 
 
@@ -105,93 +101,58 @@ def rating_score_details_stream(
     return read_batches(spark, f["output"]).select("log_offset", "product_id", "score", "name")
 
 
-WARNING_OUT = "tick_ts timestamp, fryer string, session timestamp, message string, tpm_prediction string"
-FRYER_STATE = "starts array<long>, ends array<long>, counts array<long>"
+WARNING_OUT = "tick_ms long, fryer string, session_ms long, tpm_prediction string"
 TICK_MS = 5000
 
 
-def _warnings(key, batches: Iterator[pd.DataFrame], state: GroupState, timers: bool = True) -> Iterator[pd.DataFrame]:
-    gap = fryers.GAP_MS
-    starts, ends, counts = (list(x) for x in state.get) if state.exists else ([], [], [])
-    watermark = state.getCurrentWatermarkMs()
+def _warnings(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    live = LiveSessions(state, fryers.GAP_MS)
+    stream_time = state.getCurrentWatermarkMs()
     if not state.hasTimedOut:
-        for t in sorted(int(x) for b in batches for x in b["t_ms"]):
-            touching = [i for i in range(len(starts)) if ends[i] >= t - gap and starts[i] <= t + gap]
-            m_start = min([t] + [starts[i] for i in touching])
-            m_end = max([t] + [ends[i] for i in touching])
-            if watermark > 0 and m_end + gap < watermark:
-                continue  # its session has already closed: a late reading is dropped
-            n = sum(counts[i] for i in touching) + 1
-            for i in reversed(touching):
-                del starts[i], ends[i], counts[i]
-            starts.append(m_start)
-            ends.append(m_end)
-            counts.append(n)
-            order = sorted(range(len(starts)), key=starts.__getitem__)
-            starts, ends, counts = [starts[i] for i in order], [ends[i] for i in order], [counts[i] for i in order]
-    stream_time = max([watermark] + ends)
-    live = [i for i in range(len(starts)) if ends[i] + gap > stream_time]
+        live.add(batches, stream_time)
+    live.close(max([stream_time, *(end for _, end, _ in live.sessions)]))
     now = int(time.time() * 1000)
     lo, hi = fryers.FRYER_RANGE
     out = []
     if lo.encode() <= str(key[0]).encode() <= hi.encode():
-        for i in live:
-            tenths = 2 * ((now - starts[i]) // 60000 + 50)
-            out.append((pd.Timestamp(now, unit="ms"), key[0], pd.Timestamp(starts[i], unit="ms"),
-                        fryers.WARNING_MESSAGE, f"{tenths // 10}.{tenths % 10}"))
-    starts, ends, counts = [starts[i] for i in live], [ends[i] for i in live], [counts[i] for i in live]
-    if starts:
-        state.update((starts, ends, counts))
-        if timers:
-            state.setTimeoutDuration(TICK_MS)
-    else:
-        state.remove()
-    yield pd.DataFrame(out, columns=["tick_ts", "fryer", "session", "message", "tpm_prediction"])
+        for start, _, _ in live.sessions:
+            tenths = 2 * ((now - start) // 60000 + 50)
+            out.append((now, key[0], start, f"{tenths // 10}.{tenths % 10}"))
+    live.save(state)
+    if live.sessions:
+        state.setTimeoutDuration(TICK_MS)
+    yield pd.DataFrame(out, columns=["tick_ms", "fryer", "session_ms", "tpm_prediction"])
 
 
 def oil_quality_warnings_stream(
-    spark: SparkSession,
-    tables_dir: str,
-    *,
-    base: str | None = None,
-    files_per_batch: int | None = None,
-    runs: int = 2,
-    trigger_available_now: bool = True,
-    run_seconds: int = 20,
+    spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None,
+    run_seconds: int = 12,
 ) -> DataFrame:
     """Warnings for live vegetable-oil sessions of fryers in range, from the readings log as a stream.
 
-    In production run with ``trigger_available_now=False``: the query then
-    triggers every five seconds and each fryer's timer warns on each tick
-    (here it runs for ``run_seconds`` and stops).
-    With the available-now trigger the run ends once the log is read, so
-    fryers warn only in the micro-batches that bring them readings.
+    Each fryer's timer warns every five seconds, with or without new readings.  The query reads the whole log, goes on
+    for ``run_seconds`` and stops.
     """
     f = folders(base or run_folder(spark, "oil_quality_warnings_stream"))
 
     def start():
         raw = read_table_stream(spark, tables_dir, "fryer_readings", files_per_batch=files_per_batch)
         readings = fryers.session_readings(fryers.conform(raw)).withWatermark("record_ts", "0 seconds")
-        keyed = readings.dropDuplicatesWithinWatermark(["log_offset"]).select(
-            "fryer", F.unix_millis("record_ts").alias("t_ms"), "record_ts"
-        )
-        if trigger_available_now:
-            # An available-now run ends when the input is read; pending timers would keep it alive.
-            fn, timeout = partial(_warnings, timers=False), GroupStateTimeout.NoTimeout
-        else:
-            fn, timeout = _warnings, GroupStateTimeout.ProcessingTimeTimeout
-        warned = keyed.groupBy("fryer").applyInPandasWithState(fn, WARNING_OUT, FRYER_STATE, "append", timeout)
-        writer = (
+        keyed = readings.where("record_ts IS NOT NULL").select(
+            "fryer", "log_offset", F.unix_millis("record_ts").alias("t_ms"), "record_ts")
+        warned = keyed.groupBy("fryer").applyInPandasWithState(
+            _warnings, WARNING_OUT, SESSION_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
+        ).select(
+            F.timestamp_millis("tick_ms").alias("tick_ts"), "fryer", F.timestamp_millis("session_ms").alias("session"),
+            F.lit(fryers.WARNING_MESSAGE).alias("message"), "tpm_prediction")
+        return (
             warned.writeStream.outputMode("append")
             .foreachBatch(batch_writer(f["output"]))
             .option("checkpointLocation", f["checkpoint"])
             .queryName("oil_quality_warnings_stream")
+            .trigger(processingTime=f"{TICK_MS // 1000} seconds")
+            .start()
         )
-        trigger = {"availableNow": True} if trigger_available_now else {"processingTime": f"{TICK_MS // 1000} seconds"}
-        return writer.trigger(**trigger).start()
 
-    if trigger_available_now:
-        run_with_restarts(start, runs=runs)
-    else:
-        run_for(start, seconds=run_seconds)
+    run_for(start, seconds=run_seconds)
     return read_batches(spark, f["output"]).select("tick_ts", "fryer", "session", "message", "tpm_prediction")

@@ -36,7 +36,7 @@ def run_with_restarts(start: Callable[[], StreamingQuery], *, runs: int = 2) ->
 
 
 def run_for(start: Callable[[], StreamingQuery], *, seconds: int) -> None:
-    """Run a continuously triggered query for ``seconds`` of wall clock, then stop it."""
+    """Run a continuously triggered query until it has read its input, then for ``seconds`` more, and stop it."""
     from pyspark.sql import SparkSession
 
     active = SparkSession.getActiveSession()
@@ -44,6 +44,10 @@ def run_for(start: Callable[[], StreamingQuery], *, seconds: int) -> None:
         use_disk_state_store(active)
     q = start()
     try:
+        while not q.awaitTermination(1):
+            progress = q.lastProgress
+            if progress and progress["numInputRows"] == 0:
+                break
         q.awaitTermination(seconds)
         if q.exception() is not None:
             raise q.exception()

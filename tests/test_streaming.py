@@ -145,7 +145,7 @@ def test_late_redeliveries_change_nothing(spark, tables, stream_job, batch_job,
 def test_warning_timers_fire_every_tick(spark, tables):
     from keyline.streaming import keyed
 
-    warned = keyed.oil_quality_warnings_stream(spark, tables, trigger_available_now=False, run_seconds=75).collect()
+    warned = keyed.oil_quality_warnings_stream(spark, tables).collect()
     # Data arrives in the first batch; later warnings come from the five-second timers alone.
     per_session = {}
     for w in warned:
@@ -198,3 +198,35 @@ def test_late_records_in_folder_segments_are_counted_once(spark):
         spark, out, base=base, files_per_batch=2).collect()}
     assert got == {"apples": "4", "pears": "4"}
     assert _rows(words.word_count(spark, out)) == _rows(counts.word_count_stream(spark, out, base=base))
+
+
+def test_late_readings_count_while_their_session_is_open(spark):
+    # Readings made up for the test: (offset, fryer, minute), one list for each segment.
+    segments = [
+        [(1, "F901", 0), (2, "F901", 10)],
+        [(3, "F901", 5)],  # late, but its session is open
+        [(4, "F902", 60)],
+        [(1, "F901", 0), (5, "F901", 8)],  # a redelivery, and a reading of a closed session
+        [(6, "F902", 200)],
+    ]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    headers = ", ".join(f"named_struct('key', '{name}', 'value', CAST('{value}' AS BINARY))" for name, value in
+                        [("oil_type", "VEGETABLE"), ("os_version", "1"), ("precision", "1")])
+    for i, rows in enumerate(segments):
+        spark.createDataFrame(rows, "log_offset long, fryer string, minute int").selectExpr(
+            "log_offset", "fryer", "timestamp_millis(1772323200000 + minute * 60000) AS record_ts", "'S1' AS store",
+            "170.0D AS temperature", "record_ts AS reading_ts", f"array({headers}) AS headers",
+        ).coalesce(1).write.parquet(f"{out}/fryer_readings-{i}.parquet")
+    got = events.closed_fryer_sessions_stream(spark, out, files_per_batch=1).selectExpr(
+        "fryer", "(unix_millis(session_start) - 1772323200000) / 60000 AS a",
+        "(unix_millis(session_end) - 1772323200000) / 60000 AS b", "readings")
+    assert sorted(map(tuple, got.collect())) == [("F901", 0, 10, 3), ("F902", 60, 60, 1)]
+
+
+def test_score_details_stream_keeps_old_product_versions(spark, tables):
+    from keyline.streaming import keyed
+
+    seg = _segmented(spark, tables, "ratings")
+    spark.read.parquet(f"{tables}/products.parquet").coalesce(1).write.parquet(f"{seg}/products.parquet")
+    got = keyed.rating_score_details_stream(spark, seg, files_per_batch=1)
+    assert _rows(got) == _rows(ratings.rating_score_details(spark, tables))

@@ -90,12 +90,11 @@ def test_export_round_trip_whole_table(spark, tables):
 
 
 def test_json_and_table_forms_agree(spark, tables):
-    table_sales = {r.order_id: r for r in sales.order_to_sale(spark, tables).collect()}
-    json_sales = [r for r in sales.order_to_sale_json(spark, tables).collect() if r.order_id in table_sales]
-    for j in json_sales:
-        t = table_sales[j.order_id]
-        assert (j.user_id, j.address_id, j.total_value, j.total_currency, j.comments) == (
-            t.user_id, t.address_id, t.total_value, t.total_currency, t.comments)
+    from keyline.sources.json_orders import decode_orders
+
+    decoded = decode_orders(sales.export_order_json(spark, tables)).withColumnRenamed("message_key", "order_key")
+    got, want = (sorted(map(repr, rows.collect())) for rows in (sales.sales(decoded), sales.order_to_sale(spark, tables)))
+    assert want and got == want
 
 
 def test_observing_leaves_routing_unchanged(spark, tables):
