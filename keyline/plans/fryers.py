@@ -56,21 +56,24 @@ def sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: int = 3_600
     ).select(*SESSION_COLUMNS)
 
 
-def stream_time(readings: DataFrame):
-    """The greatest record time of the readings, as a scalar-subquery column."""
-    return readings.agg(F.max("record_ts")).scalar()
+def with_closing(session_rows: DataFrame, *, gap_ms: int = GAP_MS) -> DataFrame:
+    """Add ``closed``: whether the last reading plus the gap is at most the stream time.
+
+    The stream time is the greatest record time, which is the greatest session end.
+    """
+    rows = materialize(session_rows)
+    close_at = F.col("session_end") + F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {gap_ms / 1000})")
+    return rows.withColumn("closed", close_at <= rows.agg(F.max("session_end")).scalar())
 
 
 def closed_sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: int = 3_600_000) -> DataFrame:
     """Sessions whose last reading plus the gap is at most the stream time."""
-    close_at = F.col("session_end") + F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {gap_ms / 1000})")
-    return sessions(readings, gap_ms=gap_ms, block_ms=block_ms).where(close_at <= stream_time(readings))
+    return with_closing(sessions(readings, gap_ms=gap_ms, block_ms=block_ms), gap_ms=gap_ms).where("closed").drop("closed")
 
 
 def open_sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: int = 3_600_000) -> DataFrame:
     """Sessions still open at the end of the input."""
-    close_at = F.col("session_end") + F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {gap_ms / 1000})")
-    return sessions(readings, gap_ms=gap_ms, block_ms=block_ms).where(close_at > stream_time(readings))
+    return with_closing(sessions(readings, gap_ms=gap_ms, block_ms=block_ms), gap_ms=gap_ms).where("NOT closed").drop("closed")
 
 
 def in_key_range(df: DataFrame, lo: str, hi: str, key: str = "fryer") -> DataFrame:

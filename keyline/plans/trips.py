@@ -16,6 +16,7 @@ from keyline.functions.numbers import floor_div, mean_round_up
 from keyline.functions.times import utc_date, utc_day_start, utc_timestamp
 from keyline.operators.joins import interval_join
 from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
+from keyline.session import materialize
 from keyline.sources.logs import read_log, read_table
 
 PAIR_WINDOW_MS = 15 * 60 * 1000
@@ -72,9 +73,10 @@ def with_lateness(trip_pairs: DataFrame, *, block_ms: int = 600_000) -> DataFram
     Stream time is a running maximum over one global order.  It is computed
     per block of formation time with the maxima of earlier blocks carried in,
     so no task has to sort all pairs.  A pair is late when its window end
-    plus the grace is at most the stream time.
+    plus the grace is at most the stream time.  Rows and block maxima both read
+    the pairs, so these are checkpointed once.
     """
-    p = trip_pairs.select(
+    p = materialize(trip_pairs).select(
         "*",
         F.col("position.ts").alias("_pts"),
         F.col("position.src").alias("_psrc"),
