@@ -2,25 +2,30 @@
 
 Both supported vocabularies split a text at white space before they merge bytes, so a text's ids are the
 ids of its space-separated words in a row.  A worker process therefore asks the library only for words it
-has not met yet, many in one call, and joins the remembered ids of the rest.  Texts with runs of white
-space that a vocabulary treats as one token go to the library whole.
+has not met yet, many in one call, and joins the remembered ids of the rest.  Closing punctuation is split from
+letters as well, so "end", "end." and "end," are one new word.  Texts with runs of white space that a
+vocabulary treats as one token go to the library whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from itertools import filterfalse
+from unicodedata import normalize
 
 import numpy as np
 
-#: Words remembered by one worker process (about 150 bytes each).
-REMEMBERED_WORDS = 800_000
+#: Words remembered by one worker process (about 170 bytes each).
+REMEMBERED_WORDS = 1_500_000
 
 # Runs of white space can be one token, so only texts whose words stand one space or line break apart are split.
 _RUNS = ("  ", " \n", "\n ", "\n\n")
 _OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _SEPARATORS = re.compile(r"[\x01\x1c-\x1f]")
+# Without the apostrophe, which can begin a contraction.
+_CLOSING = string.punctuation.replace("'", "")
 _encoders: dict[tuple, "TextEncoder"] = {}
 
 
@@ -42,24 +47,22 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.keeps_spaces = self._whole("a b") != self._whole("a") + self._whole("b")
         self.mark = self._whole("\n" if self.keeps_spaces else "\x01")
+        self.ignores_case = self._whole(string.ascii_uppercase) == self._whole(string.ascii_lowercase)
         self.words: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return _pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return _pack(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        split, new = [], set()
-        for text in texts:
-            words = self._split(text)
-            split.append(words)
+        split, new = [self._split(text) for text in texts], set()
+        for words in split:
             if words:
-                new.update(words)
-        new = set(filterfalse(self.words.__contains__, new))
+                new.update(filterfalse(self.words.__contains__, words))
         if len(self.words) + len(new) > REMEMBERED_WORDS and self.words:
             self.words.clear()
             new = set().union(*(words for words in split if words))
-        self._learn(list(new))
+        self._learn(new)
         known = self.words.__getitem__
         return [self._whole(text) if words is None else b"".join(map(known, words))
                 for text, words in zip(texts, split)]
@@ -77,8 +80,30 @@ class TextEncoder:
         words[0] = "\n\n" + words[0]  # the first word has neither
         return words
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one text, with a mark between them that is always a token of its own."""
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words, as a word and its closing punctuation where it has any."""
+        first = "\n\n" if self.keeps_spaces else ""
+        parted, wanted = [], set()
+        for word in words:
+            stem = word.rstrip(_CLOSING)
+            # Some letters become a letter and a mark in a vocabulary's spelling, and the mark joins what follows.
+            letter = len(stem) < len(word) and normalize("NFC", stem[-1:].lower()).isalnum()
+            end = first + word[len(stem):] if letter else ""
+            if not end:
+                stem = word
+            if self.ignores_case and stem.isascii():
+                stem = stem.lower()
+            wanted.add(stem)
+            if end:
+                wanted.add(end)
+            if end or stem != word:
+                parted.append((word, stem, end))
+        self._ask([word for word in wanted if word not in self.words])
+        for word, stem, end in parted:
+            self.words[word] = self.words[stem] + self.words[end] if end else self.words[stem]
+
+    def _ask(self, words: list[str]) -> None:
+        """Encode words in one text, with a mark between them that is always a token of its own."""
         if not words:
             return
         if self.keeps_spaces:
@@ -89,9 +114,10 @@ class TextEncoder:
         else:
             plain, parts = [True] * len(words), words
             joined = " \x01 ".join(words)
-        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, dtype="<u4")
+        packed = self._whole(joined)
+        ids = np.frombuffer(packed, "<u4")
         ends = np.append(np.flatnonzero(ids == np.frombuffer(self.mark, "<u4")[0]), len(ids)) * 4
-        packed, start, at = ids.tobytes(), 0, iter(ends.tolist())
+        start, at = 0, iter(ends.tolist())
         for word, part, ok in zip(words, parts, plain):
             if ok:
                 end = next(at)
