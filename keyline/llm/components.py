@@ -17,7 +17,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = staged(links.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -29,9 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             .unionByName(smallest.select("a", F.col("low").alias("b")))
         edges = staged(small.where("a != b").distinct(), "links")
 
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        # Rounds keep components whole, so once no node has two links or is linked to a linked node, all are stars.
+        ends = edges.select("a", F.lit(1).alias("links"), F.lit(0).alias("centre")).unionByName(
+            edges.select(F.col("b").alias("a"), F.lit(0).alias("links"), F.lit(1).alias("centre")))
+        if ends.groupBy("a").agg((F.sum("links") + F.max("centre")).alias("roles")).where("roles > 1").isEmpty():
             break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
