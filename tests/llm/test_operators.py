@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 
 from keyline.llm import (chat_format, exact_dedup, line_dedup, mixing, nearest, ngram_join, packing, secrets,
                          token_files, toxicity)
+from keyline.llm.components import connected_components
+from keyline.llm.encoding import text_encoder
 
 SCHEMA = "doc_id long, text string, source string, size int, node string"
 LONG = " ".join(f"word{k % 977}" for k in range(6000))
@@ -71,6 +73,29 @@ def test_near_duplicates_equal_brute_force(spark):
         assert got == {k: (len(one), smallest[k]) for k, one in enumerate(sets)}
 
 
+def test_components_of_chains_and_random_links(spark):
+    source = random.Random(5)
+    links = [(k, k + 1) for k in range(40)] + [(100 + source.randrange(60), 100 + source.randrange(60)) for _ in range(40)]
+    smallest = {node: node for link in links for node in link if link[0] != link[1]}
+    for _ in smallest:
+        for a, b in links:
+            if a != b:
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(smallest.items())
+
+
+def test_encoder_equals_whole_texts():
+    # Made-up words of letters, marks and punctuation whose spelling a vocabulary changes.
+    source = random.Random(1)
+    signs = ["a", "B", "é", "'s", "'", ".", ",", "!!", " ", "\n", "1", "Σ", "İ", "e\u0301", "\u0958", "²", "_", "中", "…"]
+    texts = ["".join(source.choices(signs, k=source.randrange(25))) for _ in range(4000)]
+    for path in (BYTES, WORDS):
+        whole = Tokenizer.from_file(path)
+        expected = [np.array(one.ids, "<u4").tobytes() for one in whole.encode_batch(texts, add_special_tokens=False)]
+        assert text_encoder(path).encode(texts) == expected
+
+
 def test_repeated_lines(docs):
     got = {row["doc_id"]: row for row in line_dedup.remove_repeated_lines(docs).collect()}
     assert got[9]["text"] == "first\nlast" and got[9]["removed_lines"] == 3
