@@ -17,6 +17,8 @@ NEIGHBOURS = 10
 #: Vectors the tree is fitted on; every vector is indexed.
 SAMPLE = 20_000
 BRANCHES = 8
+#: A leaf holds at most this share of the sampled vectors, or a few, so that searches visit as many leaves at any size.
+LEAF_SHARE = 1 / 64
 LEAF_SAMPLE = 40
 RECALL = 0.98
 #: Most vectors, and most queries, that one task compares at once.
@@ -32,15 +34,15 @@ class Tree:
     centres: list[np.ndarray] = field(default_factory=list)
     children: list[list[int]] = field(default_factory=list)
 
-    def add(self, points: np.ndarray, random: np.random.Generator) -> int:
+    def add(self, points: np.ndarray, random: np.random.Generator, most: float) -> int:
         node = len(self.centres)
         self.centres.append(points.mean(0) if len(points) else np.zeros(points.shape[1]))
         self.children.append([])
-        if len(points) > LEAF_SAMPLE:
+        if len(points) > most:
             nearest = _k_means(points, random)
             parts = [points[nearest == k] for k in range(nearest.max() + 1)]
             if len(parts) > 1:
-                self.children[node] = [self.add(part, random) for part in parts]
+                self.children[node] = [self.add(part, random, most) for part in parts]
         return node
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
@@ -146,7 +148,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column) -> DataFrame:
     sample = _matrix(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"])
     random = np.random.default_rng(3)
     tree = Tree()
-    tree.add(sample, random)
+    tree.add(sample, random, max(LEAF_SAMPLE, LEAF_SHARE * len(sample)))
     visits = _calibrated_visits(tree, sample, random)
     model = embeddings.sparkSession.sparkContext.broadcast((tree.centres, tree.children))  # bounded by the sample
 
