@@ -102,6 +102,18 @@ def test_repeated_lines(docs):
     assert got[8]["text"] == TEXTS[8] and got[3]["text"] is None and got[5]["text"] == LONG
 
 
+def test_repeated_passages_inside_lines(spark):
+    # Made-up sentences: seven of 9 words, one of 60, and a short one that many texts may share.
+    short = [f"Sentence {k} has " + " ".join(f"w{k}x{n}" for n in range(6)) + "." for k in range(7)]
+    long, name = "Long " + " ".join(f"v{n}" for n in range(59)) + ".", "U. S. A. is here."
+    texts = [" ".join(short), long + " Tail one.", f"{name} One.", f"Own start. {' '.join(short)} Own end.\nNext line.",
+             f"Before.\n{long} Tail one.\nAfter.", f"{name} Two.", f"New words.\n{' '.join(short[:4])} More words."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row["doc_id"]: (row["text"], row["removed_lines"]) for row in line_dedup.remove_repeated_lines(rows).collect()}
+    assert got == {k: (text, 0) for k, text in enumerate(texts)} | {
+        3: ("Own start. Own end.\nNext line.", 1), 4: ("Before.\nAfter.", 1)}
+
+
 def test_mix_reaches_its_targets(docs, spark):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', int(1 + id % 50))").alias("text"),
                                     F.expr("concat('s', id % 7)").alias("source"))
