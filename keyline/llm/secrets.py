@@ -25,8 +25,11 @@ KINDS = ("assign", "access", "hex", "random")
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 #: Alphabet and excess of squared character shares (times its size, less 1) in codes that people write, by encoding.
 ENCODINGS = {
-    "hex": (r"^(?=.*[0-9])(?=.*[a-fA-F])([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", 2.0),
+    # Hyphens may divide it, as in UUIDs, and don't count.
+    "hex": (r"^(?=.*[0-9])(?=.*[a-fA-F])(?=(-*[0-9a-fA-F]){20})([0-9a-f-]+|[0-9A-F-]+)$", "0123456789abcdef", 2.0),
     "base32": (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 2.0),
+    "upper36": (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 2.0),
+    "lower36": (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789", 2.0),
     "base64": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])",
                "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.2),
 }
@@ -117,7 +120,7 @@ def _random_strings(text: Column) -> Column:
     def chance(match: Column) -> Column:
         result = F.lit(1.0)
         for pattern, alphabet, excess in reversed(ENCODINGS.values()):
-            plain = F.lower(match) if alphabet[-1] == "f" else F.translate(match, "-_", "+/")
+            plain = F.lower(F.replace(match, F.lit("-"), F.lit(""))) if alphabet[-1] == "f" else F.translate(match, "-_", "+/")
             result = F.when(match.rlike(pattern), _text_chance(plain, alphabet, excess)).otherwise(result)
         return result
 

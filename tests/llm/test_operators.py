@@ -163,6 +163,16 @@ def test_secrets(spark):
                    4: [("random", 2, 42)], 5: []}
 
 
+def test_random_keys_of_one_case(spark):
+    # Made-up keys: lower case, upper case with 0, 1, 8 and 9, and a UUID; then a name, a date and hyphens, which are none.
+    keys = ["q7x2m9vk4tz8w1hc5rj0bn3yd6gp", "Q7X2M9VK4TZ8W1HC5RJ0BN3YD6GP", "3f8a1c5e-9b27-4d60-a4f1-7ce2085bd936",
+            "internationalisationsettings2", "2021-03-04-2021-03-05a", "a1------------------------"]
+    rows = spark.createDataFrame([(k, f"see {key} here") for k, key in enumerate(keys)], "doc_id long, text string")
+    got = {row["doc_id"]: [(one["kind"], one["start"], one["end"]) for one in row["secrets"]]
+           for row in secrets.find_secrets(rows).collect()}
+    assert got == {k: [("random", 4, 4 + len(key))] if k < 3 else [] for k, key in enumerate(keys)}
+
+
 def test_toxicity_learns_parts_of_words(spark):
     source = random.Random(2)
     word = lambda: "".join(source.choice("abcdefgh") for _ in range(6))
