@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyline.sources.schemas import log_schema
+
 OFFSET = "log_offset"
 
 
@@ -19,8 +21,9 @@ def log_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the table ``name`` with all segments appended to it."""
-    return spark.read.parquet(log_path(tables_dir, name))
+    """Read the table ``name`` with all segments appended to it, a log with its declared schema."""
+    schema = log_schema(name)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(log_path(tables_dir, name))
 
 
 def read_table_stream(
@@ -28,11 +31,11 @@ def read_table_stream(
 ) -> DataFrame:
     """Read the log ``name`` from ``tables_dir`` as a file stream.
 
-    Segments appended later are picked up in later micro-batches, oldest first.  The schema is taken from the files
-    already there, so the stream never infers types from a partial batch.  All files that are there make one batch
+    Segments appended later are picked up in later micro-batches, oldest first.  Logs have their declared schema, so
+    the stream never infers types from a partial batch.  All files that are there make one batch
     unless ``files_per_batch`` limits them; only logs whose files are in offset order may be limited.
     """
-    reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
+    reader = spark.readStream.schema(log_schema(name) or read_table(spark, tables_dir, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(log_path(tables_dir, name))
