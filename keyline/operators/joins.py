@@ -90,3 +90,39 @@ def interval_join(
     # Plain bounds on the two times let a stream join drop state that can't pair any more.
     near = (F.col(right_ts) >= F.col(left_ts) - within) & (F.col(right_ts) <= F.col(left_ts) + within)
     return left.join(right, (F.col(left_key) == F.col(right_key)) & near, "inner")
+
+
+def nearest_times(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    left_key: str,
+    right_key: str,
+    left_ts: str,
+    right_ts: str,
+    out: str,
+    block_ms: int | list[int] = 3_600_000,
+) -> DataFrame:
+    """Every left row with ``out``, the same-key right time nearest to its own, before or after.
+
+    Of two equally near times the later one counts.  Left rows without a match, with a null key or with a null time stay,
+    with a null ``out``.  The right times before and after each row come from running aggregates over both sides in time
+    order, cut into blocks of time, so neither a key with very many rows nor one with many repeats is compared pair by pair.
+    """
+    timed = F.col(left_key).isNotNull() & F.col(left_ts).isNotNull()
+    rows = left.where(timed).select(
+        F.col(left_key).alias("_key"), F.col(left_ts).alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast("timestamp").alias("_mark"), F.struct(*left.columns).alias("_row"))
+    marks = right.where(F.col(right_key).isNotNull() & F.col(right_ts).isNotNull()).select(
+        F.col(right_key).alias("_key"), F.col(right_ts).alias("_t")).distinct().select(
+        "_key", "_t", F.lit(0).alias("_kind"), F.col("_t").alias("_mark"))
+    both = rows.unionByName(marks, allowMissingColumns=True)
+    # A mark at a row's own time sorts first, so it counts as the one before.
+    before = running(both, [Running("_before", "_mark", "max")], ["_key"], ["_t", "_kind"], time_block("_t", block_ms),
+                     keep_block=True)
+    around = running(before, [Running("_after", "_mark", "min")], ["_key"], ["_t", "_kind"], None, reverse=True)
+    to_before = F.unix_micros("_t") - F.unix_micros("_before")
+    to_after = F.unix_micros("_after") - F.unix_micros("_t")
+    nearest = F.when(F.col("_before").isNull() | (to_after <= to_before), F.col("_after")).otherwise(F.col("_before"))
+    found = around.where("_kind = 1").select("_row.*", nearest.alias(out))
+    return found.unionByName(left.where(~timed).withColumn(out, F.lit(None).cast("timestamp")))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from keyline.functions.numbers import floor_div, mean_round_up
 from keyline.functions.times import utc_date, utc_day_start, utc_timestamp
-from keyline.operators.joins import interval_join
+from keyline.operators.joins import interval_join, nearest_times
 from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
-from keyline.session import materialize
+from keyline.operators.tables import latest_per_key
+from keyline.session import materialize, run_folder
 from keyline.sources.logs import read_log, read_table
 
 PAIR_WINDOW_MS = 15 * 60 * 1000
@@ -106,6 +107,61 @@ def daily_counts(trip_pairs: DataFrame, *, block_ms: int = 600_000) -> DataFrame
     return kept.groupBy("store_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("trip_count"))
 
 
+def daily_changes(trip_pairs: DataFrame, *, block_ms: int = 600_000) -> DataFrame:
+    """Every update of the daily counts: one row per counted pair, with its store's count for the day so far.
+
+    Pairs count in the order in which they form; those that one record forms follow each other by their offsets.  The
+    running count of a store and day is cut into blocks of time, as one store may have most trips.
+    """
+    kept = with_lateness(trip_pairs, block_ms=block_ms).where(~F.col("is_late"))
+    # Null stores are one store; a running aggregate needs keys that aren't null.
+    store = F.coalesce(F.concat(F.lit("="), F.col("store_id")), F.lit(""))
+    ordered = kept.select(
+        "dep_offset", "arr_offset", "store_id", "window_start", "window_end", store.alias("_store"),
+        F.col("position.ts").alias("_ts"), F.col("position.src").alias("_src"), F.col("position.off").alias("_off"))
+    counted = running(
+        materialize(ordered),
+        [Running("trip_count", F.lit(1), "count")],
+        ["_store", "window_start"],
+        ["_ts", "_src", "_off", "dep_offset", "arr_offset"],
+        time_block("_ts", block_ms),
+    )
+    return counted.select("dep_offset", "arr_offset", "store_id", "window_start", "window_end", "trip_count")
+
+
+def write_daily_changelog(changes: DataFrame, path: str) -> None:
+    """Write count updates keyed by store and window: sorted by key, a busy store's over several files."""
+    order = ["store_id", "window_start", "trip_count"]
+    changes.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+
+
+def read_daily_changelog(spark: SparkSession, path: str) -> DataFrame:
+    """The compacted changelog: the latest count of each store and window."""
+    changes = spark.read.parquet(path).select("store_id", "window_start", "window_end", "trip_count")
+    return latest_per_key(changes, ["store_id", "window_start", "window_end"], ["trip_count"])
+
+
+def outcomes(departures: DataFrame, arrivals: DataFrame, *, within_ms: int = PAIR_WINDOW_MS,
+             block_ms: int = 3_600_000) -> DataFrame:
+    """What became of every departure: outcome and time to the nearest arrival of its trip (negative: it came first).
+
+    outcome is 'no_payload' for a departure without a payload time, 'no_arrival' if its trip has none, 'short' up to
+    ``within_ms`` either way, as trips pair, and else 'long'.
+    """
+    own = departures.select(F.col("log_offset").alias("dep_offset"), "trip_id", "store_id", "event_ts")
+    found = nearest_times(own, arrivals, left_key="trip_id", right_key="trip_id", left_ts="event_ts",
+                          right_ts="event_ts", out="_arrival", block_ms=block_ms)
+    gap = F.unix_micros("_arrival") - F.unix_micros("event_ts")
+    outcome = (
+        F.when(F.col("event_ts").isNull(), "no_payload")
+        .when(F.col("_arrival").isNull(), "no_arrival")
+        .when(F.abs(gap) <= within_ms * 1000, "short")
+        .otherwise("long")
+    )
+    return found.select("dep_offset", "trip_id", "store_id", "event_ts", outcome.alias("outcome"),
+                        floor_div(gap, F.lit(1000)).cast("long").alias("gap_ms"))
+
+
 def windows_in_range(daily: DataFrame, start: str, end: str) -> DataFrame:
     """Daily counts whose window starts in ``[start, end]``, newest first."""
     return daily.where(
@@ -193,6 +249,23 @@ def daily_short_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_counts(trip_pairs_of(spark, tables_dir), block_ms=formation_block_ms(spark, tables_dir))
 
 
+def daily_short_trip_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every update of the daily short-trip counts, written as a changelog by store and window and read back."""
+    path = run_folder(spark, "daily_short_trip_changes")
+    write_daily_changelog(
+        daily_changes(trip_pairs_of(spark, tables_dir), block_ms=formation_block_ms(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def departure_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each departure's trip was short, long or never arrived."""
+    return outcomes(
+        read_log(spark, tables_dir, "departures"),
+        read_table(spark, tables_dir, "arrivals"),
+        block_ms=block_millis(read_table(spark, tables_dir, "departures"), "event_ts"),
+    )
+
+
 def late_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair with its window, stream time and whether the daily count drops it."""
     return with_lateness(trip_pairs_of(spark, tables_dir), block_ms=formation_block_ms(spark, tables_dir)).select(
@@ -271,6 +344,27 @@ WHERE NOT (window_start + INTERVAL 1 DAY + INTERVAL 1 HOUR <= stream_time)
 GROUP BY ALL
 """
 
+DAILY_SHORT_TRIP_CHANGES_SQL = f"""
+SELECT dep_offset, arr_offset, store_id, window_start, window_start + INTERVAL 1 DAY AS window_end,
+  count(*) OVER (PARTITION BY store_id, window_start ORDER BY pos, dep_offset, arr_offset
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip_count
+FROM ({_LATENESS_SQL})
+WHERE NOT (window_start + INTERVAL 1 DAY + INTERVAL 1 HOUR <= stream_time)
+"""
+
+DEPARTURE_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM departures),
+a AS (SELECT DISTINCT trip_id, event_ts FROM arrivals WHERE event_ts IS NOT NULL),
+g AS (SELECT d.log_offset, epoch_us(a.event_ts) - epoch_us(d.event_ts) AS gap FROM d JOIN a USING (trip_id)
+      WHERE d.event_ts IS NOT NULL),
+n AS (SELECT log_offset, arg_min(gap, (abs(gap), -gap)) AS gap FROM g GROUP BY log_offset)
+SELECT d.log_offset AS dep_offset, trip_id, store_id, event_ts,
+  CASE WHEN event_ts IS NULL THEN 'no_payload' WHEN gap IS NULL THEN 'no_arrival'
+       WHEN abs(gap) <= 900000000 THEN 'short' ELSE 'long' END AS outcome,
+  floor(gap / 1000)::BIGINT AS gap_ms
+FROM d LEFT JOIN n USING (log_offset)
+"""
+
 STORE_WINDOWS_IN_RANGE_SQL = f"""
 SELECT * FROM ({DAILY_SHORT_TRIPS_SQL})
 WHERE window_start BETWEEN TIMESTAMP '2026-03-10 00:00:00' AND TIMESTAMP '2026-03-15 00:00:00'

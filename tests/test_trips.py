@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+import tempfile
 
 import pytest
 
@@ -9,6 +11,8 @@ CASES = [
     (trips.short_trips, trips.SHORT_TRIPS_SQL),
     (trips.late_trip_records, trips.LATE_TRIP_RECORDS_SQL),
     (trips.daily_short_trips, trips.DAILY_SHORT_TRIPS_SQL),
+    (trips.daily_short_trip_changes, trips.DAILY_SHORT_TRIP_CHANGES_SQL),
+    (trips.departure_outcomes, trips.DEPARTURE_OUTCOMES_SQL),
     (trips.store_windows_in_range, trips.STORE_WINDOWS_IN_RANGE_SQL),
     (trips.hopping_short_trip_counts, trips.HOPPING_SHORT_TRIP_COUNTS_SQL),
     (trips.store_daily_trip_duration, trips.STORE_DAILY_TRIP_DURATION_SQL),
@@ -104,3 +108,44 @@ def test_days_are_utc_whatever_the_session_zone(spark, tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert after == before
+
+
+def test_count_updates_lead_to_the_daily_counts(spark, tables):
+    pairs = trips.trip_pairs_of(spark, tables)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Short blocks, so that counts are carried over many of them.
+    trips.write_daily_changelog(trips.daily_changes(pairs, block_ms=60_000), f"{out}/changes")
+    steps = {}
+    for r in spark.read.parquet(f"{out}/changes").collect():
+        steps.setdefault((r.store_id, r.window_start), []).append(r.trip_count)
+    final = {(r.store_id, r.window_start): r.trip_count for r in trips.daily_short_trips(spark, tables).collect()}
+    assert {key: sorted(counts) for key, counts in steps.items()} == {k: list(range(1, n + 1)) for k, n in final.items()}
+    latest = trips.read_daily_changelog(spark, f"{out}/changes")
+    assert {(r.store_id, r.window_start): r.trip_count for r in latest.collect()} == final
+
+
+def test_short_departures_are_the_short_trips(spark, tables):
+    short = {r.dep_offset for r in trips.departure_outcomes(spark, tables).where("outcome = 'short'").collect()}
+    assert short == {r.dep_offset for r in trips.short_trips(spark, tables).collect()}
+
+
+def test_nearest_arrival_equals_brute_force(spark):
+    # Trips made up for the test: few ids and few different times give many ties and repeats.
+    source = random.Random(8)
+    t0 = dt.datetime(2026, 3, 1)
+
+    def log(count):
+        return [(0, k, t0, source.choice([None, "A", "B", "C"]), "v", "s",
+                 source.choice([None, *(t0 + dt.timedelta(minutes=5 * m, microseconds=source.choice([0, 0, 1])) for m in range(12))]),
+                 "HORSE") for k in range(count)]
+
+    deps, arrs = log(150), [row for row in log(40) if row[3] != "C"]
+    d, a = _logs(spark, deps, arrs)
+    for block_ms in (60_000, 700_000, 86_400_000):
+        got = {r.dep_offset: (r.outcome, r.gap_ms) for r in trips.outcomes(d, a, block_ms=block_ms).collect()}
+        assert len(got) == len(deps)
+        for _, offset, _, trip, _, _, at, _ in deps:
+            gaps = [(row[6] - at) // dt.timedelta(microseconds=1) for row in arrs if at and row[3] == trip and trip and row[6]]
+            gap = min(gaps, key=lambda x: (abs(x), -x), default=None)
+            outcome = "no_payload" if at is None else "no_arrival" if gap is None else "short" if abs(gap) <= 900_000_000 else "long"
+            assert got[offset] == (outcome, None if gap is None else gap // 1000)
