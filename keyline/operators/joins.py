@@ -10,7 +10,7 @@ from keyline.operators.ordered import Running, running, time_block
 ASOF = "_asof"
 
 
-def asof_join(
+def asof_lookup(
     stream: DataFrame,
     table: DataFrame,
     *,
@@ -22,20 +22,21 @@ def asof_join(
     table_order: str,
     payload: list[str],
     deleted: str | None = None,
-    block_ms: int = 3_600_000,
+    block_ms: int | list[int] = 3_600_000,
 ) -> DataFrame:
-    """Join each stream row to the table version current at its time.
+    """Each stream row with the table version current at its time, or without one.
 
     The version is the table record with the same key and the greatest
     ``(table_ts, table_order)`` whose ``table_ts`` is at most the stream
-    row's; a table record at the same instant counts as earlier.  When that
-    record is a tombstone (``deleted`` true) or there is none, the stream row
-    is dropped.  Later table records never change earlier matches.
+    row's; a table record at the same instant counts as earlier.  Later table
+    records never change earlier matches.  The result has the stream's columns
+    and ``_asof``: null if there is no such record, else the ``payload`` columns
+    and ``_deleted``, whether the record is a tombstone (``deleted`` true).
+    Stream rows with a null key are left out.
 
     Both sides are unioned and ordered by time within (key, time block); a
     version from an earlier block is carried in from a small per-block table,
-    so a hot key is split over many tasks.  The result has the stream's
-    columns plus ``payload`` (from the matched version).
+    so a hot key is split over many tasks.
     """
     stream_cols = stream.columns
     marks = [F.col(deleted).cast("boolean")] if deleted else [F.lit(False)]
@@ -63,11 +64,18 @@ def asof_join(
         ["_t", "_kind", "_o"],
         time_block("_t", block_ms),
     )
-    hits = both.where((F.col("_kind") == 1) & F.col(ASOF).isNotNull() & ~F.col(ASOF)["_deleted"])
-    return hits.select(
-        *[F.col("_row")[c].alias(c) for c in stream_cols],
-        *[F.col(ASOF)[c].alias(c) for c in payload if c not in stream_cols],
-    )
+    return both.where(F.col("_kind") == 1).select(*[F.col("_row")[c].alias(c) for c in stream_cols], ASOF)
+
+
+def asof_join(stream: DataFrame, table: DataFrame, *, payload: list[str], **how) -> DataFrame:
+    """Join each stream row to the table version current at its time, see :func:`asof_lookup`.
+
+    A stream row without a version, or whose version is a tombstone, is
+    dropped.  The result has the stream's columns plus ``payload``.
+    """
+    found = asof_lookup(stream, table, payload=payload, **how)
+    hits = found.where(F.col(ASOF).isNotNull() & ~F.col(ASOF)["_deleted"])
+    return hits.select(*stream.columns, *[F.col(ASOF)[c].alias(c) for c in payload if c not in stream.columns])
 
 
 def interval_join(

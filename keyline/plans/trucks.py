@@ -168,6 +168,12 @@ SELECT log_offset, order_number::BIGINT AS order_number,
 FROM ({_DECODED_SQL}) WHERE reason IS NULL
 """
 
+# The job that starts at the log's latest position on 2026-03-15.
+ORDER_ROUTING_FROM_LATEST_SQL = f"""
+SELECT * FROM ({ORDER_ROUTING_SQL})
+WHERE log_offset > coalesce((SELECT max(log_offset) FROM truck_orders WHERE record_ts < TIMESTAMPTZ '2026-03-15 00:00:00+00'), -1)
+"""
+
 TRUCK_ITEMS_HOURLY_SQL = f"""
 SELECT date_trunc('hour', timezone('UTC', record_ts)) AS window_start,
   CASE WHEN order_number = -1 THEN 'error' ELSE 'notification' END AS route,

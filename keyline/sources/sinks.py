@@ -49,6 +49,12 @@ def read_compacted(spark: SparkSession, path: str, keys: list[str], order: list[
     return latest_per_key(read_batches(spark, path), keys, ["batch_id", *(order or [])]).drop("batch_id")
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end (its ``_SUCCESS`` marker is there)."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def list_batch_ids(spark: SparkSession, path: str, prefix: str = "batch_id=") -> list[int]:
     """Ids of the complete folders ``<prefix>N`` under ``path`` (those with a ``_SUCCESS`` marker)."""
     jvm = spark._jvm

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyline.functions.times import utc_timestamp
+from keyline.sources.logs import read_table
+from keyline.sources.sinks import is_complete
+
 
 def drop_redeliveries(stream: DataFrame) -> DataFrame:
     """Streaming dedupe on ``log_offset`` that keeps late records.
@@ -28,4 +32,22 @@ def folders(base: str) -> dict[str, str]:
         "stage": f"{base}/stage",
         "stage_checkpoint": f"{base}/stage_checkpoint",
         "target": f"{base}/target",
+        "start": f"{base}/start",
     }
+
+
+def latest_at_first_start(
+    spark: SparkSession, folder: str, tables_dir: str, name: str, started_at: str | None = None
+) -> int | None:
+    """The latest offset that the log ``name`` had when a job first started, or none if it was empty.
+
+    It is found once and kept in ``folder``, beside the job's checkpoint.  A restarted job gets the same offset again, so
+    what arrived while it was stopped isn't taken for backlog.  ``started_at`` (UTC) replays a start in the past: the log
+    then reaches up to the greatest offset whose record time is before it.
+    """
+    if not is_complete(spark, folder):
+        log = read_table(spark, tables_dir, name)
+        if started_at is not None:
+            log = log.where(F.col("record_ts") < utc_timestamp(started_at))
+        log.agg(F.max("log_offset").alias("latest")).write.mode("overwrite").parquet(folder)
+    return spark.read.schema("latest long").parquet(folder).first()["latest"]

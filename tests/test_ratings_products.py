@@ -12,6 +12,7 @@ CASES = [
     (ratings.deduplicated_ratings, ratings.DEDUPLICATED_RATINGS_SQL),
     (ratings.rating_enrich, ratings.RATING_ENRICH_SQL),
     (ratings.rating_score_details, ratings.RATING_SCORE_DETAILS_SQL),
+    (ratings.unmatched_ratings, ratings.UNMATCHED_RATINGS_SQL),
     (ratings.vendor_rating_average, ratings.VENDOR_RATING_AVERAGE_SQL),
     (products.conform_products, products.CONFORM_PRODUCTS_SQL),
     (products.product_table, products.PRODUCT_TABLE_SQL),
@@ -60,3 +61,27 @@ def test_small_cases(spark):
     df = spark.createDataFrame([(4, 3), (-4, 3), (11, 10), (0, 2), (8, 3)], "s long, n long")
     got = [r[0] for r in df.select(mean_round_up(F.col("s"), F.col("n"))).collect()]
     assert got == [1.34, -1.34, 1.1, 0.0, 2.67]
+
+
+def test_every_rating_has_a_product_or_a_reason(spark, tables):
+    missed = [r.log_offset for r in ratings.unmatched_ratings(spark, tables).collect()]
+    found = [r.log_offset for r in ratings.rating_score_details(spark, tables).collect()]
+    every = [r.log_offset for r in ratings.deduplicated_ratings(spark, tables).select("log_offset").collect()]
+    assert missed and sorted(missed + found) == sorted(every)
+
+
+def test_reasons_for_ratings_without_a_product(spark):
+    # Ratings and products made up for the test: (offset, minute, product) and (offset, minute, key, name).
+    rated = spark.createDataFrame(
+        [(1, 5, "A"), (2, 1, "A"), (3, 9, "A"), (4, 5, " b "), (5, 5, "B"), (6, 5, "nothing"), (7, 5, "B"), (8, 5, "")],
+        "log_offset long, minute int, product_id string").selectExpr(
+        "log_offset", "product_id", "timestamp_seconds(minute * 60) AS record_ts", "4 AS score")
+    versions = spark.createDataFrame(
+        [(1, 3, "A", "one"), (2, 8, "A", None), (3, 2, "b", "two"), (4, 7, "B", "three")],
+        "log_offset long, minute int, product_key string, name string").selectExpr(
+        "log_offset", "product_key", "name", "timestamp_seconds(minute * 60) AS record_ts",
+        "if(name IS NULL, 'tombstone', 'ok') AS status")
+    for block_ms in (60_000, 3_600_000):
+        got = {r.log_offset: (r.reason, r.suggested_key) for r in ratings.unmatched(rated, versions, block_ms=block_ms).collect()}
+        assert got == {2: ("not_yet_listed", None), 3: ("deleted", None), 4: ("unknown", "B"), 5: ("not_yet_listed", None),
+                       6: ("unknown", None), 7: ("not_yet_listed", None), 8: ("unknown", None)}

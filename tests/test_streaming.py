@@ -10,6 +10,7 @@ from keyline.plans import meals, products, ratings, sales, trips, trucks, words
 from keyline.sources.sinks import batch_folder
 from keyline.streaming import counts, events, outputs
 from keyline.streaming import tables as table_streams
+from tests.helpers import assert_same_rows
 
 
 def _segmented(spark, tables_dir, name, parts=3):
@@ -230,3 +231,31 @@ def test_score_details_stream_keeps_old_product_versions(spark, tables):
     spark.read.parquet(f"{tables}/products.parquet").coalesce(1).write.parquet(f"{seg}/products.parquet")
     got = keyed.rating_score_details_stream(spark, seg, files_per_batch=1)
     assert _rows(got) == _rows(ratings.rating_score_details(spark, tables))
+
+
+def test_routing_from_latest_skips_only_the_backlog(spark, tables):
+    orders = spark.read.parquet(f"{tables}/truck_orders.parquet")
+    low, high = orders.selectExpr("percentile(log_offset, 0.4)", "percentile(log_offset, 0.7)").first()
+    out, base = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    routed = {r.log_offset for r in trucks.order_routing(spark, tables).collect()}
+
+    def run():
+        rows = outputs.order_routing_from_latest(spark, out, started_at=None, base=base, runs=1).collect()
+        assert len(rows) == len({r.log_offset for r in rows})
+        return {r.log_offset for r in rows}
+
+    orders.where(F.col("log_offset") <= low).write.parquet(f"{out}/truck_orders.parquet")
+    assert run() == set()
+    # While the job is stopped, orders arrive, and some of the backlog is delivered again.
+    orders.where(F.col("log_offset").between(low - 50, high) & ((F.col("log_offset") > low) | (F.col("log_offset") % 2 == 0))) \
+        .coalesce(1).write.parquet(f"{out}/truck_orders-1.parquet")
+    assert run() == {offset for offset in routed if low < offset <= high}
+    orders.where(F.col("log_offset") > high).coalesce(1).write.parquet(f"{out}/truck_orders-2.parquet")
+    assert run() == {offset for offset in routed if offset > low}
+    assert run() == {offset for offset in routed if offset > low}
+
+
+def test_routing_from_a_start_in_the_past(spark, tables):
+    assert_same_rows(outputs.order_routing_from_latest(spark, tables), tables, trucks.ORDER_ROUTING_FROM_LATEST_SQL)
+    everything = outputs.order_routing_from_latest(spark, tables, started_at="2020-01-01 00:00:00")
+    assert everything.count() == trucks.order_routing(spark, tables).count()
