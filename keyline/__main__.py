@@ -6,7 +6,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from keyline.catalog import JOBS, write_output
+from keyline.catalog import JOBS, run_job
 from keyline.session import set_default_session_options
 
 
@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     set_default_session_options(spark)
     for name in names:
         job = JOBS[name]
-        write_output(job, job.run(spark, args.tables), f"{args.out.rstrip('/')}/{name}")
+        run_job(job, spark, args.tables, f"{args.out.rstrip('/')}/{name}")
         print(f"wrote {name}")
 
 

@@ -340,6 +340,12 @@ def fit_oil_wear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_wear_model(materialize(oil_tests_scored(spark, tables_dir)))
 
 
+def replay_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Replayed sessions, and the readings that the replay drops."""
+    replayed = materialize(replay(readings_of(spark, tables_dir)))  # both outputs read it
+    return {"": replayed_sessions(replayed), "dropped": dropped_readings(replayed)}
+
+
 def fryer_sessions_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions rebuilt by replaying readings in arrival order."""
     return replayed_sessions(replay(readings_of(spark, tables_dir)))

@@ -9,11 +9,14 @@ needs a shuffle apart from removing redeliveries and grouping.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.orders import allergen_comments, dish_total
 from keyline.functions.times import utc_date
+from keyline.session import materialize, run_folder
 from keyline.sources.json_orders import decode_orders, encode_orders
 from keyline.sources.logs import read_log
 
@@ -29,13 +32,14 @@ SALE_COLUMNS = [
 ]
 
 
-def sales(orders: DataFrame, *, key: str = "order_key") -> DataFrame:
-    """Sales for unpaid orders (payment null; an empty string is a payment)."""
+def sales(orders: DataFrame, *, key: str = "order_key", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sales for unpaid orders (payment null; an empty string is a payment); columns in ``keep`` pass through."""
     unpaid = orders.where(F.col("payment").isNull())
     dishes = F.col("details.dishes")
     value, currency = dish_total(dishes)
     return unpaid.select(
         "log_offset",
+        *keep,
         F.col(key).alias("order_key"),
         "user_id",
         F.col("details.id").alias("order_id"),
@@ -93,17 +97,7 @@ def daily_usage(orders: DataFrame) -> DataFrame:
 
 
 def daily_totals(orders: DataFrame) -> DataFrame:
-    """Sales count and revenue per UTC day of the order and currency."""
-    s = sales(orders).join(
-        orders.select("log_offset", utc_date("details.datetime").alias("day")), "log_offset"
-    )
-    return s.groupBy("day", "total_currency").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("total_value").cast("long").alias("revenue")
-    )
-
-
-def daily_totals_from_sales(orders: DataFrame) -> DataFrame:
-    """Same as :func:`daily_totals` without a join: day and sale come from one row."""
+    """Sales count and revenue per UTC day of the order and currency; day and sale come from one row."""
     unpaid = orders.where(F.col("payment").isNull())
     value, currency = dish_total(F.col("details.dishes"))
     rows = unpaid.select(
@@ -114,11 +108,26 @@ def daily_totals_from_sales(orders: DataFrame) -> DataFrame:
     )
 
 
-def write_sales(sale_rows: DataFrame, path: str) -> None:
-    """Write sales keyed by order key: files are clustered by key for compaction."""
-    sale_rows.repartition("order_key").sortWithinPartitions("order_key", "log_offset").write.mode(
-        "overwrite"
-    ).parquet(path)
+FEEDS = ["table", "json", "protobuf"]
+
+
+def ledger(feeds: dict[str, DataFrame]) -> DataFrame:
+    """The sales of several feeds (sale columns and record_ts, by name) as one table that has no order twice.
+
+    Of sales with one order_id the earliest by record time stays; then the first feed in ``feeds``, then the lowest offset.
+    Sales without an order_id, or with an empty one, are never merged.  One hash aggregate per order decides, so an
+    order that is delivered very often is reduced before the shuffle.
+    """
+    rows = [df.select(F.lit(name).alias("feed"), F.lit(k).alias("_rank"), "log_offset", "record_ts", *SALE_COLUMNS[1:])
+            for k, (name, df) in enumerate(feeds.items())]
+    every = reduce(DataFrame.unionByName, rows)
+    named = F.coalesce(F.col("order_id") != "", F.lit(False))
+    kept = ["feed", "log_offset", "record_ts", *SALE_COLUMNS[1:]]
+    first = every.groupBy(
+        F.when(named, F.col("order_id")).alias("_order"),
+        F.when(~named, F.struct("feed", "log_offset")).alias("_record"),
+    ).agg(F.min_by(F.struct(*kept), F.struct("record_ts", "_rank", "log_offset")).alias("_sale"))
+    return first.select("_sale.*")
 
 
 # Jobs over a folder of log tables.
@@ -141,7 +150,14 @@ def ingredient_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales and revenue per currency."""
-    return daily_totals_from_sales(read_log(spark, tables_dir, "meal_orders", where=F.col("payment").isNull()))
+    return daily_totals(read_log(spark, tables_dir, "meal_orders", where=F.col("payment").isNull()))
+
+
+def ingest_order_protobuf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order messages decoded from prefixed Protobuf, with a reason for rejects."""
+    from keyline.sources.protobuf_messages import decode_orders as decode_protobuf
+
+    return decode_protobuf(read_log(spark, tables_dir, "order_messages_protobuf")).drop("record_ts")
 
 
 def ingest_order_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,6 +171,46 @@ def order_to_sale_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales(decoded.withColumnRenamed("message_key", "order_key"))
 
 
+def order_to_sale_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales from unpaid orders that arrive as Protobuf messages."""
+    decoded = ingest_order_protobuf(spark, tables_dir).where(F.col("reason").isNull())
+    return sales(decoded, key="message_key")
+
+
+def sales_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of the table, JSON and Protobuf order logs in one ledger, written as one table, no order twice."""
+    from keyline.sources.protobuf_messages import decode_orders as decode_protobuf
+
+    kept = ("record_ts",)
+    orders = read_log(spark, tables_dir, "meal_orders", where=F.col("payment").isNull())
+    json = decode_orders(read_log(spark, tables_dir, "order_messages"), keep=kept)
+    protobuf = decode_protobuf(read_log(spark, tables_dir, "order_messages_protobuf"))
+    path = run_folder(spark, "sales_ledger")
+    ledger(dict(zip(FEEDS, [
+        sales(orders, keep=kept),
+        *(sales(df.where(F.col("reason").isNull()), key="message_key", keep=kept) for df in (json, protobuf)),
+    ]))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def json_sale_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Sales from JSON messages, and the messages that don't decode with their reason."""
+    return _sale_outputs(ingest_order_json(spark, tables_dir))
+
+
+def protobuf_sale_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Sales from Protobuf messages, and the messages that don't decode with their reason."""
+    return _sale_outputs(ingest_order_protobuf(spark, tables_dir))
+
+
+def _sale_outputs(decoded: DataFrame) -> dict[str, DataFrame]:
+    decoded = materialize(decoded)  # both outputs read it
+    return {
+        "": sales(decoded.where(F.col("reason").isNull()), key="message_key"),
+        "quarantine": decoded.where(F.col("reason").isNotNull()).select("log_offset", "message_key", "schema_id", "reason"),
+    }
+
+
 def sales_from_avro(spark: SparkSession, path: str) -> DataFrame:
     """Sales from order records stored as Avro files at ``path`` (redeliveries removed)."""
     from keyline.sources.avro_files import read_avro

@@ -249,6 +249,14 @@ def daily_short_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_counts(trip_pairs_of(spark, tables_dir), block_ms=formation_block_ms(spark, tables_dir))
 
 
+def daily_trip_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The daily counts, and every update that led to them."""
+    changes = materialize(daily_changes(
+        trip_pairs_of(spark, tables_dir), block_ms=formation_block_ms(spark, tables_dir)))
+    counts = changes.groupBy("store_id", "window_start", "window_end").agg(F.max("trip_count").alias("trip_count"))
+    return {"": counts, "changes": changes}
+
+
 def daily_short_trip_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every update of the daily short-trip counts, written as a changelog by store and window and read back."""
     path = run_folder(spark, "daily_short_trip_changes")

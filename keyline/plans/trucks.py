@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.binary import decode_signed, encode_long
 from keyline.functions.orders import truck_message
+from keyline.session import materialize
 from keyline.sources.logs import read_log
 
 ERROR_ORDER = -1
@@ -83,25 +84,6 @@ def encode(routed: DataFrame) -> DataFrame:
     )
 
 
-def write_routes(routed: DataFrame, path: str) -> None:
-    """Write each route to its own folder (``route=error``, ``route=notification``).
-
-    Dynamic partition overwrite replaces only the routes in this batch, so a
-    retried batch leaves each output as it was.
-    """
-    (
-        routed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("route")
-        .parquet(path)
-    )
-
-
-def write_quarantine(decoded: DataFrame, path: str) -> None:
-    """Write rejected records with their reason."""
-    decoded.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
-
-
 # Jobs over a folder of log tables.
 
 
@@ -115,6 +97,18 @@ def order_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route(decode(read_log(spark, tables_dir, "truck_orders")))
 
 
+def routing_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Routed orders, the records that don't decode, and how many records went to each output."""
+    decoded = materialize(decode(read_log(spark, tables_dir, "truck_orders")))  # all three outputs read it
+    output = F.when(F.col("reason").isNotNull(), "quarantine").when(F.col("order_number") == ERROR_ORDER, "error") \
+        .otherwise("notification")
+    return {
+        "": route(decoded),
+        "quarantine": decoded.where(F.col("reason").isNotNull()),
+        "counts": decoded.groupBy(output.alias("output")).agg(F.count(F.lit(1)).alias("records")),
+    }
+
+
 def truck_items_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and items per hour and route."""
     return hourly_items(decode(read_log(spark, tables_dir, "truck_orders")))
@@ -128,8 +122,8 @@ def export_truck_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def observe_truck_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route the log while counting records per route as metrics.
 
-    The routed rows go to Spark's ``noop`` sink here; a deployment writes
-    them with :func:`write_routes`.  The metrics come back as one row.
+    The routed rows go to Spark's ``noop`` sink here; :func:`routing_outputs`
+    has what a deployment writes.  The metrics come back as one row.
     """
     obs = Observation("truck_routes")
     decoded = observe_routes(decode(read_log(spark, tables_dir, "truck_orders")), obs)

@@ -24,8 +24,10 @@ EXPORT_SCHEMA_ID = 7
 REQUIRED_FIELDS = ["user_id", "address_id"]
 
 
-def decode_orders(messages: DataFrame, *, value: str = "message", key: str = "message_key") -> DataFrame:
-    """Decode order messages into typed columns with a rejection reason.
+def decode_orders(
+    messages: DataFrame, *, value: str = "message", key: str = "message_key", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Decode order messages into typed columns with a rejection reason; columns in ``keep`` pass through.
 
     reason is null for a good order, else 'null_message', 'bad_utf8',
     'bad_json' (malformed or truncated) or 'missing_field' (no user_id or
@@ -39,6 +41,7 @@ def decode_orders(messages: DataFrame, *, value: str = "message", key: str = "me
     parsed = F.from_json(text, ORDER_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     staged = messages.select(
         "log_offset",
+        *keep,
         F.col(key).alias("message_key"),
         schema_id.alias("schema_id"),
         m.isNull().alias("_null"),
@@ -57,6 +60,7 @@ def decode_orders(messages: DataFrame, *, value: str = "message", key: str = "me
     )
     return staged.select(
         "log_offset",
+        *keep,
         "message_key",
         "schema_id",
         F.col("j.user_id").alias("user_id"),

@@ -43,35 +43,43 @@ _FIELDS = {
 }
 
 
-def order_message_class():
-    """Build the ``Order`` message class from a descriptor made in code."""
+def message_class(fields: dict[str, list[tuple[str, int, str]]], root: str, *, enums: dict[str, list[str]] | None = None,
+                  text: str = "string"):
+    """Build the message class ``root`` from field lists (name, number, type; ``*`` behind a type repeats it).
+
+    ``enums`` has the values of each enum type, numbered from 0.  Texts are read as ``text``, "string" or "bytes".
+    """
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
     fd = descriptor_pb2.FileDescriptorProto(name="keyline_order.proto", package="keyline", syntax="proto3")
+    kinds = descriptor_pb2.FieldDescriptorProto
     scalar = {
-        "string": descriptor_pb2.FieldDescriptorProto.TYPE_STRING,
-        "int32": descriptor_pb2.FieldDescriptorProto.TYPE_INT32,
-        "int64": descriptor_pb2.FieldDescriptorProto.TYPE_INT64,
+        "string": kinds.TYPE_BYTES if text == "bytes" else kinds.TYPE_STRING,
+        "int32": kinds.TYPE_INT32,
+        "int64": kinds.TYPE_INT64,
     }
-    for msg, fields in _FIELDS.items():
+    for name, values in (enums or {}).items():
+        fd.enum_type.add(name=name).value.extend(
+            descriptor_pb2.EnumValueDescriptorProto(name=value, number=k) for k, value in enumerate(values))
+    for msg, own in fields.items():
         m = fd.message_type.add(name=msg)
-        for name, number, kind in fields:
+        for name, number, kind in own:
             f = m.field.add(name=name, number=number)
-            repeated = kind.endswith("*")
+            f.label = kinds.LABEL_REPEATED if kind.endswith("*") else kinds.LABEL_OPTIONAL
             kind = kind.rstrip("*")
-            f.label = (
-                descriptor_pb2.FieldDescriptorProto.LABEL_REPEATED
-                if repeated
-                else descriptor_pb2.FieldDescriptorProto.LABEL_OPTIONAL
-            )
             if kind in scalar:
                 f.type = scalar[kind]
             else:
-                f.type = descriptor_pb2.FieldDescriptorProto.TYPE_MESSAGE
+                f.type = kinds.TYPE_ENUM if kind in (enums or {}) else kinds.TYPE_MESSAGE
                 f.type_name = f".keyline.{kind}"
     pool = descriptor_pool.DescriptorPool()
     pool.Add(fd)
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName("keyline.Order"))
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName(f"keyline.{root}"))
+
+
+def order_message_class():
+    """The ``Order`` message class."""
+    return message_class(_FIELDS, "Order")
 
 
 def _seq(v):

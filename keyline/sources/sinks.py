@@ -9,10 +9,13 @@ latest batch per key (see :func:`read_compacted`).
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyline.operators.tables import latest_per_key
+from keyline.session import materialize
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -49,6 +52,35 @@ def read_compacted(spark: SparkSession, path: str, keys: list[str], order: list[
     return latest_per_key(read_batches(spark, path), keys, ["batch_id", *(order or [])]).drop("batch_id")
 
 
+def upsert_table(df: DataFrame, path: str, keys: list[str], order: list[str]) -> int | None:
+    """Bring the keyed table at ``path`` up to date with ``df`` and return the number of the folder written.
+
+    Only rows whose key is new, or that come after the table's row of their key in ``order``, are written, into a
+    folder of their own; without any, nothing is.  ``df`` has one row per key.  A run that breaks off leaves no complete
+    folder, and the next one writes it again.  :func:`read_upserted` reads the table.
+    """
+    spark = df.sparkSession
+    done = list_batch_ids(spark, path)
+    changed = df
+    if done:
+        old = read_upserted(spark, path, keys, order).select(*keys, F.struct(*order).alias("_old"))
+        same = reduce(Column.__and__, [df[key].eqNullSafe(old[key]) for key in keys])
+        changed = df.join(old, same & (F.struct(*[df[name] for name in order]) <= old["_old"]), "left_anti")
+    changed = materialize(changed)
+    if changed.isEmpty():
+        return None
+    number = max(done, default=-1) + 1
+    write_batch(changed, path, number)
+    return number
+
+
+def read_upserted(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> DataFrame:
+    """The rows of a table kept by :func:`upsert_table`: the last in ``order`` of each key."""
+    done = list_batch_ids(spark, path)
+    rows = spark.read.parquet(path).where(F.col("batch_id") <= max(done, default=-1)).drop("batch_id")
+    return latest_per_key(rows, keys, order)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to ``path`` to the end (its ``_SUCCESS`` marker is there)."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")

@@ -1,6 +1,5 @@
 import tempfile
 
-from keyline.plans import trucks
 from keyline.sources.sinks import list_batch_ids, read_batches, read_compacted, write_batch
 
 
@@ -14,13 +13,3 @@ def test_batches_are_stored_once_and_compacted(spark):
     assert list_batch_ids(spark, path) == [0, 1]
     assert read_batches(spark, path).count() == 3
     assert sorted(tuple(r) for r in read_compacted(spark, path, ["k"]).collect()) == [("a", 2), ("b", 1)]
-
-
-def test_routes_rewrite_is_idempotent(spark, tables):
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/routes"
-    routed = trucks.order_routing(spark, tables)
-    trucks.write_routes(routed, path)
-    trucks.write_routes(routed, path)
-    back = spark.read.parquet(path)
-    assert back.count() == routed.count()
-    assert back.select("log_offset").distinct().count() == routed.count()
