@@ -32,7 +32,7 @@ class KeyedProcessor:
 def process_keyed(
     df: DataFrame,
     *,
-    key: str,
+    key: str | list[str],
     order: list[str],
     make_processor: Callable[[], KeyedProcessor],
     schema: str,
@@ -41,8 +41,10 @@ def process_keyed(
     """Run a :class:`KeyedProcessor` over each key's rows in ``order``.
 
     ``schema`` is the DDL of the emitted rows and ``columns`` their names in
-    order.  Rows with a null key are processed as one key.
+    order.  Rows with a null key are processed as one key.  With several key
+    columns, the processor gets a key as a tuple of their values.
     """
+    keys = [key] if isinstance(key, str) else key
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         proc = make_processor()
@@ -51,7 +53,7 @@ def process_keyed(
         for batch in batches:
             out: list[dict] = []
             for row in batch.to_dict("records"):
-                k = row[key]
+                k = row[key] if isinstance(key, str) else tuple(row[name] for name in keys)
                 if not started or k != current:
                     if started:
                         out.extend(proc.finish(current))
@@ -65,4 +67,4 @@ def process_keyed(
             if tail:
                 yield pd.DataFrame(tail, columns=columns)
 
-    return df.repartition(key).sortWithinPartitions(key, *order).mapInPandas(run, schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)

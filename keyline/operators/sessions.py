@@ -68,3 +68,17 @@ def sessionize(
     return numbered.groupBy(key, "_sid").agg(
         F.min("_first").alias(start), F.max("_last").alias(end), F.sum("_n").cast("long").alias(count)
     ).drop("_sid")
+
+
+def with_session_start(df: DataFrame, *, key: str, ms: str, tiebreak: str, gap_ms: int, out: str, block_ms: int = 3_600_000) -> DataFrame:
+    """Each event with the time (in milliseconds, as ``ms``) at which its session starts.
+
+    Sessions are those of :func:`sessionize`.  The previous event and the session's start are carried over blocks of time,
+    so a key with very many events is spread over many tasks.
+    """
+    order = [ms, tiebreak]
+    block = F.floor(F.col(ms) / F.lit(block_ms))
+    before = running(df, [Running("_before", ms, "max", include_self=False)], [key], order, block, keep_block=True)
+    starts = before.withColumn("_first", F.when(
+        F.col("_before").isNull() | (F.col(ms) - F.col("_before") > gap_ms), F.col(ms)))
+    return running(starts, [Running(out, "_first", "last")], [key], order, None).drop("_before", "_first")

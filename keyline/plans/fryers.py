@@ -16,7 +16,7 @@ from keyline.functions.numbers import tenths_text, tpm_tenths, whole_minutes
 from keyline.functions.times import utc_date
 from keyline.operators.keyed import KeyedProcessor, process_keyed
 from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
-from keyline.operators.sessions import sessionize
+from keyline.operators.sessions import sessionize, with_session_start
 from keyline.session import materialize
 from keyline.sources.logs import read_log, read_table
 
@@ -190,8 +190,8 @@ def fit_wear_model(scored: DataFrame) -> DataFrame:
 
 
 class SessionReplay(KeyedProcessor):
-    """Replays one fryer's readings in arrival order, dropping those whose
-    merged session would already be closed at the current stream time."""
+    """Replays the readings of one plain session of a fryer in arrival order, dropping those
+    whose merged session would already be closed at the current stream time."""
 
     def __init__(self, gap_ms: int):
         self.gap = gap_ms
@@ -212,7 +212,7 @@ class SessionReplay(KeyedProcessor):
         m_start = min([t, *self.starts[lo:hi]])
         m_end = max([t, *self.ends[lo:hi]])
         if m_end + self.gap < s:
-            return [{"kind": "dropped", "fryer": key, "log_offset": int(row["log_offset"]), "t_ms": t, "s_ms": s,
+            return [{"kind": "dropped", "fryer": key[0], "log_offset": int(row["log_offset"]), "t_ms": t, "s_ms": s,
                      "start_ms": None, "end_ms": None, "readings": None}]
         n = sum(self.counts[lo:hi]) + 1
         self.starts[lo:hi] = [m_start]
@@ -222,7 +222,7 @@ class SessionReplay(KeyedProcessor):
 
     def finish(self, key):
         return [
-            {"kind": "session", "fryer": key, "log_offset": None, "t_ms": None, "s_ms": None,
+            {"kind": "session", "fryer": key[0], "log_offset": None, "t_ms": None, "s_ms": None,
              "start_ms": a, "end_ms": b, "readings": n}
             for a, b, n in zip(self.starts, self.ends, self.counts)
         ]
@@ -232,13 +232,11 @@ REPLAY_SCHEMA = "kind string, fryer string, log_offset long, t_ms long, s_ms lon
 REPLAY_COLUMNS = ["kind", "fryer", "log_offset", "t_ms", "s_ms", "start_ms", "end_ms", "readings"]
 
 
-def replay(readings: DataFrame, *, gap_ms: int = GAP_MS, block_offsets: int = 1 << 20) -> DataFrame:
-    """Replay readings in offset order: final sessions and dropped readings, tagged by ``kind``.
+def timed_readings(readings: DataFrame, *, gap_ms: int = GAP_MS, block_offsets: int = 1 << 20, block_ms: int = 3_600_000) -> DataFrame:
+    """Readings with the stream time at their arrival, the start of their plain session, and whether they may be late.
 
-    Stream time per reading (a global running maximum in offset order) is
-    computed with offset blocks; then each fryer's readings are streamed in
-    order through :class:`SessionReplay`, which holds only that fryer's
-    sessions in memory.
+    Stream time is a global running maximum in offset order, computed with offset blocks.  A reading can only be dropped
+    when more than the idle gap lies between it and the stream time, as the session it joins ends no earlier.
     """
     timed = running(
         readings.select("fryer", "log_offset", F.unix_millis("record_ts").alias("t_ms")),
@@ -247,14 +245,41 @@ def replay(readings: DataFrame, *, gap_ms: int = GAP_MS, block_offsets: int = 1
         ["log_offset"],
         offset_block("log_offset", block_offsets),
     )
-    return process_keyed(
-        timed,
-        key="fryer",
+    marked = with_session_start(
+        materialize(timed), key="fryer", ms="t_ms", tiebreak="log_offset", gap_ms=gap_ms, out="plain_ms", block_ms=block_ms)
+    return marked.withColumn("may_be_late", F.col("t_ms") + gap_ms < F.col("s_ms"))
+
+
+def readings_to_replay(timed: DataFrame) -> DataFrame:
+    """The readings of plain sessions in which one may be late; the outcome of all other sessions is known."""
+    late = timed.where("may_be_late").select("fryer", "plain_ms").distinct()
+    return timed.join(late, ["fryer", "plain_ms"], "left_semi")
+
+
+def replay(readings: DataFrame, *, gap_ms: int = GAP_MS, block_offsets: int = 1 << 20, block_ms: int = 3_600_000) -> DataFrame:
+    """Replay readings in offset order: final sessions and dropped readings, tagged by ``kind``.
+
+    Readings more than the idle gap apart never share a session, whatever is dropped, so plain sessions (those of all
+    readings in time order) are replayed apart from each other.  One without a possibly late reading is a final
+    session as it is.  Only the readings of the others are streamed in order through :class:`SessionReplay`, one
+    plain session after the other, so that a busy fryer's are spread over many tasks.
+    """
+    timed = materialize(timed_readings(readings, gap_ms=gap_ms, block_offsets=block_offsets, block_ms=block_ms))
+    replayed = process_keyed(
+        readings_to_replay(timed).select("fryer", "plain_ms", "log_offset", "t_ms", "s_ms"),
+        key=["fryer", "plain_ms"],
         order=["log_offset"],
         make_processor=lambda: SessionReplay(gap_ms),
         schema=REPLAY_SCHEMA,
         columns=REPLAY_COLUMNS,
     )
+    nothing = F.lit(None).cast("long")
+    punctual = timed.groupBy("fryer", "plain_ms").agg(
+        F.max("t_ms").alias("end_ms"), F.count(F.lit(1)).alias("readings"), F.bool_or("may_be_late").alias("_late"),
+    ).where(~F.col("_late")).select(
+        F.lit("session").alias("kind"), "fryer", nothing.alias("log_offset"), nothing.alias("t_ms"), nothing.alias("s_ms"),
+        F.col("plain_ms").alias("start_ms"), "end_ms", "readings")
+    return punctual.unionByName(replayed)
 
 
 def replayed_sessions(replayed: DataFrame) -> DataFrame:
@@ -342,18 +367,18 @@ def fit_oil_wear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Replayed sessions, and the readings that the replay drops."""
-    replayed = materialize(replay(readings_of(spark, tables_dir)))  # both outputs read it
+    replayed = materialize(replay(readings_of(spark, tables_dir), block_ms=reading_block_ms(spark, tables_dir)))  # both outputs read it
     return {"": replayed_sessions(replayed), "dropped": dropped_readings(replayed)}
 
 
 def fryer_sessions_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions rebuilt by replaying readings in arrival order."""
-    return replayed_sessions(replay(readings_of(spark, tables_dir)))
+    return replayed_sessions(replay(readings_of(spark, tables_dir), block_ms=reading_block_ms(spark, tables_dir)))
 
 
 def late_fryer_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings the replay drops because their session had closed."""
-    return dropped_readings(replay(readings_of(spark, tables_dir)))
+    return dropped_readings(replay(readings_of(spark, tables_dir), block_ms=reading_block_ms(spark, tables_dir)))
 
 
 # SQL (DuckDB) stating the results of the jobs above.

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +102,25 @@ def test_replay_matches_model(spark, tables):
     assert got_d == sorted(dropped)
     assert sum(n for *_, n in want_s) + len(dropped) == len(rows)
     assert len(dropped) > 0
+
+
+def test_only_sessions_with_late_readings_are_replayed(spark, tables):
+    # Readings made up for the test: one fryer has nearly all of them, and few come late.
+    source = random.Random(6)
+    now, rows = 0, []
+    for offset in range(3000):
+        now += source.choice([1, 2, 3, 5, 40])
+        minute = now - source.choice([20, 35, 60]) if source.random() < 0.01 else now
+        rows.append((offset, "F1" if source.random() < 0.9 else "F2", max(minute, 0)))
+    readings = spark.createDataFrame(rows, "log_offset long, fryer string, minute int").selectExpr(
+        "log_offset", "fryer", "timestamp_seconds(minute * 60) AS record_ts")
+    sessions, dropped = _replay_model([(offset, fryer, minute * 60_000) for offset, fryer, minute in rows])
+    for block_offsets, block_ms in ((64, 1_800_000), (1 << 20, 86_400_000)):
+        sizes = {"block_offsets": block_offsets, "block_ms": block_ms}
+        replayed = fryers.replay(readings, **sizes).collect()
+        got = {(r.fryer, r.start_ms, r.end_ms, r.readings) for r in replayed if r.kind == "session"}
+        assert got == {(fryer, *session) for fryer, own in sessions.items() for session in own}
+        assert sorted(r.log_offset for r in replayed if r.kind == "dropped") == [row[0] for row in dropped] != []
+        sent = fryers.readings_to_replay(fryers.timed_readings(readings, **sizes))
+        assert len(dropped) < sent.count() < len(rows) / 3
+        assert sent.select("fryer", "plain_ms").distinct().count() > 5
