@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.operators.ordered import Running, running, time_block
+from keyline.operators.ordered import Blocks, Running, running, time_block
 
 ASOF = "_asof"
 
@@ -22,7 +22,7 @@ def asof_lookup(
     table_order: str,
     payload: list[str],
     deleted: str | None = None,
-    block_ms: int | list[int] = 3_600_000,
+    block_ms: Blocks = 3_600_000,
 ) -> DataFrame:
     """Each stream row with the table version current at its time, or without one.
 
@@ -109,7 +109,7 @@ def nearest_times(
     left_ts: str,
     right_ts: str,
     out: str,
-    block_ms: int | list[int] = 3_600_000,
+    block_ms: Blocks = 3_600_000,
 ) -> DataFrame:
     """Every left row with ``out``, the same-key right time nearest to its own, before or after.
 

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 BLOCK = "_block"
 
+#: How time is cut into blocks: a length in milliseconds, or the first times (in milliseconds) of all blocks but the first.
+Blocks = int | list[int]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -47,10 +50,20 @@ def offset_block(offset: str = "log_offset", size: int = 1 << 20) -> Column:
     return F.floor(F.col(offset) / F.lit(size))
 
 
-def time_block(ts: str | Column, millis: int) -> Column:
-    """Blocks of ``millis`` milliseconds of a timestamp column."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_millis(c) / F.lit(millis))
+def time_block(ts: str | Column, blocks: Blocks) -> Column:
+    """Blocks of a timestamp column, of one length or between given limits (see :func:`balanced_blocks`)."""
+    return millis_block(F.unix_millis(F.col(ts) if isinstance(ts, str) else ts), blocks)
+
+
+def millis_block(ms: Column, blocks: Blocks) -> Column:
+    """:func:`time_block` of a time in milliseconds."""
+    if isinstance(blocks, int):
+        return F.floor(ms / F.lit(blocks))
+    limits = F.lit(blocks)
+    # Binary search for the number of limits that aren't after the time.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(blocks).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda below, step: F.when(
+        F.get(limits, below + step - 1) <= ms, below + step).otherwise(below)).cast("long")
 
 
 def _within(how: str, v: Column, w) -> Column:
@@ -166,18 +179,17 @@ def running(
     return out if keep_block else out.drop(BLOCK)
 
 
-def block_millis(
-    df: DataFrame, ts: str, *, rows_per_block: int = 2_000_000, min_ms: int = 1_000
-) -> int:
-    """A time-block length that puts about ``rows_per_block`` rows of ``df`` in a block.
+def balanced_blocks(df: DataFrame, ts: str, *, rows_per_block: int = 2_000_000, most: int = 4096) -> Blocks:
+    """Time blocks that hold about ``rows_per_block`` rows of ``df`` each, however unevenly its times are spread.
 
-    Runs one small aggregate (count and time span of one column).  With
-    evenly spread times, no block of any key holds more rows than that, so
-    block tasks stay the same size when the data grows.
+    A small aggregate gives the count and time span.  Where more than one block is needed, their limits are approximate
+    quantiles of all times, at most ``most``, so a burst is cut into many blocks and a stray time far away costs nothing.
     """
-    row = df.agg(F.count(F.lit(1)), F.min(F.unix_millis(F.col(ts))), F.max(F.unix_millis(F.col(ts)))).first()
-    n, lo, hi = row[0], row[1], row[2]
-    if not n or lo is None:
-        return 86_400_000
-    span = max(hi - lo, 1)
-    return max(min_ms, int(span * rows_per_block / n) + 1)
+    ms = F.unix_millis(F.col(ts))
+    rows, first, last = df.agg(F.count(ms), F.min(ms), F.max(ms)).first()
+    count = min(most, -(-rows // rows_per_block))
+    if count < 2:
+        return max(last - first, 86_400_000) + 1 if rows else 86_400_000
+    shares = [k / count for k in range(1, count)]
+    limits = df.agg(F.percentile_approx(ms, shares, 10 * count)).first()[0]
+    return sorted(set(limits))

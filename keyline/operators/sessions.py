@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.operators.ordered import Running, running, time_block
+from keyline.operators.ordered import Blocks, Running, millis_block, running, time_block
 from keyline.session import materialize
 
 
@@ -16,7 +16,7 @@ def sessionize(
     ts: str,
     tiebreak: str,
     gap_ms: int,
-    block_ms: int = 3_600_000,
+    block_ms: Blocks = 3_600_000,
     start: str = "session_start",
     end: str = "session_end",
     count: str = "readings",
@@ -38,7 +38,7 @@ def sessionize(
     recomputing them from the events.
     """
     ms = F.unix_millis(F.col(ts))
-    events = df.select(F.col(key), F.col(ts), F.col(tiebreak), ms.alias("_ms"), F.floor(ms / block_ms).alias("_blk"))
+    events = df.select(F.col(key), F.col(ts), F.col(tiebreak), ms.alias("_ms"), millis_block(ms, block_ms).alias("_blk"))
     w = Window.partitionBy(key, "_blk").orderBy("_ms", tiebreak)
     gap_before = F.col("_ms") - F.lag("_ms").over(w)
     flagged = events.withColumn("_new", F.when(gap_before.isNull() | (gap_before > gap_ms), 1).otherwise(0))
@@ -70,14 +70,14 @@ def sessionize(
     ).drop("_sid")
 
 
-def with_session_start(df: DataFrame, *, key: str, ms: str, tiebreak: str, gap_ms: int, out: str, block_ms: int = 3_600_000) -> DataFrame:
+def with_session_start(df: DataFrame, *, key: str, ms: str, tiebreak: str, gap_ms: int, out: str, block_ms: Blocks = 3_600_000) -> DataFrame:
     """Each event with the time (in milliseconds, as ``ms``) at which its session starts.
 
     Sessions are those of :func:`sessionize`.  The previous event and the session's start are carried over blocks of time,
     so a key with very many events is spread over many tasks.
     """
     order = [ms, tiebreak]
-    block = F.floor(F.col(ms) / F.lit(block_ms))
+    block = millis_block(F.col(ms), block_ms)
     before = running(df, [Running("_before", ms, "max", include_self=False)], [key], order, block, keep_block=True)
     starts = before.withColumn("_first", F.when(
         F.col("_before").isNull() | (F.col(ms) - F.col("_before") > gap_ms), F.col(ms)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.operators.ordered import Running, running, time_block
+from keyline.operators.ordered import Blocks, Running, running, time_block
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -29,7 +29,7 @@ def with_validity(
     *,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    block_ms: int = 86_400_000,
+    block_ms: Blocks = 86_400_000,
 ) -> DataFrame:
     """Give every record of a key the interval until the key's next record.
 

@@ -15,7 +15,7 @@ from keyline.functions.headers import last_header
 from keyline.functions.numbers import tenths_text, tpm_tenths, whole_minutes
 from keyline.functions.times import utc_date
 from keyline.operators.keyed import KeyedProcessor, process_keyed
-from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
+from keyline.operators.ordered import Blocks, Running, balanced_blocks, offset_block, running, time_block
 from keyline.operators.sessions import sessionize, with_session_start
 from keyline.session import materialize
 from keyline.sources.logs import read_log, read_table
@@ -49,7 +49,7 @@ def session_readings(conformed: DataFrame) -> DataFrame:
     )
 
 
-def sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: int = 3_600_000) -> DataFrame:
+def sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: Blocks = 3_600_000) -> DataFrame:
     """Sessions per fryer in record time, split by gaps longer than ``gap_ms``."""
     return sessionize(
         readings, key="fryer", ts="record_ts", tiebreak="log_offset", gap_ms=gap_ms, block_ms=block_ms
@@ -66,12 +66,12 @@ def with_closing(session_rows: DataFrame, *, gap_ms: int = GAP_MS) -> DataFrame:
     return rows.withColumn("closed", close_at <= rows.agg(F.max("session_end")).scalar())
 
 
-def closed_sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: int = 3_600_000) -> DataFrame:
+def closed_sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: Blocks = 3_600_000) -> DataFrame:
     """Sessions whose last reading plus the gap is at most the stream time."""
     return with_closing(sessions(readings, gap_ms=gap_ms, block_ms=block_ms), gap_ms=gap_ms).where("closed").drop("closed")
 
 
-def open_sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: int = 3_600_000) -> DataFrame:
+def open_sessions(readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: Blocks = 3_600_000) -> DataFrame:
     """Sessions still open at the end of the input."""
     return with_closing(sessions(readings, gap_ms=gap_ms, block_ms=block_ms), gap_ms=gap_ms).where("NOT closed").drop("closed")
 
@@ -90,7 +90,7 @@ def daily_stats(session_rows: DataFrame) -> DataFrame:
     )
 
 
-def live_until(session_rows: DataFrame, readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: int = 600_000) -> DataFrame:
+def live_until(session_rows: DataFrame, readings: DataFrame, *, gap_ms: int = GAP_MS, block_ms: Blocks = 600_000) -> DataFrame:
     """Add ``live_until``: the first reading time at or after ``session_end + gap``.
 
     A session counts as live at time t when it started at or before t and
@@ -119,7 +119,7 @@ def warnings(
     fryer_range: tuple[str, str] = FRYER_RANGE,
     gap_ms: int = GAP_MS,
     bucket_ms: int = 3_600_000,
-    block_ms: int = 600_000,
+    block_ms: Blocks = 600_000,
 ) -> DataFrame:
     """One warning per tick and live session of a fryer in range.
 
@@ -232,7 +232,7 @@ REPLAY_SCHEMA = "kind string, fryer string, log_offset long, t_ms long, s_ms lon
 REPLAY_COLUMNS = ["kind", "fryer", "log_offset", "t_ms", "s_ms", "start_ms", "end_ms", "readings"]
 
 
-def timed_readings(readings: DataFrame, *, gap_ms: int = GAP_MS, block_offsets: int = 1 << 20, block_ms: int = 3_600_000) -> DataFrame:
+def timed_readings(readings: DataFrame, *, gap_ms: int = GAP_MS, block_offsets: int = 1 << 20, block_ms: Blocks = 3_600_000) -> DataFrame:
     """Readings with the stream time at their arrival, the start of their plain session, and whether they may be late.
 
     Stream time is a global running maximum in offset order, computed with offset blocks.  A reading can only be dropped
@@ -256,7 +256,7 @@ def readings_to_replay(timed: DataFrame) -> DataFrame:
     return timed.join(late, ["fryer", "plain_ms"], "left_semi")
 
 
-def replay(readings: DataFrame, *, gap_ms: int = GAP_MS, block_offsets: int = 1 << 20, block_ms: int = 3_600_000) -> DataFrame:
+def replay(readings: DataFrame, *, gap_ms: int = GAP_MS, block_offsets: int = 1 << 20, block_ms: Blocks = 3_600_000) -> DataFrame:
     """Replay readings in offset order: final sessions and dropped readings, tagged by ``kind``.
 
     Readings more than the idle gap apart never share a session, whatever is dropped, so plain sessions (those of all
@@ -311,7 +311,7 @@ def readings_of(spark: SparkSession, tables_dir: str, key_range: tuple[str, str]
 
 def reading_block_ms(spark: SparkSession, tables_dir: str) -> int:
     """Block length for time-ordered work on readings, sized from the readings log."""
-    return block_millis(read_table(spark, tables_dir, "fryer_readings"), "record_ts")
+    return balanced_blocks(read_table(spark, tables_dir, "fryer_readings"), "record_ts")
 
 
 # Jobs over a folder of log tables.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.operators.ordered import block_millis
+from keyline.operators.ordered import Blocks, balanced_blocks
 from keyline.operators.tables import latest_per_key, with_validity
 from keyline.sources.logs import read_log, read_table
 
@@ -69,7 +69,7 @@ def current_table(conformed: DataFrame) -> DataFrame:
     return latest.where(F.col("status") == "ok").select("product_key", *PAYLOAD, "log_offset")
 
 
-def versions(conformed: DataFrame, *, block_ms: int = 86_400_000) -> DataFrame:
+def versions(conformed: DataFrame, *, block_ms: Blocks = 86_400_000) -> DataFrame:
     """Version history: each valid record with the interval until the key's next record."""
     rec = table_records(conformed).select("product_key", "log_offset", *PAYLOAD, "record_ts", "status")
     timed = with_validity(rec, "product_key", "record_ts", "log_offset", block_ms=block_ms)
@@ -108,7 +108,7 @@ def product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product version history with validity intervals, for as-of lookups."""
-    block = block_millis(read_table(spark, tables_dir, "products"), "record_ts")
+    block = balanced_blocks(read_table(spark, tables_dir, "products"), "record_ts")
     return versions(conformed_log(spark, tables_dir), block_ms=block)
 
 

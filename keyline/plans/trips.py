@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyline.functions.numbers import floor_div, mean_round_up
 from keyline.functions.times import utc_date, utc_day_start, utc_timestamp
 from keyline.operators.joins import interval_join, nearest_times
-from keyline.operators.ordered import Running, block_millis, offset_block, running, time_block
+from keyline.operators.ordered import Blocks, Running, balanced_blocks, offset_block, running, time_block
 from keyline.operators.tables import latest_per_key
 from keyline.session import materialize, run_folder
 from keyline.sources.logs import read_log, read_table
@@ -68,7 +68,7 @@ def pairs(departures: DataFrame, arrivals: DataFrame, *, within_ms: int = PAIR_W
     )
 
 
-def with_lateness(trip_pairs: DataFrame, *, block_ms: int = 600_000) -> DataFrame:
+def with_lateness(trip_pairs: DataFrame, *, block_ms: Blocks = 600_000) -> DataFrame:
     """Add the daily window, the stream time at each pair and whether it is late.
 
     Stream time is a running maximum over one global order.  It is computed
@@ -101,13 +101,13 @@ def with_lateness(trip_pairs: DataFrame, *, block_ms: int = 600_000) -> DataFram
     )
 
 
-def daily_counts(trip_pairs: DataFrame, *, block_ms: int = 600_000) -> DataFrame:
+def daily_counts(trip_pairs: DataFrame, *, block_ms: Blocks = 600_000) -> DataFrame:
     """Short trips per arrival store and UTC day, without the pairs past the grace."""
     kept = with_lateness(trip_pairs, block_ms=block_ms).where(~F.col("is_late"))
     return kept.groupBy("store_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("trip_count"))
 
 
-def daily_changes(trip_pairs: DataFrame, *, block_ms: int = 600_000) -> DataFrame:
+def daily_changes(trip_pairs: DataFrame, *, block_ms: Blocks = 600_000) -> DataFrame:
     """Every update of the daily counts: one row per counted pair, with its store's count for the day so far.
 
     Pairs count in the order in which they form; those that one record forms follow each other by their offsets.  The
@@ -142,7 +142,7 @@ def read_daily_changelog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def outcomes(departures: DataFrame, arrivals: DataFrame, *, within_ms: int = PAIR_WINDOW_MS,
-             block_ms: int = 3_600_000) -> DataFrame:
+             block_ms: Blocks = 3_600_000) -> DataFrame:
     """What became of every departure: outcome and time to the nearest arrival of its trip (negative: it came first).
 
     outcome is 'no_payload' for a departure without a payload time, 'no_arrival' if its trip has none, 'short' up to
@@ -233,7 +233,7 @@ def trip_pairs_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def formation_block_ms(spark: SparkSession, tables_dir: str) -> int:
     """Block length for the stream-time order, sized from the arrivals log."""
-    return block_millis(read_table(spark, tables_dir, "arrivals"), "record_ts")
+    return balanced_blocks(read_table(spark, tables_dir, "arrivals"), "record_ts")
 
 
 # Jobs over a folder of log tables.
@@ -270,7 +270,7 @@ def departure_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes(
         read_log(spark, tables_dir, "departures"),
         read_table(spark, tables_dir, "arrivals"),
-        block_ms=block_millis(read_table(spark, tables_dir, "departures"), "event_ts"),
+        block_ms=balanced_blocks(read_table(spark, tables_dir, "departures"), "event_ts"),
     )
 
 

@@ -1,10 +1,9 @@
-"""Streaming jobs with custom keyed state (``applyInPandasWithState``).
+"""Streaming jobs that remember more per key than a sum.
 
 * Running product scores joined to the product version current when each
-  rating arrives: ratings and product updates are one stream keyed by
-  product, and the state holds the running count and sum and the product's
-  versions.
-* Oil-wear warnings: readings keyed by fryer, the state holds the fryer's open
+  rating arrives: every micro-batch goes on from the totals and product
+  versions that the batches before it wrote.
+* Oil-wear warnings: readings keyed by fryer (``applyInPandasWithState``), the state holds the fryer's open
   sessions, and every five seconds of processing time (and whenever a fryer
   has new readings) a warning is emitted per live session in the fryer range.
   Stream time is the event-time watermark with no delay: the greatest record
@@ -14,7 +13,6 @@
 from __future__ import annotations
 
 import time
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,43 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keyline.operators.joins import asof_join
+from keyline.operators.ordered import balanced_blocks
 from keyline.plans import fryers
 from keyline.plans import products as catalogue
 from keyline.session import run_folder
 from keyline.sources.logs import read_table_stream
-from keyline.sources.sinks import batch_writer, read_batches
+from keyline.sources.sinks import batch_writer, read_batches, write_batch
 from keyline.streaming.common import drop_redeliveries, folders
 from keyline.streaming.live_sessions import SESSION_STATE, LiveSessions
 from keyline.streaming.runner import run_for, run_with_restarts
+from keyline.streaming.tables import TOTALS_SCHEMA, batch_changes, previous_snapshot
 
-SCORE_OUT = "log_offset long, product_id string, score double, name string"
-SCORE_STATE = "n long, s long, times array<long>, offsets array<long>, names array<string>, deleted array<boolean>"
-
-
-def _round_up(s: int, n: int) -> float:
-    q = (abs(s) * 100 + n - 1) // n
-    return (-q if s < 0 else q) / 100
-
-
-def _score_details(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Ratings in offset order update the running score; each is joined to the
-    latest version at or before its record time.  All versions are kept, as a
-    late rating may need an old one."""
-    n, s, *kept = state.get if state.exists else (0, 0, [], [], [], [])
-    versions = [(int(t), int(offset), name, bool(gone)) for t, offset, name, gone in zip(*kept)]
-    pdf = pd.concat(list(batches))
-    for row in pdf[pdf["kind"] == 0].itertuples(index=False):
-        versions.append((int(row.t_ms), int(row.log_offset), row.name, bool(row.deleted)))
-    versions.sort(key=lambda version: version[:2])
-    times = [version[0] for version in versions]
-    out = []
-    for row in pdf[pdf["kind"] == 1].sort_values("log_offset").itertuples(index=False):
-        n, s = n + 1, s + int(row.score)
-        i = bisect_right(times, int(row.t_ms)) - 1
-        if i >= 0 and not versions[i][3] and versions[i][2] is not None:
-            out.append((int(row.log_offset), key[0], _round_up(s, n), versions[i][2]))
-    state.update((n, s, *([version[field] for version in versions] for field in range(4))))
-    yield pd.DataFrame(out, columns=["log_offset", "product_id", "score", "name"])
+VERSION_SCHEMA = "product_key string, record_ts timestamp, log_offset long, name string, deleted boolean"
+SCORE_SCHEMA = "log_offset long, product_id string, score double, name string"
 
 
 def rating_score_details_stream(
@@ -66,31 +41,39 @@ def rating_score_details_stream(
 ) -> DataFrame:
     """Running scores joined to the product version current at each rating, from both logs as streams.
 
-    Within a micro-batch, records of a product are taken in record-time order
-    (product updates first at the same instant); a product update that
-    arrives in a later batch than a rating never revises it.
+    Each micro-batch brings ratings and product updates.  The updates are added to the versions known so far; the ratings
+    go on from the totals of the batch before and look up their version among all known ones, as a late rating may need
+    an old one.  Both steps cut a product's ratings into blocks, so one with a third of all ratings is spread over
+    many tasks.  A product update that arrives in a later batch than a rating never revises it.
     """
     f = folders(base or run_folder(spark, "rating_score_details_stream"))
 
+    def score(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_batch(batch.where("is_update").select(
+            "product_key", "record_ts", "log_offset", "name", "deleted"), f["stage"], batch_id)
+        versions = read_batches(spark, f["stage"], VERSION_SCHEMA).where(F.col("batch_id") <= batch_id)
+        totals = previous_snapshot(spark, f["target"], batch_id, TOTALS_SCHEMA)
+        rated = batch.where("NOT is_update").select("product_id", "record_ts", "log_offset", "score")
+        changes, new_totals = batch_changes(totals, rated, keep=("record_ts",))
+        details = asof_join(
+            changes, versions, payload=["name"], deleted="deleted",
+            stream_key="product_id", stream_ts="record_ts", stream_order="log_offset",
+            table_key="product_key", table_ts="record_ts", table_order="log_offset",
+            block_ms=balanced_blocks(rated, "record_ts"))
+        write_batch(details.select("log_offset", "product_id", "score", "name"), f["output"], batch_id)
+        write_batch(new_totals, f["target"], batch_id)
+        batch.unpersist()
+
     def start():
         ratings = drop_redeliveries(read_table_stream(spark, tables_dir, "ratings", files_per_batch=files_per_batch))
         updates = drop_redeliveries(read_table_stream(spark, tables_dir, "products", files_per_batch=files_per_batch))
-        conformed = catalogue.table_records(catalogue.conform(updates))
-        p = conformed.select(
-            F.col("product_key").alias("key"), F.unix_millis("record_ts").alias("t_ms"), F.lit(0).alias("kind"),
-            "log_offset", F.lit(None).cast("int").alias("score"), "name",
-            (F.col("status") == "tombstone").alias("deleted"),
-        )
-        r = ratings.select(
-            F.col("product_id").alias("key"), F.unix_millis("record_ts").alias("t_ms"), F.lit(1).alias("kind"),
-            "log_offset", "score", F.lit(None).cast("string").alias("name"), F.lit(None).cast("boolean").alias("deleted"),
-        )
-        joined = p.unionByName(r).groupBy("key").applyInPandasWithState(
-            _score_details, SCORE_OUT, SCORE_STATE, "append", GroupStateTimeout.NoTimeout
-        )
+        changed = catalogue.table_records(catalogue.conform(updates)).select(
+            F.lit(True).alias("is_update"), "product_key", "record_ts", "log_offset", "name",
+            (F.col("status") == "tombstone").alias("deleted"))
+        rated = ratings.select(F.lit(False).alias("is_update"), "product_id", "record_ts", "log_offset", "score")
         return (
-            joined.writeStream.outputMode("append")
-            .foreachBatch(batch_writer(f["output"]))
+            changed.unionByName(rated, allowMissingColumns=True).writeStream.foreachBatch(score)
             .option("checkpointLocation", f["checkpoint"])
             .queryName("rating_score_details_stream")
             .trigger(availableNow=True)
@@ -98,7 +81,7 @@ def rating_score_details_stream(
         )
 
     run_with_restarts(start, runs=runs)
-    return read_batches(spark, f["output"]).select("log_offset", "product_id", "score", "name")
+    return read_batches(spark, f["output"], SCORE_SCHEMA).select("log_offset", "product_id", "score", "name")
 
 
 WARNING_OUT = "tick_ms long, fryer string, session_ms long, tpm_prediction string"

@@ -26,7 +26,7 @@ PRODUCT_TABLE_SCHEMA = (
 )
 
 
-def _previous(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+def previous_snapshot(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     earlier = [i for i in list_batch_ids(spark, path) if i < batch_id]
     if not earlier:
         return spark.createDataFrame([], schema)
@@ -136,13 +136,13 @@ TOTALS_SCHEMA = "product_id string, n long, s long"
 CHANGE_SCHEMA = "product_id string, log_offset long, score double, ratings int"
 
 
-def batch_changes(totals: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def batch_changes(totals: DataFrame, batch: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Running averages for one batch of ratings, continuing from ``totals``.
 
-    Returns the batch's changes (one row per rating) and the new totals.
+    Returns the batch's changes (one row per rating, with its columns in ``keep``) and the new totals.
     """
     run = running(
-        batch.select("product_id", "log_offset", F.col("score").cast("long").alias("_score")),
+        batch.select("product_id", "log_offset", *keep, F.col("score").cast("long").alias("_score")),
         [Running("_n", F.lit(1), "count"), Running("_s", "_score", "sum")],
         ["product_id"],
         ["log_offset"],
@@ -152,11 +152,12 @@ def batch_changes(totals: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataF
     joined = run.join(base, "product_id", "left").select(
         "product_id",
         "log_offset",
+        *keep,
         (F.col("_n") + F.coalesce("_bn", F.lit(0))).alias("n"),
         (F.col("_s") + F.coalesce("_bs", F.lit(0))).alias("s"),
     )
     changes = joined.select(
-        "product_id", "log_offset", mean_round_up(F.col("s"), F.col("n")).alias("score"), F.col("n").cast("int").alias("ratings")
+        "product_id", "log_offset", *keep, mean_round_up(F.col("s"), F.col("n")).alias("score"), F.col("n").cast("int").alias("ratings")
     )
     batch_totals = batch.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("bn"), F.sum(F.col("score").cast("long")).alias("bs")
@@ -185,7 +186,7 @@ def write_rating_changelog(
     totals_path = f["target"]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        totals = _previous(spark, totals_path, batch_id, TOTALS_SCHEMA)
+        totals = previous_snapshot(spark, totals_path, batch_id, TOTALS_SCHEMA)
         changes, new_totals = batch_changes(totals, batch.persist())
         write_batch(changes, f["output"], batch_id)
         write_batch(new_totals, totals_path, batch_id)

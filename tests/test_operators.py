@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyline.operators.joins import asof_join
-from keyline.operators.ordered import Running, offset_block, running, time_block
+from keyline.operators.ordered import Running, balanced_blocks, offset_block, running, time_block
 from keyline.operators.sessions import sessionize
 from keyline.operators.tables import latest_per_key
 
@@ -184,3 +184,28 @@ def test_meal_changes_match_model(spark, picks):
     assert got == sorted(want)
     final = {r.meal: r["count"] for r in meals.meal_counts(df).collect()}
     assert final == {m: str(c) for m, c in counts.items()}
+
+
+def test_blocks_are_alike_in_a_burst_with_a_stray_time(spark):
+    # Times made up for the test: most within a minute, some over a month, and one fifty years earlier.
+    times = spark.range(40_000).selectExpr(
+        "id", "timestamp_millis(CASE WHEN id = 0 THEN 200000000000 WHEN id % 10 = 0 THEN 1772323200000 + id * 60000 "
+              "ELSE 1772400000000 + id END) AS ts")
+    limits = balanced_blocks(times, "ts", rows_per_block=1000)
+    sizes = [r["count"] for r in times.groupBy(time_block("ts", limits)).count().collect()]
+    assert sum(sizes) == 40_000 and 35 <= len(sizes) <= 45 and max(sizes) < 1500
+    ordered = times.select("ts", time_block("ts", limits).alias("block")).orderBy("ts", "block").collect()
+    assert [r.block for r in ordered] == sorted(r.block for r in ordered)
+    assert isinstance(balanced_blocks(times, "ts"), int) and isinstance(balanced_blocks(times.limit(0), "ts"), int)
+
+
+def test_sessions_over_uneven_blocks(spark):
+    rows = [(k, "a" if k % 3 else "b", k * k * 1000) for k in range(300)]
+    df = spark.createDataFrame(rows, "off long, k string, ms long").withColumn("ts", F.timestamp_millis("ms"))
+
+    def found(blocks):
+        out = sessionize(df, key="k", ts="ts", tiebreak="off", gap_ms=900_000, block_ms=blocks)
+        return sorted(map(tuple, out.collect()))
+
+    limits = balanced_blocks(df, "ts", rows_per_block=20)
+    assert len(limits) == 14 and found(limits) == found(86_400_000 * 365)
