@@ -1,27 +1,24 @@
 """Continuously maintained counts and averages, published as keyed updates.
 
 Each job reads its log as a file stream, drops redeliveries, keeps its
-aggregate in Spark's state store (checkpointed), and writes the keys updated
-by every micro-batch into that batch's own folder.  Reading the output
+aggregate in Spark's state store (checkpointed) or in tables written batch by
+batch, and writes the keys updated by every micro-batch into that batch's own folder.  Reading the output
 compacted (latest batch per key) gives the current value per key; a retried
 batch rewrites its own folder, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyline.functions.numbers import mean_round_up
+from keyline.operators.tables import latest_per_key
 from keyline.plans import meals, words
 from keyline.plans import products as catalogue
-from keyline.session import run_folder
+from keyline.session import materialize, run_folder
 from keyline.sources.logs import read_table_stream
-from keyline.sources.sinks import batch_writer, read_compacted, write_batch
+from keyline.sources.sinks import batch_writer, list_batch_ids, read_batches, read_compacted, write_batch
 from keyline.streaming.common import drop_redeliveries, folders
 from keyline.streaming.runner import run_with_restarts
 
@@ -73,28 +70,27 @@ def rating_average_stream(
     )
 
 
-MEAL_DELTA_SCHEMA = "meal string, delta long, log_offset long, step int"
-USER_STATE_SCHEMA = "meal string, last_offset long"
+USER_SCHEMA = "user_name string, meal string, log_offset long"
+MEAL_SCHEMA = "meal string, n long"
 
 
-def _meal_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: -1 for the old meal and +1 for the new one, for each new accepted line.
+def meal_count_changes(accepted: DataFrame, users: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What a batch of accepted meal lines changes: the users' new meals, and the new counts of the meals it touches.
 
-    Lines at or below the user's last processed offset are redeliveries and
-    are skipped, so a replayed batch changes nothing.
+    ``users`` has each earlier user's meal and ``counts`` the users of each meal.  Only a user's last line of the batch
+    counts, found map-side, so a user with very many lines costs no more than another.  A meal that nobody holds after the
+    batch is counted at 0.
     """
-    meal, last = state.get if state.exists else (None, -1)
-    pdf = pd.concat(list(batches)).drop_duplicates("log_offset").sort_values("log_offset")
-    out = []
-    for off, new in zip(pdf["log_offset"], pdf["meal"]):
-        if off <= last:
-            continue
-        if meal is not None:
-            out.append((meal, -1, off, 0))
-        out.append((new, 1, off, 1))
-        meal, last = new, off
-    state.update((meal, int(last)))
-    yield pd.DataFrame(out, columns=["meal", "delta", "log_offset", "step"])
+    latest = latest_per_key(accepted, ["user_name"], ["log_offset"])
+    before = users.select("user_name", F.col("meal").alias("_meal"), F.col("log_offset").alias("_offset"))
+    moved = materialize(latest.join(before, "user_name", "left")
+                        .where(F.col("_offset").isNull() | (F.col("_offset") < F.col("log_offset"))))
+    steps = moved.select("meal", F.lit(1).alias("_d")) \
+        .unionByName(moved.where(F.col("_meal").isNotNull()).select(F.col("_meal").alias("meal"), F.lit(-1).alias("_d"))) \
+        .unionByName(accepted.select("meal", F.lit(0).alias("_d")))
+    touched = steps.groupBy("meal").agg(F.sum("_d").alias("_d")).join(counts, "meal", "left").select(
+        "meal", (F.coalesce("n", F.lit(0)) + F.col("_d")).alias("n"))
+    return moved.select("user_name", "meal", "log_offset"), touched
 
 
 def favourite_meal_count_stream(
@@ -102,19 +98,34 @@ def favourite_meal_count_stream(
 ) -> DataFrame:
     """Favourite-meal counts with retractions, from the profile log as a stream.
 
-    Each user's current meal is state of a keyed stateful step that emits
-    +1/-1 deltas; a second, stateful aggregate sums them per meal.
+    Every micro-batch takes users from their old meal to their new one, and writes both the users and the meals that it
+    changed into folders of its own, from which the next batch goes on.
     """
     f = folders(base or run_folder(spark, "favourite_meal_count_stream"))
 
+    def earlier(path: str, batch_id: int, schema: str, key: str) -> DataFrame:
+        if not any(done < batch_id for done in list_batch_ids(spark, path)):
+            return spark.createDataFrame([], schema)
+        rows = read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
+        return latest_per_key(rows, [key], ["batch_id"]).drop("batch_id")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        users, touched = meal_count_changes(
+            batch.persist(), earlier(f["stage"], batch_id, USER_SCHEMA, "user_name"),
+            earlier(f["output"], batch_id, MEAL_SCHEMA, "meal"))
+        write_batch(users, f["stage"], batch_id)
+        write_batch(touched, f["output"], batch_id)
+        batch.unpersist()
+
     def start():
-        updates = read_table_stream(spark, tables_dir, "profile_updates", files_per_batch=files_per_batch)
-        accepted = meals.accepted(updates)
-        deltas = accepted.groupBy("user_name").applyInPandasWithState(
-            _meal_deltas, MEAL_DELTA_SCHEMA, USER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        updates = drop_redeliveries(read_table_stream(spark, tables_dir, "profile_updates", files_per_batch=files_per_batch))
+        return (
+            meals.accepted(updates).writeStream.foreachBatch(count)
+            .option("checkpointLocation", f["checkpoint"])
+            .queryName("favourite_meal_count_stream")
+            .trigger(availableNow=True)
+            .start()
         )
-        agg = deltas.groupBy("meal").agg(F.sum("delta").alias("n"))
-        return _start_update_query(agg, f, "favourite_meal_count_stream")
 
     run_with_restarts(start, runs=runs)
     return read_compacted(spark, f["output"], ["meal"]).select("meal", F.col("n").cast("string").alias("count"))
