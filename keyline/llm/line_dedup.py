@@ -126,8 +126,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("removed_lines")
     text_key = F.xxhash64("text")
-    occurrences = docs.select("doc_id", text_key.alias("text_key"), F.explode(_windows(F.col("text"))).alias("w")) \
-        .select("doc_id", "text_key", "w.*")
+    # Texts are cut and hashed once; both passes over the windows read what was written.
+    hashed = staged(docs.select("doc_id", text_key.alias("text_key"), _windows(F.col("text")).alias("windows")), "windows")
+    occurrences = hashed.select("doc_id", "text_key", F.inline("windows"))
     place = F.struct("doc_id", "text_key", "first")
     repeated = staged(
         occurrences.groupBy("a", "b").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
