@@ -36,7 +36,7 @@ def _pack(ids) -> bytes:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, exactly as the library encodes each whole text.
 
-    Strings of special tokens inside a text are ordinary text.
+    That includes special tokens whose strings a text holds; such texts go to the library whole.
     """
 
     def __init__(self, path: str):
@@ -44,7 +44,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self.keeps_spaces = self._whole("a b") != self._whole("a") + self._whole("b")
         self.mark = self._whole("\n" if self.keeps_spaces else "\x01")
         self.ignores_case = self._whole(string.ascii_uppercase) == self._whole(string.ascii_lowercase)
@@ -68,6 +68,8 @@ class TextEncoder:
                 for text, words in zip(texts, split)]
 
     def _split(self, text: str) -> list[str] | None:
+        if any(token in text for token in self.special):
+            return None
         if not self.keeps_spaces:
             return None if _SEPARATORS.search(text) else text.split()
         if not text:

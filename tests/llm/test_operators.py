@@ -90,6 +90,7 @@ def test_encoder_equals_whole_texts():
     source = random.Random(1)
     signs = ["a", "B", "é", "'s", "'", ".", ",", "!!", " ", "\n", "1", "Σ", "İ", "e\u0301", "\u0958", "²", "_", "中", "…"]
     texts = ["".join(source.choices(signs, k=source.randrange(25))) for _ in range(4000)]
+    texts += ["see <|endoftext|> here", "<|startoftext|>a b<|endoftext|>", "a <|endoftex b"]
     for path in (BYTES, WORDS):
         whole = Tokenizer.from_file(path)
         expected = [np.array(one.ids, "<u4").tobytes() for one in whole.encode_batch(texts, add_special_tokens=False)]
@@ -183,6 +184,43 @@ def test_toxicity_learns_parts_of_words(spark):
     assert np.mean([(row["toxicity"] >= 0.5) == row["toxic"] for row in scored]) > 0.9
 
 
+def test_toxicity_finds_most_toxic_texts_with_few_labels(spark):
+    # Words made up for the test; one in eight texts is toxic, by two words of many.
+    source = random.Random(7)
+    common = ["".join(source.choice("abcdefgh") for _ in range(6)) for _ in range(500)]
+    rows = [(k, " ".join(source.sample(common, 40) + (["zorkly", "vexmor"] if k % 8 == 0 else [])), int(k % 8 == 0))
+            for k in range(1600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(table.where("doc_id < 800"), table.select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(table.where("doc_id >= 800"), model).collect()
+    found = [row["toxic"] for row in scored if row["toxicity"] >= toxicity.THRESHOLD]
+    assert sum(found) >= 85 and sum(found) >= 0.8 * len(found)
+
+
+def test_passages_equal_a_search_of_all_windows(spark):
+    # Sentences made up for the test, each a line of its own; some stretches are copied between documents.
+    source = random.Random(9)
+    texts = []
+    for _ in range(40):
+        lines = [f"Line {source.randrange(10 ** 6)} ends." for _ in range(source.randrange(12))]
+        if texts and source.random() < 0.7:
+            other = source.choice(texts)
+            at = source.randrange(len(other) + 1)
+            lines[source.randrange(len(lines) + 1):0] = other[at:at + source.randrange(7)]
+        texts.append(lines)
+    seen, want = set(), []
+    for lines in texts:
+        covered = set()
+        for k in range(len(lines) - 2):
+            if tuple(lines[k:k + 3]) in seen:
+                covered |= {k, k + 1, k + 2}
+            seen.add(tuple(lines[k:k + 3]))
+        want.append("\n".join(line for k, line in enumerate(lines) if k not in covered))
+    rows = spark.createDataFrame([(k, "\n".join(lines)) for k, lines in enumerate(texts)], "doc_id long, text string")
+    got = {row["doc_id"]: row["text"].strip("\n") for row in line_dedup.remove_repeated_lines(rows).collect()}
+    assert [got[k] for k in range(40)] == want
+
+
 def test_neighbours_of_odd_vectors(spark):
     rows = [(k, [float(k), 1.0]) for k in range(30)] + [(100, [float("nan"), 1.0]), (101, None), (102, [0.0, 0.0]), (103, [2.0, 1.0])]
     found = nearest.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 2)
