@@ -3,6 +3,10 @@
 Toxic documents go, repeated passages go, one document of each group of near duplicates stays, sources are repeated to
 their target weights, and what is left is packed into sequences.  Every stage takes all documents that the one before
 kept and returns the same columns, but for the last, which returns the pieces of the packed sequences.
+
+A document without text stays until the end, where it is one end token; null and empty texts are alike.  Rows that repeat
+are documents of their own until the n-gram join, which keeps all rows of the id that stays.  Documents with a null doc_id
+have no place in the join and go there.
 """
 
 from __future__ import annotations
@@ -17,21 +21,21 @@ from keyline.llm.mixing import mixed
 from keyline.llm.ngram_join import near_duplicates
 from keyline.llm.packing import pack_documents
 from keyline.llm.staging import read_documents, staged
-from keyline.llm.toxicity import REJECTED, score_toxicity, train_toxicity
+from keyline.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones does not reject."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     scored = score_toxicity(docs, train_toxicity(docs, labels))
-    return scored.where(F.col("toxicity") < REJECTED).select(*docs.columns)
+    return scored.where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; a document of which nothing is left goes."""
     cleaned = remove_repeated_lines(docs)
     left = F.col("removed_lines") > 0
-    return cleaned.where(~left | (F.trim("text") != "")) \
+    return cleaned.where(~left | F.col("text").rlike(r"\S")) \
         .withColumn("n_chars", F.when(left, F.length("text")).otherwise(F.col("n_chars")).cast("long")) \
         .select(*docs.columns)
 
