@@ -131,8 +131,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     occurrences = hashed.select("doc_id", "text_key", F.inline("windows"))
     place = F.struct("doc_id", "text_key", "first")
     repeated = staged(
-        occurrences.groupBy("a", "b").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
-        .where("kept != latest").select("a", "b", "kept"), "repeated_windows")
+        occurrences.groupBy("a", "b").agg(F.min(place).alias("kept"), F.count("*").alias("times"))
+        .where("times > 1").select("a", "b", "kept"), "repeated_windows")
     later = occurrences.join(repeated, ["a", "b"]).where(place != F.col("kept"))
     covered = later.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("first", "last")).alias("covered"))
