@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.plans import fryers, logs, meals, products, ratings, sales, trips, trucks, words
+from keyline.plans import demand, fryers, logs, meals, products, ratings, sales, trips, trucks, words
 from keyline.session import materialize
 from keyline.sources.sinks import upsert_table
 
@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
     "rating_score_details": Job(ratings.rating_score_details, ["product_id"]),
     "unmatched_ratings": Job(ratings.unmatched_ratings, ["product_id"]),
     "vendor_rating_average": Job(ratings.vendor_rating_average, ["vendor"]),
+    "similar_products": Job(ratings.similar_products, ["product_id"]),
     "conform_products": Job(products.conform_products, reject=lambda: F.col("status").isin("invalid", "no_key")),
     "product_table": Job(products.product_table, ["product_key"]),
     "product_versions": Job(products.product_versions, ["product_key"]),
@@ -67,7 +68,9 @@ JOBS: dict[str, Job] = {
     "order_to_sale": Job(sales.order_to_sale, ["order_key"]),
     "order_ingredients": Job(sales.order_ingredients),
     "ingredient_usage_daily": Job(sales.ingredient_usage_daily),
+    "ingredient_demand_forecast": Job(demand.ingredient_demand_forecast, outputs=demand.forecast_outputs),
     "daily_sales_totals": Job(sales.daily_sales_totals),
+    "missed_allergen_notes": Job(sales.missed_allergen_notes),
     "ingest_order_json": Job(sales.ingest_order_json, reject=_reason),
     "order_to_sale_json": Job(sales.order_to_sale_json, ["order_key"], outputs=sales.json_sale_outputs),
     "ingest_order_protobuf": Job(sales.ingest_order_protobuf, reject=_reason),
@@ -78,6 +81,7 @@ JOBS: dict[str, Job] = {
     "daily_short_trips": Job(
         trips.daily_short_trips, ["store_id", "window_start"], outputs=trips.daily_trip_outputs),
     "departure_outcomes": Job(trips.departure_outcomes),
+    "vehicle_road_time": Job(trips.vehicle_road_time, ["vehicle_id"]),
     "late_trip_records": Job(trips.late_trip_records),
     "hopping_short_trip_counts": Job(trips.hopping_short_trip_counts, ["store_id"]),
     "store_daily_trip_duration": Job(trips.store_daily_trip_duration, ["store_id"]),
@@ -89,6 +93,7 @@ JOBS: dict[str, Job] = {
     "closed_fryer_sessions": Job(fryers.closed_fryer_sessions, ["fryer"]),
     "open_fryer_sessions": Job(fryers.open_fryer_sessions, ["fryer"]),
     "fryer_daily_session_stats": Job(fryers.fryer_daily_session_stats, ["fryer"]),
+    "fryer_temperature_alerts": Job(fryers.fryer_temperature_alerts, ["fryer"]),
     "oil_quality_warnings": Job(fryers.oil_quality_warnings, ["fryer"]),
     "oil_tests_scored": Job(fryers.oil_tests_scored),
     "fit_oil_wear_model": Job(fryers.fit_oil_wear_model),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,29 @@ def allergen_comments(dishes: Column) -> Column:
     return F.filter(F.array(*notes), lambda x: x.isNotNull())
 
 
+def resembled_notes(dishes: Column) -> Column:
+    """The notes that an order lacks although an ingredient resembles one of a note's names: (note, ingredients).
+
+    Two names resemble each other when, without spaces around them and in lower case, at most one character was
+    inserted, deleted or replaced.  ``ingredients`` are the resembling names as written, each once, in byte order.
+    """
+    names = F.array_distinct(ingredient_names(dishes))
+    present = allergen_comments(dishes)
+
+    def resembles(terms: list[str]):
+        def check(name: Column) -> Column:
+            plain = F.lower(F.trim(name))
+            near = [F.levenshtein(plain, F.lit(term.lower()), 1) >= 0 for term in terms]
+            return F.coalesce(reduce(Column.__or__, near), F.lit(False))
+        return check
+
+    missed = F.array(*[
+        F.struct(F.lit(note).alias("note"), F.array_sort(F.filter(names, resembles(terms))).alias("ingredients"))
+        for terms, note in ALLERGEN_NOTES
+    ])
+    return F.filter(missed, lambda m: (F.size(m["ingredients"]) > 0) & ~F.array_contains(present, m["note"]))
+
+
 def truck_message(order_number: Column, item_count: Column) -> Column:
     """Notification text for a street-food order."""
     return F.concat(

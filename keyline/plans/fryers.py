@@ -15,7 +15,7 @@ from keyline.functions.headers import last_header
 from keyline.functions.numbers import tenths_text, tpm_tenths, whole_minutes
 from keyline.functions.times import utc_date
 from keyline.operators.keyed import KeyedProcessor, process_keyed
-from keyline.operators.ordered import Blocks, Running, balanced_blocks, offset_block, running, time_block
+from keyline.operators.ordered import Blocks, Running, balanced_blocks, millis_block, offset_block, running, time_block
 from keyline.operators.sessions import sessionize, with_session_start
 from keyline.session import materialize
 from keyline.sources.logs import read_log, read_table
@@ -314,6 +314,44 @@ def reading_block_ms(spark: SparkSession, tables_dir: str) -> int:
     return balanced_blocks(read_table(spark, tables_dir, "fryer_readings"), "record_ts")
 
 
+def temperature_alerts(readings: DataFrame, *, within_ms: int = 86_400_000, least: int = 10, spreads: int = 4,
+                       block_ms: Blocks = 3_600_000) -> DataFrame:
+    """Readings more than ``spreads`` standard deviations from the mean of the fryer's earlier readings ``within_ms``.
+
+    Readings exactly ``within_ms`` earlier are compared with, those at the same time aren't.  A reading with fewer than
+    ``least`` earlier ones is no alert.
+
+    Each reading asks twice for the fryer's count, sum and sum of squares so far, at its own time and at the start of the
+    span before it; the difference describes the span.  So the work doesn't depend on how many readings a span holds,
+    and the running sums are cut into blocks of time, as one fryer may have most readings.  Sums of whole degrees are
+    exact, so a reading at the very limit is never an alert.
+    """
+    own = ["log_offset", "fryer", "store", "record_ts", "temperature"]
+    at = F.unix_micros("record_ts")
+    # Questions sort before the readings of the same time.
+    event = F.explode(F.array(*[
+        F.struct((at - before).alias("at"), F.lit(sign).alias("sign"), F.lit(kind).alias("kind"))
+        for before, sign, kind in [(within_ms * 1000, -1, 0), (0, 1, 0), (0, 0, 1)]]))
+    events = materialize(readings.select(*own, event.alias("_e")).select(
+        *own, F.col("_e.at").alias("_at"), F.col("_e.kind").alias("_kind"), F.col("_e.sign").alias("_sign"),
+        F.when(F.col("_e.kind") == 1, F.col("temperature").cast("decimal(10,0)")).alias("_value")))
+    so_far = running(
+        events,
+        [Running("_n", "_value", "count"), Running("_sum", "_value", "sum"),
+         Running("_squares", F.col("_value") * F.col("_value"), "sum")],
+        ["fryer"], ["_at", "_kind"], millis_block(F.floor(F.col("_at") / 1000), block_ms))
+    sums = so_far.where("_kind = 0").groupBy(*own).agg(*[
+        F.sum(F.col("_sign") * F.col(c).cast(kind)).cast(kind).alias(c)
+        for c, kind in [("_n", "decimal(12,0)"), ("_sum", "decimal(22,0)"), ("_squares", "decimal(26,0)")]])
+    n, total = F.col("_n"), F.col("_sum")
+    # Both sides of |temperature - mean| > spreads * deviation, times n and squared.
+    off = n * F.col("temperature").cast("decimal(10,0)") - total
+    variance = n * F.col("_squares") - total * total
+    return sums.where((n >= least) & (off * off > spreads * spreads * variance)).select(
+        *own, (total.cast("double") / n.cast("double")).alias("expected"),
+        (F.sqrt(variance.cast("double")) / n.cast("double")).alias("spread"), n.cast("long").alias("compared"))
+
+
 # Jobs over a folder of log tables.
 
 
@@ -342,6 +380,13 @@ def fryer_sessions_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions(readings_of(spark, tables_dir, FRYER_RANGE), block_ms=reading_block_ms(spark, tables_dir))
 
 
+def fryer_temperature_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far from their fryer's last 24 hours."""
+    log = read_table(spark, tables_dir, "fryer_readings")
+    readings = log.select("log_offset", "fryer", "store", "record_ts", "temperature").distinct()
+    return temperature_alerts(readings, block_ms=reading_block_ms(spark, tables_dir))
+
+
 def fryer_daily_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, readings and longest session per fryer and day."""
     return daily_stats(fryer_sessions(spark, tables_dir))
@@ -422,6 +467,17 @@ FRYER_SESSIONS_IN_RANGE_SQL = f"""
 SELECT * FROM ({FRYER_SESSIONS_SQL}) WHERE fryer >= 'F901' AND fryer <= 'F999'
 """
 
+FRYER_TEMPERATURE_ALERTS_SQL = """
+WITH r AS (SELECT DISTINCT log_offset, fryer, store, record_ts, temperature FROM fryer_readings),
+p AS (SELECT r.*, b.temperature AS earlier FROM r JOIN r b ON r.fryer = b.fryer
+      AND b.record_ts >= r.record_ts - INTERVAL 24 HOUR AND b.record_ts < r.record_ts)
+SELECT log_offset, fryer, store, record_ts, temperature, avg(earlier) AS expected, stddev_pop(earlier) AS spread,
+  count(*) AS compared
+FROM p GROUP BY ALL
+HAVING count(*) >= 10 AND (count(*) * temperature - sum(earlier)) ** 2
+  > 16 * (count(*) * sum(earlier::BIGINT * earlier) - sum(earlier) ** 2)
+"""
+
 FRYER_DAILY_SESSION_STATS_SQL = f"""
 SELECT fryer, timezone('UTC', session_start)::DATE AS day, count(*) AS sessions, sum(readings)::BIGINT AS readings,
   max(epoch_us(session_end) // 1000 - epoch_us(session_start) // 1000) AS longest_ms

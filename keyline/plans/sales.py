@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.functions.orders import allergen_comments, dish_total
+from keyline.functions.orders import allergen_comments, dish_total, resembled_notes
 from keyline.functions.times import utc_date
 from keyline.session import materialize, run_folder
 from keyline.sources.json_orders import decode_orders, encode_orders
@@ -108,6 +108,15 @@ def daily_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def missed_notes(orders: DataFrame) -> DataFrame:
+    """Sales without an allergen note that a differently spelled ingredient calls for, one row per note."""
+    unpaid = orders.where(F.col("payment").isNull())
+    rows = unpaid.select(
+        "log_offset", F.col("details.id").alias("order_id"),
+        F.explode(resembled_notes(F.col("details.dishes"))).alias("missed"))
+    return rows.select("log_offset", "order_id", "missed.note", "missed.ingredients")
+
+
 FEEDS = ["table", "json", "protobuf"]
 
 
@@ -153,6 +162,11 @@ def daily_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_totals(read_log(spark, tables_dir, "meal_orders", where=F.col("payment").isNull()))
 
 
+def missed_allergen_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that lack an allergen note because an ingredient is spelled differently."""
+    return missed_notes(read_log(spark, tables_dir, "meal_orders", where=F.col("payment").isNull()))
+
+
 def ingest_order_protobuf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order messages decoded from prefixed Protobuf, with a reason for rejects."""
     from keyline.sources.protobuf_messages import decode_orders as decode_protobuf
@@ -268,6 +282,20 @@ SELECT log_offset, order_id, di::INTEGER AS dish_index, ii::INTEGER AS ingredien
 FROM i
 """
 
+MISSED_ALLERGEN_NOTES_SQL = f"""
+WITH s AS (SELECT log_offset, order_id, comments FROM ({ORDER_TO_SALE_SQL})),
+t(note, term) AS (VALUES
+  ('/!\\ warning: this order''s recipes contain tree nuts.', 'hazelnuts'),
+  ('/!\\ warning: this order''s recipes contain tree nuts.', 'almonds'),
+  ('/!\\ warning: this order''s recipes contain tree nuts.', 'pecans'),
+  ('/!\\ warning: this order''s recipes are very spicy.', 'chilli'),
+  ('/!\\ warning: this order''s recipes contains fresh eggs.', 'egg')),
+i AS (SELECT DISTINCT log_offset, ingredient_name AS name FROM ({ORDER_INGREDIENTS_SQL}))
+SELECT log_offset, order_id, note, list_sort(list_distinct(list(name))) AS ingredients
+FROM s JOIN i USING (log_offset) JOIN t ON levenshtein(lower(trim(name)), term) <= 1
+WHERE NOT list_contains(comments, note) GROUP BY ALL
+"""
+
 INGREDIENT_USAGE_DAILY_SQL = f"""
 WITH i AS ({ORDER_INGREDIENTS_SQL}),
 o AS (SELECT DISTINCT log_offset, timezone('UTC', details.datetime)::DATE AS day FROM meal_orders)

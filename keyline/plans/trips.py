@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyline.functions.numbers import floor_div, mean_round_up
 from keyline.functions.times import utc_date, utc_day_start, utc_timestamp
 from keyline.operators.joins import interval_join, nearest_times
-from keyline.operators.ordered import Blocks, Running, balanced_blocks, offset_block, running, time_block
+from keyline.operators.ordered import Blocks, Running, balanced_blocks, millis_block, offset_block, running, time_block
 from keyline.operators.tables import latest_per_key
 from keyline.session import materialize, run_folder
 from keyline.sources.logs import read_log, read_table
@@ -142,13 +142,13 @@ def read_daily_changelog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def outcomes(departures: DataFrame, arrivals: DataFrame, *, within_ms: int = PAIR_WINDOW_MS,
-             block_ms: Blocks = 3_600_000) -> DataFrame:
+             block_ms: Blocks = 3_600_000, keep: tuple[str, ...] = ()) -> DataFrame:
     """What became of every departure: outcome and time to the nearest arrival of its trip (negative: it came first).
 
     outcome is 'no_payload' for a departure without a payload time, 'no_arrival' if its trip has none, 'short' up to
-    ``within_ms`` either way, as trips pair, and else 'long'.
+    ``within_ms`` either way, as trips pair, and else 'long'.  Columns of ``departures`` in ``keep`` pass through.
     """
-    own = departures.select(F.col("log_offset").alias("dep_offset"), "trip_id", "store_id", "event_ts")
+    own = departures.select(F.col("log_offset").alias("dep_offset"), "trip_id", "store_id", "event_ts", *keep)
     found = nearest_times(own, arrivals, left_key="trip_id", right_key="trip_id", left_ts="event_ts",
                           right_ts="event_ts", out="_arrival", block_ms=block_ms)
     gap = F.unix_micros("_arrival") - F.unix_micros("event_ts")
@@ -159,7 +159,31 @@ def outcomes(departures: DataFrame, arrivals: DataFrame, *, within_ms: int = PAI
         .otherwise("long")
     )
     return found.select("dep_offset", "trip_id", "store_id", "event_ts", outcome.alias("outcome"),
-                        floor_div(gap, F.lit(1000)).cast("long").alias("gap_ms"))
+                        floor_div(gap, F.lit(1000)).cast("long").alias("gap_ms"), *keep)
+
+
+def road_time(departure_outcomes: DataFrame, *, block_ms: Blocks = 3_600_000) -> DataFrame:
+    """Trips and milliseconds on the road per vehicle and UTC day, with overlapping trips counted once.
+
+    ``departure_outcomes`` has vehicle_id, event_ts and gap_ms: a trip lasts from its departure to the nearest arrival.
+    Departures without a later arrival, or without a vehicle, are no trips.  A trip is cut at midnight.  In the order of
+    their starts, each part adds the time after the latest end so far; that running end is carried over blocks of time,
+    as one vehicle id may have most trips.
+    """
+    start = F.unix_millis("event_ts")
+    trips = departure_outcomes.where((F.col("gap_ms") > 0) & F.col("vehicle_id").isNotNull()).select(
+        "vehicle_id", start.alias("_start"), (start + F.col("gap_ms")).alias("_end"))
+    first, last = (floor_div(ms, F.lit(DAY_MS)) for ms in (F.col("_start"), F.col("_end") - 1))
+    parts = trips.withColumn("_day", F.explode(F.sequence(first, last))).select(
+        "vehicle_id", "_day",
+        F.greatest("_start", F.col("_day") * DAY_MS).alias("_start"),
+        F.least("_end", (F.col("_day") + 1) * DAY_MS).alias("_end"))
+    covered = running(
+        materialize(parts), [Running("_covered", "_end", "max", include_self=False)],
+        ["vehicle_id", "_day"], ["_start", "_end"], millis_block(F.col("_start"), block_ms))
+    new = F.greatest(F.lit(0), F.col("_end") - F.greatest("_start", "_covered"))
+    return covered.groupBy("vehicle_id", F.date_from_unix_date(F.col("_day").cast("int")).alias("day")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(new).alias("road_ms"))
 
 
 def windows_in_range(daily: DataFrame, start: str, end: str) -> DataFrame:
@@ -311,6 +335,14 @@ def trip_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_times(read_log(spark, tables_dir, "departures"), read_log(spark, tables_dir, "arrivals"))
 
 
+def vehicle_road_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time on the road per vehicle and day."""
+    departures, arrivals = (read_log(spark, tables_dir, name, where=F.col("event_ts").isNotNull())
+                            for name in ("departures", "arrivals"))
+    blocks = balanced_blocks(read_table(spark, tables_dir, "departures"), "event_ts")
+    return road_time(outcomes(departures, arrivals, block_ms=blocks, keep=("vehicle_id",)), block_ms=blocks)
+
+
 # SQL (DuckDB) stating the results of the jobs above.
 
 _PAIRS_SQL = """
@@ -373,6 +405,22 @@ SELECT d.log_offset AS dep_offset, trip_id, store_id, event_ts,
 FROM d LEFT JOIN n USING (log_offset)
 """
 
+VEHICLE_ROAD_TIME_SQL = f"""
+WITH t AS (SELECT vehicle_id, epoch_us(o.event_ts) // 1000 AS s, epoch_us(o.event_ts) // 1000 + gap_ms AS e
+           FROM ({DEPARTURE_OUTCOMES_SQL}) o
+           JOIN (SELECT DISTINCT log_offset AS dep_offset, vehicle_id FROM departures) USING (dep_offset)
+           WHERE gap_ms > 0 AND vehicle_id IS NOT NULL),
+d AS (SELECT vehicle_id, s, e, unnest(range(s // 86400000, (e - 1) // 86400000 + 1)) AS n FROM t),
+p AS (SELECT vehicle_id, n, greatest(s, n * 86400000) AS s, least(e, (n + 1) * 86400000) AS e FROM d),
+-- Stretches under way: a part that starts after all earlier ones have ended begins a new one.
+g AS (SELECT *, s > coalesce(max(e) OVER (PARTITION BY vehicle_id, n ORDER BY s, e
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) AS fresh FROM p),
+k AS (SELECT *, sum(fresh::INTEGER) OVER (PARTITION BY vehicle_id, n ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS stretch FROM g),
+m AS (SELECT vehicle_id, n, stretch, count(*) AS trips, max(e) - min(s) AS ms FROM k GROUP BY ALL)
+SELECT vehicle_id, DATE '1970-01-01' + n::INTEGER AS day, sum(trips)::BIGINT AS trips, sum(ms)::BIGINT AS road_ms
+FROM m GROUP BY ALL
+"""
+
 STORE_WINDOWS_IN_RANGE_SQL = f"""
 SELECT * FROM ({DAILY_SHORT_TRIPS_SQL})
 WHERE window_start BETWEEN TIMESTAMP '2026-03-10 00:00:00' AND TIMESTAMP '2026-03-15 00:00:00'

@@ -13,6 +13,7 @@ CASES = [
     (fryers.open_fryer_sessions, fryers.OPEN_FRYER_SESSIONS_SQL),
     (fryers.fryer_sessions_in_range, fryers.FRYER_SESSIONS_IN_RANGE_SQL),
     (fryers.fryer_daily_session_stats, fryers.FRYER_DAILY_SESSION_STATS_SQL),
+    (fryers.fryer_temperature_alerts, fryers.FRYER_TEMPERATURE_ALERTS_SQL),
     (fryers.oil_quality_warnings, fryers.OIL_QUALITY_WARNINGS_SQL),
     (fryers.oil_tests_scored, fryers.OIL_TESTS_SCORED_SQL),
     (fryers.fit_oil_wear_model, fryers.FIT_OIL_WEAR_MODEL_SQL),
@@ -124,3 +125,17 @@ def test_only_sessions_with_late_readings_are_replayed(spark, tables):
         sent = fryers.readings_to_replay(fryers.timed_readings(readings, **sizes))
         assert len(dropped) < sent.count() < len(rows) / 3
         assert sent.select("fryer", "plain_ms").distinct().count() > 5
+
+
+def test_temperature_alert_limits(spark):
+    start, hour = dt.datetime(2026, 3, 1), dt.timedelta(hours=1)
+    # Five readings of 170 and five of 180: mean 175, deviation 5, so 195 is at the limit and 196 beyond it.
+    earlier = [170, 180] * 5
+    rows = [(f, k + 100 * n, start + k * hour, t) for n, f in enumerate("abcd") for k, t in enumerate(earlier)]
+    rows += [("a", 50, start + 12 * hour, 196), ("a", 51, start + 12 * hour, 400), ("b", 150, start + 12 * hour, 195),
+             ("c", 250, start + 24 * hour, 196), ("d", 350, start + 24 * hour + dt.timedelta(microseconds=1), 196)]
+    readings = spark.createDataFrame([(o, f, "s", ts, t) for f, o, ts, t in rows],
+                                     "log_offset long, fryer string, store string, record_ts timestamp, temperature int")
+    got = {r.log_offset: (r.expected, r.spread, r.compared)
+           for r in fryers.temperature_alerts(readings, block_ms=5 * 3_600_000).collect()}
+    assert got == {50: (175.0, 5.0, 10), 51: (175.0, 5.0, 10), 250: (175.0, 5.0, 10)}

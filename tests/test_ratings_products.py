@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ CASES = [
     (ratings.rating_enrich, ratings.RATING_ENRICH_SQL),
     (ratings.rating_score_details, ratings.RATING_SCORE_DETAILS_SQL),
     (ratings.unmatched_ratings, ratings.UNMATCHED_RATINGS_SQL),
+    (ratings.similar_products, ratings.SIMILAR_PRODUCTS_SQL),
     (ratings.vendor_rating_average, ratings.VENDOR_RATING_AVERAGE_SQL),
     (products.conform_products, products.CONFORM_PRODUCTS_SQL),
     (products.product_table, products.PRODUCT_TABLE_SQL),
@@ -85,3 +88,21 @@ def test_reasons_for_ratings_without_a_product(spark):
         got = {r.log_offset: (r.reason, r.suggested_key) for r in ratings.unmatched(rated, versions, block_ms=block_ms).collect()}
         assert got == {2: ("not_yet_listed", None), 3: ("deleted", None), 4: ("unknown", "B"), 5: ("not_yet_listed", None),
                        6: ("unknown", None), 7: ("not_yet_listed", None), 8: ("unknown", None)}
+
+
+def test_busy_users_count_in_full(spark):
+    # One user likes every product; small blocks deal their likes to many tasks.
+    chance = random.Random(6)
+    likes = {("all", f"p{k:02}") for k in range(40)} | {(f"u{chance.randrange(12)}", f"p{chance.randrange(40):02}") for _ in range(150)}
+    rows = [(u, p, 5) for u, p in sorted(likes)] * 2 + [("u1", "p99", 3)]
+    fans = {}
+    for user, product in likes:
+        fans.setdefault(product, set()).add(user)
+    want = set()
+    for product, mine in fans.items():
+        near = sorted((-len(mine & theirs) / len(mine | theirs), other, len(mine & theirs))
+                      for other, theirs in fans.items() if other != product and mine & theirs)
+        want |= {(product, rank, other, common, -score) for rank, (score, other, common) in enumerate(near[:10], 1)}
+    ratings_log = spark.createDataFrame(rows, "user_id string, product_id string, score int")
+    for block in (7, 1000):
+        assert {tuple(row) for row in ratings.neighbours(ratings_log, block_likes=block).collect()} == want

@@ -13,6 +13,7 @@ CASES = [
     (trips.daily_short_trips, trips.DAILY_SHORT_TRIPS_SQL),
     (trips.daily_short_trip_changes, trips.DAILY_SHORT_TRIP_CHANGES_SQL),
     (trips.departure_outcomes, trips.DEPARTURE_OUTCOMES_SQL),
+    (trips.vehicle_road_time, trips.VEHICLE_ROAD_TIME_SQL),
     (trips.store_windows_in_range, trips.STORE_WINDOWS_IN_RANGE_SQL),
     (trips.hopping_short_trip_counts, trips.HOPPING_SHORT_TRIP_COUNTS_SQL),
     (trips.store_daily_trip_duration, trips.STORE_DAILY_TRIP_DURATION_SQL),
@@ -149,3 +150,29 @@ def test_nearest_arrival_equals_brute_force(spark):
             gap = min(gaps, key=lambda x: (abs(x), -x), default=None)
             outcome = "no_payload" if at is None else "no_arrival" if gap is None else "short" if abs(gap) <= 900_000_000 else "long"
             assert got[offset] == (outcome, None if gap is None else gap // 1000)
+
+
+def test_road_time_counts_overlaps_once(spark):
+    late = dt.datetime(2026, 3, 1, 23, 50)
+    minute = 60_000
+    rows = [("v", late, 20 * minute), ("v", late + dt.timedelta(minutes=15), 15 * minute), ("v", late, None), ("v", late, -5),
+            (None, late, minute), ("w", dt.datetime(2026, 3, 1, 23), 60 * minute)]
+    found = spark.createDataFrame(rows, "vehicle_id string, event_ts timestamp, gap_ms long")
+    got = {tuple(row) for row in trips.road_time(found, block_ms=7 * minute).collect()}
+    first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    # A trip that ends at midnight has no time in the next day.
+    assert got == {("v", first, 1, 600_000), ("v", second, 2, 1_200_000), ("w", first, 1, 60 * minute)}
+
+
+def test_road_time_equals_marking_every_millisecond(spark):
+    chance = random.Random(5)
+    midnight = dt.datetime(2026, 3, 2)
+    rows = [(chance.choice("ab"), chance.randrange(-300, 300), chance.randrange(1, 90)) for _ in range(40)]
+    found = spark.createDataFrame([(v, midnight + dt.timedelta(milliseconds=s), gap) for v, s, gap in rows],
+                                  "vehicle_id string, event_ts timestamp, gap_ms long")
+    got = {(r.vehicle_id, r.day): (r.trips, r.road_ms) for r in trips.road_time(found, block_ms=50).collect()}
+    for vehicle in "ab":
+        spans = [range(s, s + gap) for v, s, gap in rows if v == vehicle]
+        for day, inside in ((dt.date(2026, 3, 1), lambda ms: ms < 0), (dt.date(2026, 3, 2), lambda ms: ms >= 0)):
+            parts = [{ms for ms in span if inside(ms)} for span in spans]
+            assert got[vehicle, day] == (sum(map(bool, parts)), len(set().union(*parts)))

@@ -11,6 +11,7 @@ CASES = [
     (sales.order_to_sale, sales.ORDER_TO_SALE_SQL),
     (sales.order_ingredients, sales.ORDER_INGREDIENTS_SQL),
     (sales.ingredient_usage_daily, sales.INGREDIENT_USAGE_DAILY_SQL),
+    (sales.missed_allergen_notes, sales.MISSED_ALLERGEN_NOTES_SQL),
     (sales.daily_sales_totals, sales.DAILY_SALES_TOTALS_SQL),
 ]
 
@@ -109,3 +110,14 @@ def test_observing_leaves_routing_unchanged(spark, tables):
     m = obs.get
     assert m["records"] == m["notifications"] + m["errors"] + m["rejected"]
     assert m["notifications"] + m["errors"] == len(observed)
+
+
+def test_notes_missed_by_spelling(spark):
+    names = [["almond", "hazelnuts", "Walnuts", None], ["Egg"], ["egg "], ["Egg", "egg"], ["chili", "chili", "Chilly"], []]
+    dish = "struct<price: struct<value: int, currency: string>, quantity: int, ingredients: array<struct<name: string>>>"
+    rows = [(k, None, (f"o{k}", [((1, "EUR"), 1, [(n,) for n in some])])) for k, some in enumerate(names)]
+    orders = spark.createDataFrame([*rows, (9, "paid", rows[1][2])],
+                                   f"log_offset long, payment string, details struct<id: string, dishes: array<{dish}>>")
+    got = {(r.log_offset, r.order_id): (r.note.split()[-1], r.ingredients) for r in sales.missed_notes(orders).collect()}
+    assert got == {(0, "o0"): ("nuts.", ["almond", "hazelnuts"]), (1, "o1"): ("eggs.", ["Egg"]), (2, "o2"): ("eggs.", ["egg "]),
+                   (4, "o4"): ("spicy.", ["Chilly", "chili"])}
