@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, exp, sqrt
 
 import numpy as np
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 
 from keyline.llm.components import connected_components
 from keyline.llm.shingles import mix, shingle_sets
-from keyline.llm.staging import read_documents, staged
+from keyline.llm.staging import read_documents, staged, staged_briefly
 
 BAND_RATIO = 1.5
+#: Keys are shuffled in so many parts, one after the other, as all of them take more room than the texts.
+KEY_PARTS = 4
 #: Share of shingles that two unrelated documents are taken to have in common, when levels are chosen.
 COMMON_SHARE = 0.02
 #: Keys of at most this many nodes are compared pair by pair, each pair once for all its keys.
@@ -139,14 +142,20 @@ def _sets(docs: DataFrame, size: int, similarity: Similarity, documents: int) ->
     return docs.mapInArrow(index, "doc_id long, n_shingles long, node long, keys array<long>")
 
 
-def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys and nodes of a batch.  Of the nodes that share a key here, one goes on and is the others' pivot."""
-    for batch in batches:
-        lists = batch["keys"]
-        keys = lists.flatten().to_numpy()
-        nodes = np.repeat(batch["node"].to_numpy(), lists.value_lengths().fill_null(0).to_numpy())
-        order = np.argsort(keys, kind="stable")
-        yield _with_pivots(keys[order], nodes[order], None)[0]
+def _combined(part: int):
+    """Keys of one part and nodes of a batch.  Of the nodes that share a key here, one goes on and is the others' pivot."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["keys"]
+            keys = lists.flatten().to_numpy()
+            own = keys % KEY_PARTS == part
+            nodes = np.repeat(batch["node"].to_numpy(), lists.value_lengths().fill_null(0).to_numpy())[own]
+            keys = keys[own]
+            order = np.argsort(keys, kind="stable")
+            yield _with_pivots(keys[order], nodes[order], None)[0]
+
+    return combine
 
 
 def _with_pivots(keys: np.ndarray, nodes: np.ndarray, carried: tuple[int, int] | None):
@@ -283,14 +292,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: Similar
     nodes in pairs, many in blocks, which give only the links that join components.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    indexed = staged(_sets(docs, shingle_words, similarity, docs.count()), "shingle_keys")
-
     toward = F.when(F.col("pivot").isNull(), F.col("key")).otherwise(F.col("node"))
-    starred = staged(
-        indexed.where("keys IS NOT NULL").select("node", "keys").mapInArrow(_combined, KEYED)
-        .repartition(toward).sortWithinPartitions("key", "node").mapInArrow(_starred, KEYED), "shared_keys")
-
-    nodes = staged(indexed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "nodes")
+    with staged_briefly(_sets(docs, shingle_words, similarity, docs.count()), "shingle_keys") as indexed:
+        words = staged(indexed.select("doc_id", "n_shingles", "node"), "shingle_counts")
+        starred = reduce(DataFrame.unionByName, [staged(
+            indexed.where("keys IS NOT NULL").select("node", "keys").mapInArrow(_combined(part), KEYED)
+            .repartition(toward).sortWithinPartitions("key", "node").mapInArrow(_starred, KEYED), "shared_keys")
+            for part in range(KEY_PARTS)])
+
+    nodes = staged(words.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "nodes")
     members = starred.select("key", F.explode(F.array("node", "pivot")).alias("node")).distinct()
     # A text that others were copied from shares more keys than its copies do, so it comes first as a pivot.
     shared = members.groupBy("node").agg(F.count("*").alias("shared"))
@@ -346,7 +356,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: Similar
     grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = staged(grouped.join(smallest, "component").select("node", "component_id"), "classes")
-    words = indexed.select("doc_id", "n_shingles", "node")
     return words.where("n_shingles > 0").join(classes, "node").select("doc_id", "n_shingles", "component_id") \
         .unionByName(words.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
