@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.binary import decode_signed
 from keyline.sources.json_orders import DISH
-from keyline.sources.protobuf_orders import message_class
+from keyline.sources.protobuf_orders import STEP_ORDERS, message_class
 
 FIELDS = {
     "Order": [("user_id", 1, "string"), ("address_id", 2, "string"), ("payment", 3, "string"), ("details", 4, "Details"),
@@ -79,7 +79,7 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (None,) * 5 + ("bad_utf8",)
 
     names = ["user_id", "address_id", "payment", "channel", "details", "reason"]
-    for batch in batches:
+    for batch in (batch[start:start + STEP_ORDERS] for batch in batches for start in range(0, len(batch), STEP_ORDERS)):
         found = pd.DataFrame([decode(body) for body in batch["body"]], columns=names, dtype=object)
         yield pd.concat([batch.drop(columns="body").reset_index(drop=True), found], axis=1)
 

@@ -2,7 +2,7 @@
 
 Spark's own Protobuf functions need a jar that is not always deployed, so
 messages are encoded and decoded with the ``protobuf`` Python package inside
-``mapInPandas``: Spark partitions the work and moves rows in Arrow batches,
+``mapInArrow`` and ``mapInPandas``: Spark partitions the work and moves rows in Arrow batches,
 and each task only converts its own messages.
 
 Message layout (proto3)::
@@ -23,11 +23,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyline.sources.json_orders import DISH
 
+#: Orders held as Python objects at once, as they take far more memory than their messages.
+STEP_ORDERS = 500
+
 DECODED_SCHEMA = (
     "log_offset long, order_key string, user_id string, address_id string, payment string, "
     f"details struct<id:string,datetime:long,dishes:array<{DISH}>>"
@@ -86,13 +90,13 @@ def _seq(v):
     return [] if v is None else list(v)
 
 
-def _encode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Order = order_message_class()
-    for pdf in batches:
+    for rows in (batch.slice(start, STEP_ORDERS) for batch in batches for start in range(0, len(batch), STEP_ORDERS)):
         out = []
-        for row in pdf.itertuples(index=False):
-            msg = Order(user_id=row.user_id or "", address_id=row.address_id or "", payment=row.payment or "")
-            d = row.details
+        for row in rows.to_pylist():
+            msg = Order(user_id=row["user_id"] or "", address_id=row["address_id"] or "", payment=row["payment"] or "")
+            d = row["details"]
             if d is not None:
                 msg.details.id = d["id"] or ""
                 msg.details.datetime_ms = int(d["datetime"]) if d["datetime"] is not None else 0
@@ -105,12 +109,13 @@ def _encode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         x.ingredients.add(id=ing["id"] or "", name=ing["name"] or "", quantity=ing["quantity"] or 0,
                                           unit=ing["unit"] or "")
             out.append(msg.SerializeToString())
-        yield pd.DataFrame({"log_offset": pdf["log_offset"], "order_key": pdf["order_key"], "message": out})
+        yield pa.record_batch([rows["log_offset"], rows["order_key"], pa.array(out, pa.binary())],
+                              names=["log_offset", "order_key", "message"])
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Order = order_message_class()
-    for pdf in batches:
+    for pdf in (batch[start:start + STEP_ORDERS] for batch in batches for start in range(0, len(batch), STEP_ORDERS)):
         rows = []
         for off, key, raw in zip(pdf["log_offset"], pdf["order_key"], pdf["message"]):
             msg = Order.FromString(bytes(raw))
@@ -140,7 +145,7 @@ def encode_orders(orders: DataFrame) -> DataFrame:
         "log_offset", "order_key", "user_id", "address_id", "payment",
         F.col("details").withField("datetime", F.unix_millis("details.datetime")).alias("details"),
     )
-    return prepared.mapInPandas(_encode_batches, "log_offset long, order_key string, message binary")
+    return prepared.mapInArrow(_encode_batches, "log_offset long, order_key string, message binary")
 
 
 def decode_orders(messages: DataFrame) -> DataFrame:

@@ -112,3 +112,13 @@ def test_one_order_in_several_feeds(spark):
                         "a": feed((1, 5, "x"), (2, 4, "y"), (3, 1, None), (4, 1, "")), "c": feed((9, 3, "y"))}).collect()
     assert sorted((r.feed, r.log_offset) for r in got) == [
         ("a", 3), ("a", 4), ("b", 1), ("b", 3), ("b", 4), ("c", 9)]
+
+
+def test_orders_are_decoded_in_small_steps():
+    import pandas as pd
+
+    from keyline.sources import protobuf_orders
+
+    messages = pd.DataFrame({"log_offset": range(1200), "order_key": "k", "message": b""})
+    steps = [len(rows) for rows in protobuf_orders._decode_batches(iter([messages]))]
+    assert sum(steps) == 1200 and max(steps) <= protobuf_orders.STEP_ORDERS
