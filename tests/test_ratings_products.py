@@ -106,3 +106,12 @@ def test_busy_users_count_in_full(spark):
     ratings_log = spark.createDataFrame(rows, "user_id string, product_id string, score int")
     for block in (7, 1000):
         assert {tuple(row) for row in ratings.neighbours(ratings_log, block_likes=block).collect()} == want
+
+
+def test_sketches_are_made_after_products_are_dealt_to_tasks(spark):
+    log = spark.range(6000).selectExpr("concat('p', id % 3) AS product_id", "concat('u', id % 1000) AS user_id")
+    found = ratings.distinct_raters(log)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
+    for row in found.collect():
+        assert row.ratings == 2000 and abs(row.estimated_users - 1000) <= 50
