@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.operators.ordered import Blocks, Running, running, time_block
+from keyline.operators.ordered import Blocks, Running, block_rows, enough_tasks, running, time_block
 
 ASOF = "_asof"
 
@@ -38,7 +38,8 @@ def asof_lookup(
     version from an earlier block is carried in from a small per-block table,
     so a hot key is split over many tasks.
     """
-    stream_cols = stream.columns
+    # The key and the time are columns of their own already.
+    stream_cols = [c for c in stream.columns if c not in (stream_key, stream_ts)]
     marks = [F.col(deleted).cast("boolean")] if deleted else [F.lit(False)]
     version = F.struct(*[F.col(c) for c in payload], marks[0].alias("_deleted"))
     t = table.select(
@@ -63,8 +64,11 @@ def asof_lookup(
         ["_key"],
         ["_t", "_kind", "_o"],
         time_block("_t", block_ms),
+        tasks=enough_tasks(stream.sparkSession, block_rows(block_ms)),
     )
-    return both.where(F.col("_kind") == 1).select(*[F.col("_row")[c].alias(c) for c in stream_cols], ASOF)
+    own = {stream_key: F.col("_key"), stream_ts: F.col("_t")}
+    return both.where(F.col("_kind") == 1).select(
+        *[own.get(c, F.col("_row")[c]).alias(c) for c in stream.columns], ASOF)
 
 
 def asof_join(stream: DataFrame, table: DataFrame, *, payload: list[str], **how) -> DataFrame:

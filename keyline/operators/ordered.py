@@ -18,13 +18,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
 
-#: How time is cut into blocks: a length in milliseconds, or the first times (in milliseconds) of all blocks but the first.
+#: How time (or a log) is cut into blocks: a length in milliseconds (offsets), or the first ones of all blocks but the first.
 Blocks = int | list[int]
+#: Rows of a balanced block, and tasks for each.
+BLOCK_ROWS = 2_000_000
+BLOCK_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -45,9 +48,9 @@ class Running:
         return F.col(self.value) if isinstance(self.value, str) else self.value
 
 
-def offset_block(offset: str = "log_offset", size: int = 1 << 20) -> Column:
-    """Blocks of ``size`` consecutive offsets: at most ``size`` rows per key."""
-    return F.floor(F.col(offset) / F.lit(size))
+def offset_block(offset: str = "log_offset", blocks: Blocks = 1 << 20) -> Column:
+    """Blocks of consecutive offsets, of one length or between given limits (see :func:`balanced_offsets`)."""
+    return millis_block(F.col(offset), blocks)
 
 
 def time_block(ts: str | Column, blocks: Blocks) -> Column:
@@ -129,6 +132,7 @@ def running(
     reverse: bool = False,
     peers: bool = False,
     keep_block: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add running aggregates along ``order`` within ``keys``.
 
@@ -136,7 +140,8 @@ def running(
     or :func:`time_block` on the first order column).  With ``reverse`` the
     aggregates run from the end backwards (e.g. "the next value").  ``keys``
     may be empty for one global order; then only the small per-block table is
-    ordered on one task.  Key columns must not be null.
+    ordered on one task.  Key columns must not be null.  ``tasks`` is the number
+    of tasks that blocks are dealt to, if not Spark's own (see :func:`enough_tasks`).
     """
     sort = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     order_struct = F.struct(*[F.col(c) for c in order])
@@ -170,7 +175,8 @@ def running(
         *part, *[_across(s.how, F.col(f"_b_{s.out}"), wb).alias(f"_c_{s.out}") for s in specs]
     )
 
-    joined = data.join(carry, on=part, how="left")
+    dealt = data if tasks is None else data.repartition(tasks, *part)
+    joined = dealt.join(carry, on=part, how="left")
     out = joined
     for s in specs:
         inner = _within(s.how, s.column(), frames[s.out])
@@ -179,17 +185,38 @@ def running(
     return out if keep_block else out.drop(BLOCK)
 
 
-def balanced_blocks(df: DataFrame, ts: str, *, rows_per_block: int = 2_000_000, most: int = 4096) -> Blocks:
+def enough_tasks(spark: SparkSession, rows: int) -> int | None:
+    """Tasks for sorting ``rows`` rows in bounded memory each, or none if Spark's own number of them is enough."""
+    tasks = -(-rows * BLOCK_TASKS // BLOCK_ROWS)
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def block_rows(blocks: Blocks) -> int:
+    """About how many rows balanced blocks were made for, or 0 for blocks of one length."""
+    return 0 if isinstance(blocks, int) else (len(blocks) + 1) * BLOCK_ROWS
+
+
+def balanced_blocks(df: DataFrame, ts: str, *, rows_per_block: int = BLOCK_ROWS, most: int = 4096) -> Blocks:
     """Time blocks that hold about ``rows_per_block`` rows of ``df`` each, however unevenly its times are spread.
 
     A small aggregate gives the count and time span.  Where more than one block is needed, their limits are approximate
     quantiles of all times, at most ``most``, so a burst is cut into many blocks and a stray time far away costs nothing.
     """
-    ms = F.unix_millis(F.col(ts))
-    rows, first, last = df.agg(F.count(ms), F.min(ms), F.max(ms)).first()
+    return _balanced(df, F.unix_millis(F.col(ts)), 86_400_000, rows_per_block, most)
+
+
+def balanced_offsets(
+    df: DataFrame, offset: str = "log_offset", *, rows_per_block: int = BLOCK_ROWS, most: int = 4096
+) -> Blocks:
+    """:func:`balanced_blocks` of offsets.  Offsets may have gaps, so blocks of one length could hold a few rows each."""
+    return _balanced(df, F.col(offset), 1 << 20, rows_per_block, most)
+
+
+def _balanced(df: DataFrame, place: Column, least: int, rows_per_block: int, most: int) -> Blocks:
+    rows, first, last = df.agg(F.count(place), F.min(place), F.max(place)).first()
     count = min(most, -(-rows // rows_per_block))
     if count < 2:
-        return max(last - first, 86_400_000) + 1 if rows else 86_400_000
+        return max(last - first, least) + 1 if rows else least
     shares = [k / count for k in range(1, count)]
-    limits = df.agg(F.percentile_approx(ms, shares, 10 * count)).first()[0]
+    limits = df.agg(F.percentile_approx(place, shares, 10 * count)).first()[0]
     return sorted(set(limits))

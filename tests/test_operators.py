@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyline.operators.joins import asof_join
-from keyline.operators.ordered import Running, balanced_blocks, offset_block, running, time_block
+from keyline.operators.ordered import Running, balanced_blocks, balanced_offsets, offset_block, running, time_block
 from keyline.operators.sessions import sessionize
 from keyline.operators.tables import latest_per_key
 
@@ -199,6 +199,27 @@ def test_blocks_are_alike_in_a_burst_with_a_stray_time(spark):
     assert isinstance(balanced_blocks(times, "ts"), int) and isinstance(balanced_blocks(times.limit(0), "ts"), int)
 
 
+def test_offset_blocks_hold_alike_many_rows_in_a_log_with_gaps(spark):
+    log = spark.range(10_000).selectExpr("id * 5000 AS log_offset")
+    limits = balanced_offsets(log, rows_per_block=1000)
+    sizes = [r["count"] for r in log.groupBy(offset_block("log_offset", limits)).count().collect()]
+    assert sum(sizes) == 10_000 and 9 <= len(sizes) <= 11 and max(sizes) < 1500
+
+
+def test_versions_of_a_large_log_are_looked_up_in_more_tasks(spark):
+    rows = spark.range(2000).selectExpr("concat('k', id % 7) AS k", "timestamp_millis(id * 1000) AS ts", "id AS off")
+    table = rows.where("off % 50 < 7").withColumn("name", F.col("off").cast("string"))
+
+    def found(blocks):
+        return asof_join(rows, table, stream_key="k", stream_ts="ts", stream_order="off", table_key="k", table_ts="ts",
+                         table_order="off", payload=["name"], block_ms=blocks)
+
+    # Limits stand for about two million rows each.
+    many = found([k * 100_000 for k in range(1, 20)])
+    assert many.rdd.getNumPartitions() >= 80
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, found(86_400_000).collect()))
+
+
 def test_sessions_over_uneven_blocks(spark):
     rows = [(k, "a" if k % 3 else "b", k * k * 1000) for k in range(300)]
     df = spark.createDataFrame(rows, "off long, k string, ms long").withColumn("ts", F.timestamp_millis("ms"))
