@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.times import utc_timestamp
-from keyline.sources.logs import read_table
-from keyline.sources.sinks import is_complete
+from keyline.operators.ordered import enough_tasks
+from keyline.sources.logs import dedupe_log, read_table
+from keyline.sources.sinks import batch_folder, is_complete, list_batch_ids, write_batch
 
 
 def drop_redeliveries(stream: DataFrame) -> DataFrame:
@@ -23,6 +24,31 @@ def drop_redeliveries(stream: DataFrame) -> DataFrame:
     return placed.dropDuplicatesWithinWatermark(["log_offset"]).drop("_position")
 
 
+def previous_snapshot(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What the latest complete batch before ``batch_id`` wrote under ``path``."""
+    earlier = [i for i in list_batch_ids(spark, path) if i < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(path, max(earlier)))
+
+
+def new_records(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """A micro-batch of a log without redeliveries, for jobs that write batch by batch.
+
+    As with :func:`drop_redeliveries`, a record is new if its offset comes after all those of earlier batches.  The folder
+    ``seen`` keeps the last offset of every batch, so no state is written for single records, and a retried batch gets
+    the same rows again.
+    """
+    spark = batch.sparkSession
+    before = previous_snapshot(spark, seen, batch_id, "latest long, records long").first()
+    last = F.lit(before["latest"] if before else None).cast("long")
+    write_batch(batch.agg(F.greatest(F.max("log_offset"), last).alias("latest"), F.count(F.lit(1)).alias("records")),
+                seen, batch_id)
+    records = spark.read.schema("latest long, records long").parquet(batch_folder(seen, batch_id)).first()["records"]
+    later = F.coalesce(F.col("log_offset") > last, F.lit(True))
+    return dedupe_log(batch.where(later), tasks=enough_tasks(spark, records))
+
+
 def folders(base: str) -> dict[str, str]:
     """Standard sub-folders of one streaming job's run folder."""
     return {
@@ -33,6 +59,8 @@ def folders(base: str) -> dict[str, str]:
         "stage_checkpoint": f"{base}/stage_checkpoint",
         "target": f"{base}/target",
         "start": f"{base}/start",
+        "seen": f"{base}/seen",
+        "seen_updates": f"{base}/seen_updates",
     }
 
 

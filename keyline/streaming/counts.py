@@ -19,7 +19,7 @@ from keyline.plans import products as catalogue
 from keyline.session import materialize, run_folder
 from keyline.sources.logs import read_table_stream
 from keyline.sources.sinks import batch_writer, list_batch_ids, read_batches, read_compacted, write_batch
-from keyline.streaming.common import drop_redeliveries, folders
+from keyline.streaming.common import drop_redeliveries, folders, new_records
 from keyline.streaming.runner import run_with_restarts
 
 
@@ -110,17 +110,18 @@ def favourite_meal_count_stream(
         return latest_per_key(rows, [key], ["batch_id"]).drop("batch_id")
 
     def count(batch: DataFrame, batch_id: int) -> None:
+        accepted = meals.accepted(new_records(batch, f["seen"], batch_id)).persist()
         users, touched = meal_count_changes(
-            batch.persist(), earlier(f["stage"], batch_id, USER_SCHEMA, "user_name"),
+            accepted, earlier(f["stage"], batch_id, USER_SCHEMA, "user_name"),
             earlier(f["output"], batch_id, MEAL_SCHEMA, "meal"))
         write_batch(users, f["stage"], batch_id)
         write_batch(touched, f["output"], batch_id)
-        batch.unpersist()
+        accepted.unpersist()
 
     def start():
-        updates = drop_redeliveries(read_table_stream(spark, tables_dir, "profile_updates", files_per_batch=files_per_batch))
+        updates = read_table_stream(spark, tables_dir, "profile_updates", files_per_batch=files_per_batch)
         return (
-            meals.accepted(updates).writeStream.foreachBatch(count)
+            updates.writeStream.foreachBatch(count)
             .option("checkpointLocation", f["checkpoint"])
             .queryName("favourite_meal_count_stream")
             .trigger(availableNow=True)

@@ -14,7 +14,7 @@ from keyline.plans import sales, trucks
 from keyline.session import run_folder
 from keyline.sources.logs import read_table_stream
 from keyline.sources.sinks import read_batches, write_batch
-from keyline.streaming.common import drop_redeliveries, folders, latest_at_first_start
+from keyline.streaming.common import folders, latest_at_first_start, new_records
 from keyline.streaming.runner import run_with_restarts
 
 
@@ -28,7 +28,7 @@ def _route_orders(
     """Route the orders behind offset ``after`` (all if none) into the error and notification outputs."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = trucks.decode(batch).persist()
+        decoded = trucks.decode(new_records(batch, f["seen"], batch_id)).persist()
         write_batch(trucks.route(decoded), f["output"], batch_id, partition_by=["route"])
         write_batch(decoded.where(F.col("reason").isNotNull()), f["quarantine"], batch_id)
         decoded.unpersist()
@@ -38,7 +38,7 @@ def _route_orders(
         if after is not None:
             orders = orders.where(F.col("log_offset") > after)
         return (
-            drop_redeliveries(orders).writeStream.foreachBatch(write)
+            orders.writeStream.foreachBatch(write)
             .option("checkpointLocation", f["checkpoint"])
             .queryName(job)
             .trigger(availableNow=True)
@@ -79,11 +79,13 @@ def order_to_sale_stream(
     """Turn unpaid meal orders into sales continuously, each sale written once."""
     f = folders(base or run_folder(spark, "order_to_sale_stream"))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(sales.sales(new_records(batch, f["seen"], batch_id)), f["output"], batch_id)
+
     def start():
-        orders = drop_redeliveries(read_table_stream(spark, tables_dir, "meal_orders", files_per_batch=files_per_batch))
+        orders = read_table_stream(spark, tables_dir, "meal_orders", files_per_batch=files_per_batch)
         return (
-            sales.sales(orders)
-            .writeStream.foreachBatch(lambda b, i: write_batch(b, f["output"], i))
+            orders.writeStream.foreachBatch(write)
             .option("checkpointLocation", f["checkpoint"])
             .queryName("order_to_sale_stream")
             .trigger(availableNow=True)

@@ -12,27 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.numbers import mean_round_up
-from keyline.operators.ordered import Running, offset_block, running
+from keyline.operators.ordered import Running, balanced_offsets, block_rows, enough_tasks, offset_block, running
 from keyline.operators.tables import latest_per_key
 from keyline.plans import products as catalogue
 from keyline.session import run_folder
 from keyline.sources.logs import read_table_stream
-from keyline.sources.sinks import batch_folder, list_batch_ids, read_batches, write_batch
-from keyline.streaming.common import drop_redeliveries, folders
+from keyline.sources.sinks import list_batch_ids, read_batches, write_batch
+from keyline.streaming.common import folders, new_records, previous_snapshot
 from keyline.streaming.runner import run_with_restarts
 
 PRODUCT_TABLE_SCHEMA = (
     "product_key string, product_id string, name string, price float, vendor string, zone string, log_offset long"
 )
 
-
-def previous_snapshot(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    earlier = [i for i in list_batch_ids(spark, path) if i < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(path, max(earlier)))
-
-
 PRODUCT_CHANGE_SCHEMA = PRODUCT_TABLE_SCHEMA + ", deleted boolean"
 
 
@@ -113,13 +105,13 @@ def product_table_upsert(
     f = folders(base or run_folder(spark, "product_table_upsert"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        conformed = catalogue.conform(batch).persist()
+        conformed = catalogue.conform(new_records(batch, f["seen"], batch_id)).persist()
         write_batch(conformed.where(F.col("status").isin("invalid", "no_key")), f["quarantine"], batch_id)
         write_batch(product_changes(conformed), f["target"], batch_id)
         conformed.unpersist()
 
     def start():
-        updates = drop_redeliveries(read_table_stream(spark, tables_dir, "products", files_per_batch=files_per_batch))
+        updates = read_table_stream(spark, tables_dir, "products", files_per_batch=files_per_batch)
         return (
             updates.writeStream.foreachBatch(merge)
             .option("checkpointLocation", f["checkpoint"])
@@ -141,35 +133,23 @@ def batch_changes(totals: DataFrame, batch: DataFrame, keep: tuple[str, ...] = (
 
     Returns the batch's changes (one row per rating, with its columns in ``keep``) and the new totals.
     """
+    blocks = balanced_offsets(batch)
+    # The totals come before the first offset, so the sums go on from them.
+    steps = totals.select("product_id", F.lit(-1).cast("long").alias("log_offset"), "n", "s").unionByName(
+        batch.select("product_id", "log_offset", *keep, F.lit(1).cast("long").alias("n"), F.col("score").cast("long").alias("s")),
+        allowMissingColumns=True)
     run = running(
-        batch.select("product_id", "log_offset", *keep, F.col("score").cast("long").alias("_score")),
-        [Running("_n", F.lit(1), "count"), Running("_s", "_score", "sum")],
+        steps,
+        [Running("_n", "n", "sum"), Running("_s", "s", "sum")],
         ["product_id"],
         ["log_offset"],
-        offset_block("log_offset"),
-    )
-    base = totals.select("product_id", F.col("n").alias("_bn"), F.col("s").alias("_bs"))
-    joined = run.join(base, "product_id", "left").select(
-        "product_id",
-        "log_offset",
-        *keep,
-        (F.col("_n") + F.coalesce("_bn", F.lit(0))).alias("n"),
-        (F.col("_s") + F.coalesce("_bs", F.lit(0))).alias("s"),
-    )
-    changes = joined.select(
-        "product_id", "log_offset", *keep, mean_round_up(F.col("s"), F.col("n")).alias("score"), F.col("n").cast("int").alias("ratings")
-    )
-    batch_totals = batch.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("bn"), F.sum(F.col("score").cast("long")).alias("bs")
-    )
-    new_totals = (
-        totals.join(batch_totals, "product_id", "full")
-        .select(
-            "product_id",
-            (F.coalesce("n", F.lit(0)) + F.coalesce("bn", F.lit(0))).alias("n"),
-            (F.coalesce("s", F.lit(0)) + F.coalesce("bs", F.lit(0))).alias("s"),
-        )
+        offset_block("log_offset", blocks),
+        tasks=enough_tasks(batch.sparkSession, block_rows(blocks)),
     )
+    changes = run.where(F.col("log_offset") >= 0).select(
+        "product_id", "log_offset", *keep, mean_round_up(F.col("_s"), F.col("_n")).alias("score"),
+        F.col("_n").cast("int").alias("ratings"))
+    new_totals = steps.groupBy("product_id").agg(F.sum("n").alias("n"), F.coalesce(F.sum("s"), F.lit(0)).alias("s"))
     return changes, new_totals
 
 
@@ -187,15 +167,16 @@ def write_rating_changelog(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         totals = previous_snapshot(spark, totals_path, batch_id, TOTALS_SCHEMA)
-        changes, new_totals = batch_changes(totals, batch.persist())
+        rated = new_records(batch, f["seen"], batch_id).persist()
+        changes, new_totals = batch_changes(totals, rated)
         write_batch(changes, f["output"], batch_id)
         write_batch(new_totals, totals_path, batch_id)
-        batch.unpersist()
+        rated.unpersist()
 
     def start():
-        ratings = drop_redeliveries(read_table_stream(spark, tables_dir, "ratings", files_per_batch=files_per_batch))
+        ratings = read_table_stream(spark, tables_dir, "ratings", files_per_batch=files_per_batch)
         return (
-            ratings.writeStream.foreachBatch(append)
+            ratings.select("product_id", "log_offset", "score").writeStream.foreachBatch(append)
             .option("checkpointLocation", f["checkpoint"])
             .queryName("write_rating_changelog")
             .trigger(availableNow=True)
@@ -207,7 +188,11 @@ def write_rating_changelog(
 
 
 def read_compacted_changelog(spark: SparkSession, path: str) -> DataFrame:
-    """The changelog compacted to the row with the highest offset per product."""
-    return latest_per_key(read_batches(spark, path).drop("batch_id"), ["product_id"], ["log_offset"]).select(
+    """The changelog compacted to the row with the highest offset per product.
+
+    A rating that a later batch counts once more was delivered again, so its row of the first batch stays.
+    """
+    changes = read_batches(spark, path).withColumn("_first", -F.col("batch_id")).drop("batch_id")
+    return latest_per_key(changes, ["product_id"], ["log_offset", "_first"]).select(
         "product_id", "score", "ratings"
     )

@@ -259,3 +259,19 @@ def test_routing_from_a_start_in_the_past(spark, tables):
     assert_same_rows(outputs.order_routing_from_latest(spark, tables), tables, trucks.ORDER_ROUTING_FROM_LATEST_SQL)
     everything = outputs.order_routing_from_latest(spark, tables, started_at="2020-01-01 00:00:00")
     assert everything.count() == trucks.order_routing(spark, tables).count()
+
+
+def _delivered_again(spark, rows, schema, out, name):
+    """A log in three segments; the second and third also bring the first record again.  Made up for the test."""
+    for i, part in enumerate((rows[:2], rows[:1] + rows[2:4] + rows[2:3], rows[:1] + rows[4:])):
+        spark.createDataFrame(part, schema).selectExpr(
+            "*", "timestamp_millis(1772323200000 + log_offset) AS record_ts").coalesce(1).write.parquet(f"{out}/{name}-{i}.parquet")
+
+
+def test_changelog_keeps_no_state_for_single_ratings(spark):
+    out, base = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    rows = [(0, "P1", 2), (128, "P2", 5), (256, "P1", 4), (384, "P1", 5), (512, "P2", 1), (640, "P3", 3)]
+    _delivered_again(spark, rows, "log_offset long, product_id string, score int", out, "ratings")
+    got = table_streams.write_rating_changelog(spark, out, base=base, files_per_batch=1)
+    assert sorted(map(tuple, got.collect())) == [("P1", 3.67, 3), ("P2", 3.0, 2), ("P3", 3.0, 1)]
+    assert not os.path.exists(f"{base}/checkpoint/state")
