@@ -27,10 +27,10 @@ from keyline.plans import products as catalogue
 from keyline.session import run_folder
 from keyline.sources.logs import read_table_stream
 from keyline.sources.sinks import batch_writer, read_batches, write_batch
-from keyline.streaming.common import drop_redeliveries, folders
+from keyline.streaming.common import folders, new_records, previous_snapshot
 from keyline.streaming.live_sessions import SESSION_STATE, LiveSessions
 from keyline.streaming.runner import run_for, run_with_restarts
-from keyline.streaming.tables import TOTALS_SCHEMA, batch_changes, previous_snapshot
+from keyline.streaming.tables import TOTALS_SCHEMA, batch_changes
 
 VERSION_SCHEMA = "product_key string, record_ts timestamp, log_offset long, name string, deleted boolean"
 SCORE_SCHEMA = "log_offset long, product_id string, score double, name string"
@@ -49,25 +49,25 @@ def rating_score_details_stream(
     f = folders(base or run_folder(spark, "rating_score_details_stream"))
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.where("is_update").select(
-            "product_key", "record_ts", "log_offset", "name", "deleted"), f["stage"], batch_id)
+        updates = batch.where("is_update").select("product_key", "record_ts", "log_offset", "name", "deleted")
+        write_batch(new_records(updates, f["seen_updates"], batch_id), f["stage"], batch_id)
         versions = read_batches(spark, f["stage"], VERSION_SCHEMA).where(F.col("batch_id") <= batch_id)
         totals = previous_snapshot(spark, f["target"], batch_id, TOTALS_SCHEMA)
-        rated = batch.where("NOT is_update").select("product_id", "record_ts", "log_offset", "score")
+        ratings = batch.where("NOT is_update").select("product_id", "record_ts", "log_offset", "score")
+        rated = new_records(ratings, f["seen"], batch_id).persist()
         changes, new_totals = batch_changes(totals, rated, keep=("record_ts",))
         details = asof_join(
-            changes, versions, payload=["name"], deleted="deleted",
+            changes.drop("ratings"), versions, payload=["name"], deleted="deleted",
             stream_key="product_id", stream_ts="record_ts", stream_order="log_offset",
             table_key="product_key", table_ts="record_ts", table_order="log_offset",
             block_ms=balanced_blocks(rated, "record_ts"))
         write_batch(details.select("log_offset", "product_id", "score", "name"), f["output"], batch_id)
         write_batch(new_totals, f["target"], batch_id)
-        batch.unpersist()
+        rated.unpersist()
 
     def start():
-        ratings = drop_redeliveries(read_table_stream(spark, tables_dir, "ratings", files_per_batch=files_per_batch))
-        updates = drop_redeliveries(read_table_stream(spark, tables_dir, "products", files_per_batch=files_per_batch))
+        ratings = read_table_stream(spark, tables_dir, "ratings", files_per_batch=files_per_batch)
+        updates = read_table_stream(spark, tables_dir, "products", files_per_batch=files_per_batch)
         changed = catalogue.table_records(catalogue.conform(updates)).select(
             F.lit(True).alias("is_update"), "product_key", "record_ts", "log_offset", "name",
             (F.col("status") == "tombstone").alias("deleted"))

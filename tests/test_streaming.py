@@ -275,3 +275,18 @@ def test_changelog_keeps_no_state_for_single_ratings(spark):
     got = table_streams.write_rating_changelog(spark, out, base=base, files_per_batch=1)
     assert sorted(map(tuple, got.collect())) == [("P1", 3.67, 3), ("P2", 3.0, 2), ("P3", 3.0, 1)]
     assert not os.path.exists(f"{base}/checkpoint/state")
+
+
+def test_score_details_stream_keeps_no_state_for_single_records(spark):
+    from keyline.streaming import keyed
+
+    out, base = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    rows = [(10, "P1", 2), (128, "P1", 5), (256, "P1", 4), (384, "P1", 5), (512, "P1", 1)]
+    _delivered_again(spark, rows, "log_offset long, product_id string, score int", out, "ratings")
+    updates = [(k, "P1", "P1", f"Soup {k}") for k in (0, 5, 200, 300, 500)]
+    _delivered_again(spark, updates, "log_offset long, product_key string, product_id string, name string", out, "products")
+    got = keyed.rating_score_details_stream(spark, out, base=base, files_per_batch=1)
+    assert sorted(map(tuple, got.collect())) == [
+        (10, "P1", 2.0, "Soup 5"), (128, "P1", 3.5, "Soup 5"), (256, "P1", 3.67, "Soup 200"), (384, "P1", 4.0, "Soup 300"),
+        (512, "P1", 3.4, "Soup 500")]
+    assert not os.path.exists(f"{base}/checkpoint/state")
