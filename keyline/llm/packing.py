@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.llm.encoding import text_encoder
+from keyline.llm.encoding import text_encoder, text_slices
 from keyline.llm.staging import read_documents, staged
 
 CAPACITY = 2048
@@ -103,8 +103,7 @@ def _pieces(tokenizer: str, capacity: int):
         encoder, task = text_encoder(tokenizer), TaskContext.get().partitionId()
         numbers = [0] * (capacity + 1)
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                some = batch.slice(at, 200)
+            for some in text_slices(batch):
                 rows = []
                 for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder.encode(some["text"].to_pylist())):
                     ids = memoryview(ids + end)

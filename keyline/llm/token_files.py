@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.llm.encoding import text_encoder
+from keyline.llm.encoding import text_encoder, text_slices
 from keyline.llm.staging import read_documents
 from keyline.session import run_folder
 
@@ -101,8 +101,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
                 "byte_ends": ends, "frames": bytes(frames), "dictionary_hash": checksum}], schema=SHARDS)
 
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                some = batch.slice(at, 200)
+            for some in text_slices(batch):
                 for doc_id, ids in zip(some["doc_id"].to_pylist(), _ids(some["text"].to_pylist(), tokenizer)):
                     frames += compressor.compress(ids)
                     doc_ids.append(doc_id)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyline.llm import (chat_format, exact_dedup, line_dedup, mixing, nearest, ngram_join, packing, secrets,
+from keyline.llm import (chat_format, encoding, exact_dedup, line_dedup, mixing, nearest, ngram_join, packing, secrets,
                          token_files, toxicity)
 from keyline.llm.components import connected_components
 from keyline.llm.encoding import text_encoder
@@ -97,6 +97,21 @@ def test_encoder_equals_whole_texts():
         assert text_encoder(path).encode(texts) == expected
 
 
+def test_encoder_remembers_words_without_their_punctuation(monkeypatch):
+    # Made-up words of all Latin-1 letters; so few are remembered that the encoder forgets them between calls.
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 300)
+    source, letters = random.Random(2), [chr(k) for k in range(0x41, 0x100) if chr(k).isalpha()]
+    words = ["".join(source.choices(letters, k=source.randrange(1, 9))) for _ in range(400)]
+    texts = [" ".join(source.choice(words) + source.choice(["", ".", ",", "!?"]) for _ in range(40)) + "\nend"
+             for _ in range(60)]
+    for path in (BYTES, WORDS):
+        whole, encoder = Tokenizer.from_file(path), encoding.TextEncoder(path)
+        for at in range(0, len(texts), 5):
+            expected = whole.encode_batch(texts[at:at + 5], add_special_tokens=False)
+            assert encoder.encode(texts[at:at + 5]) == [np.array(one.ids, "<u4").tobytes() for one in expected]
+            assert len(encoder.words) <= 300 and not any(word[-1:] in (".", ",") and len(word) > 1 for word in encoder.words)
+
+
 def test_repeated_lines(docs):
     got = {row["doc_id"]: row for row in line_dedup.remove_repeated_lines(docs).collect()}
     assert got[9]["text"] == "first\nlast" and got[9]["removed_lines"] == 3
