daily_short_trips_stream: pair trips batch by batch, not record by record

Symptom: The job spent most of its time in the state store: 1,414 JVM CPU seconds for 7.0 million trip records (0.22 GB).
Evidence: Spark's event log shows 671 s in the stream join, 256 s in removing redeliveries and 468 s in a further batch that only scans all state to clean it up.
Fix: Each micro-batch is joined as a whole with the earlier records that are still in time, kept as one Parquet folder per batch; the watermark is still two days. Checkpoints of the former version can't be continued.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1518 -> 406 s, shuffle 0.41 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 117 MB; at 6 GB of input CPU 3819 -> 923 s, shuffle 2.40 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.81 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 101 -> 336 MB; with hot keys, at 1 GB of input CPU 1326 -> 512 s, shuffle 0.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 101 -> 117 MB.

@@ -1,16 +1,16 @@
 """Event-time streaming jobs: trip counts and fryer sessions with watermarks.
 
-Short trips run as two queries.  Spark only allows a stream-stream join in
-append mode, and the pair's time (the later of two times) carries no
-watermark, so the first query stages the joined pairs as Parquet and the
-second reads the stage as a stream, sets a watermark with the one-hour grace
-and counts per store and day, publishing count updates keyed by store and
-window.
+Short trips run as two queries.  The first pairs the records of each
+micro-batch with each other and with earlier ones that are still in time, and
+stages the pairs as Parquet.  The second reads the stage as a stream, sets a
+watermark with the one-hour grace and counts per store and day, publishing
+count updates keyed by store and window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +20,56 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keyline.plans import fryers, trips
 from keyline.session import run_folder
 from keyline.sources.logs import read_table_stream
-from keyline.sources.sinks import batch_writer, read_batches, read_compacted
-from keyline.streaming.common import folders
+from keyline.sources.sinks import batch_folder, batch_writer, read_batches, read_compacted, write_batch
+from keyline.streaming.common import folders, previous_snapshot
 from keyline.streaming.live_sessions import SESSION_STATE, LiveSessions
 from keyline.streaming.runner import run_with_restarts
 
 # Pair inputs wait this long behind the newest event time.  A pair counts until its day's window and grace end, so
 # records up to 25 hours and a pairing interval late are still needed.
-PAIR_WATERMARK = "2 days"
+PAIR_WATERMARK = timedelta(days=2)
+RECORD_SCHEMA = (
+    "is_arrival boolean, log_offset long, trip_id string, event_ts timestamp, vehicle_id string, store_id string, "
+    "is_new boolean"
+)
 PAIR_SCHEMA = (
     "dep_offset long, arr_offset long, trip_id string, vehicle_id string, store_id string, trip_date date, "
     "trip_start_time int, duration long, trip_time timestamp"
 )
 
 
+def _new_pairs(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The pairs that a micro-batch of departures and arrivals adds.
+
+    The folder ``seen`` keeps, for every batch, its records and the earlier ones that could still pair.  The watermark is
+    ``PAIR_WATERMARK`` behind the log whose newest event is older.  Records behind it are dropped, and so are those
+    delivered before.
+    """
+    spark = batch.sparkSession
+    seen_before = previous_snapshot(spark, seen, batch_id, RECORD_SCHEMA)
+    newest = [row[0] for row in seen_before.groupBy("is_arrival").agg(
+        F.unix_millis(F.max("event_ts")).alias("newest")).select("newest").collect()]
+    watermark = datetime.fromtimestamp(0, timezone.utc)
+    if len(newest) == 2:
+        watermark = max(watermark, watermark + timedelta(milliseconds=min(newest)) - PAIR_WATERMARK)
+    records = batch.where(F.col("event_ts") > F.lit(watermark)).dropDuplicates(["is_arrival", "log_offset"]) \
+        .withColumn("is_new", F.lit(True))
+    if newest:
+        pairing = timedelta(milliseconds=trips.PAIR_WINDOW_MS)
+        waiting = seen_before.where(F.col("event_ts") >= F.lit(watermark - pairing)).withColumn("is_new", F.lit(False))
+        records = records.join(waiting, ["is_arrival", "log_offset"], "left_anti").unionByName(waiting)
+    write_batch(records, seen, batch_id)
+
+    # Staged pairs have neither a vehicle type nor a position in the log, so the records don't keep what these come from.
+    records = spark.read.schema(RECORD_SCHEMA).parquet(batch_folder(seen, batch_id)).withColumns(
+        {"vehicle_type": F.lit(None).cast("string"), "record_ts": F.lit(None).cast("timestamp")})
+    departures, arrivals = records.where("NOT is_arrival"), records.where("is_arrival")
+    found = trips.pairs(departures.where("is_new"), arrivals)
+    if newest:
+        found = found.unionByName(trips.pairs(departures.where("NOT is_new"), arrivals.where("is_new")))
+    return found
+
+
 def daily_short_trips_stream(
     spark: SparkSession, tables_dir: str, *, base: str | None = None, files_per_batch: int | None = None, runs: int = 2
 ) -> DataFrame:
@@ -41,25 +77,26 @@ def daily_short_trips_stream(
     f = folders(base or run_folder(spark, "daily_short_trips_stream"))
 
     def start_pairs():
-        def side(name):
+        def side(name, is_arrival, place):
             log = read_table_stream(spark, tables_dir, name, files_per_batch=files_per_batch)
-            timed = log.where(F.col("event_ts").isNotNull()).withWatermark("event_ts", PAIR_WATERMARK)
-            return timed.dropDuplicatesWithinWatermark(["log_offset"])
+            return log.where(F.col("event_ts").isNotNull()).select(
+                F.lit(is_arrival).alias("is_arrival"), "log_offset", "trip_id", "event_ts", place)
+
+        def stage(batch: DataFrame, batch_id: int) -> None:
+            pairs = _new_pairs(batch, f["seen"], batch_id)
+            write_batch(pairs.select(*[c.split(" ")[0] for c in PAIR_SCHEMA.split(", ")]), f["stage"], batch_id)
 
-        dep, arr = side("departures"), side("arrivals")
-        pairs = trips.pairs(dep, arr).select(*[c.split(" ")[0] for c in PAIR_SCHEMA.split(", ")])
+        departures, arrivals = side("departures", False, "vehicle_id"), side("arrivals", True, "store_id")
         return (
-            pairs.writeStream.format("parquet")
-            .option("path", f["stage"])
+            departures.unionByName(arrivals, allowMissingColumns=True).writeStream.foreachBatch(stage)
             .option("checkpointLocation", f["stage_checkpoint"])
             .queryName("short_trip_pairs")
-            .outputMode("append")
             .trigger(availableNow=True)
             .start()
         )
 
     def start_counts():
-        staged = spark.readStream.schema(PAIR_SCHEMA).parquet(f["stage"])
+        staged = spark.readStream.schema(PAIR_SCHEMA + ", batch_id long").parquet(f["stage"])
         counts = (
             staged.withWatermark("trip_time", trips.GRACE)
             .groupBy("store_id", F.window("trip_time", "1 day").alias("w"))

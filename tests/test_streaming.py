@@ -1,7 +1,9 @@
 """Streaming jobs read logs split into segments, stop and restart, and must equal the batch jobs."""
 
+import datetime as dt
 import os
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +88,34 @@ def test_trip_stream_within_bounds(spark, tables):
         assert lower.get(k, 0) <= got.get(k, 0) <= upper.get(k, 0)
 
 
+def test_trip_stream_pairs_across_runs_without_state_for_every_record(spark):
+    base, logs = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = ("log_partition int, log_offset long, record_ts timestamp, trip_id string, vehicle_id string, store_id string, "
+              "event_ts timestamp, vehicle_type string")
+
+    def append(name, segment, *rows):
+        data = [(0, offset, dt.datetime(2026, 3, 20), trip, "v", store, time, "van") for offset, trip, store, time in rows]
+        spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{logs}/{name}-{segment}.parquet")
+
+    def counts_now():
+        rows = events.daily_short_trips_stream(spark, logs, base=base).collect()
+        return {(r.store_id, r.window_start.day): r.trip_count for r in rows}
+
+    at = partial(dt.datetime, 2026, 3)
+    append("departures", 0, (5, "a", None, at(10, 12)), (6, "b", None, at(10, 12)), (6, "b", None, at(10, 12)),
+           (7, None, None, at(10, 12)), (8, "c", None, None), (9, "d", None, at(1, 12)))
+    append("arrivals", 0, (5, "b", "s", at(10, 12, 15)), (6, None, "s", at(10, 12)), (7, "c", "s", at(10, 12)))
+    assert counts_now() == {("s", 10): 1}
+    # The arrival of trip a comes a run later, trip b's records come again, the arrival of trip d is behind the watermark, and
+    # trip e comes with offsets below those of the first run.
+    append("departures", 1, (6, "b", None, at(10, 12)), (1, "e", None, at(10, 13)))
+    append("arrivals", 1, (8, "a", None, at(10, 11, 45)), (5, "b", "s", at(10, 12, 15)), (9, "d", "s", at(1, 12)),
+           (1, "e", "s", at(10, 13)))
+    assert counts_now() == {("s", 10): 2, (None, 10): 1}
+    assert counts_now() == {("s", 10): 2, (None, 10): 1}
+    assert not os.path.exists(f"{base}/stage_checkpoint/state")
+
+
 def test_score_details_stream_equals_batch_in_one_batch(spark, tables):
     from keyline.streaming import keyed
 
