@@ -108,6 +108,28 @@ def test_busy_users_count_in_full(spark):
         assert {tuple(row) for row in ratings.neighbours(ratings_log, block_likes=block).collect()} == want
 
 
+def test_likes_go_only_to_groups_that_their_user_likes(spark, monkeypatch):
+    # Ten users like two products of their own each, one user has no id.
+    rows = [(f"u{k // 2}" if k > 1 else None, f"p{k}", 5) for k in range(20)] + [("u9", "p19", 5), ("u9", None, 5), ("u3", "p1", 3)]
+    log = spark.createDataFrame(rows, "user_id string, product_id string, score int")
+    received = spark.sparkContext.accumulator(0)
+    best_in_tile = ratings._best_in_tile
+
+    def counted(most):
+        best = best_in_tile(most)
+
+        def count(products, users):
+            received.add(sum(len(likes or []) for name in ("low_likes", "high_likes") for likes in users[name].to_pylist()))
+            return best(products, users)
+
+        return count
+
+    monkeypatch.setattr(ratings, "_best_in_tile", counted)
+    found = {tuple(row) for row in ratings.neighbours(log, block_likes=1).collect()}
+    assert found == {(f"p{k}", 1, f"p{k ^ 1}", 1, 1.0) for k in range(20)}
+    assert received.value == 20
+
+
 def test_sketches_are_made_after_products_are_dealt_to_tasks(spark):
     log = spark.range(6000).selectExpr("concat('p', id % 3) AS product_id", "concat('u', id % 1000) AS user_id")
     found = ratings.distinct_raters(log)
