@@ -32,14 +32,14 @@ def asof_lookup(
     records never change earlier matches.  The result has the stream's columns
     and ``_asof``: null if there is no such record, else the ``payload`` columns
     and ``_deleted``, whether the record is a tombstone (``deleted`` true).
-    Stream rows with a null key are left out.
+    Stream rows with a null key are left out.  Orders are whole numbers, such as offsets.
 
     Both sides are unioned and ordered by time within (key, time block); a
     version from an earlier block is carried in from a small per-block table,
     so a hot key is split over many tasks.
     """
-    # The key and the time are columns of their own already.
-    stream_cols = [c for c in stream.columns if c not in (stream_key, stream_ts)]
+    # The key, the time and the order are columns of their own already.
+    stream_cols = [c for c in stream.columns if c not in (stream_key, stream_ts, stream_order)]
     marks = [F.col(deleted).cast("boolean")] if deleted else [F.lit(False)]
     version = F.struct(*[F.col(c) for c in payload], marks[0].alias("_deleted"))
     t = table.select(
@@ -66,7 +66,8 @@ def asof_lookup(
         time_block("_t", block_ms),
         tasks=enough_tasks(stream.sparkSession, block_rows(block_ms)),
     )
-    own = {stream_key: F.col("_key"), stream_ts: F.col("_t")}
+    own = {stream_key: F.col("_key"), stream_ts: F.col("_t"),
+           stream_order: F.col("_o").cast(stream.schema[stream_order].dataType)}
     return both.where(F.col("_kind") == 1).select(
         *[own.get(c, F.col("_row")[c]).alias(c) for c in stream.columns], ASOF)
 

@@ -2,12 +2,13 @@
 compared with brute-force Python models on generated rows (nulls and ties included)."""
 
 import datetime as dt
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keyline.operators.joins import asof_join
+from keyline.operators.joins import ASOF, asof_join, asof_lookup
 from keyline.operators.ordered import Running, balanced_blocks, balanced_offsets, offset_block, running, time_block
 from keyline.operators.sessions import sessionize
 from keyline.operators.tables import latest_per_key
@@ -230,3 +231,23 @@ def test_sessions_over_uneven_blocks(spark):
 
     limits = balanced_blocks(df, "ts", rows_per_block=20)
     assert len(limits) == 14 and found(limits) == found(86_400_000 * 365)
+
+
+def test_asof_lookup_moves_the_order_once_and_keeps_its_type(spark):
+    def lookup(columns):
+        stream = spark.createDataFrame([("a", 5, 1, 7), ("a", 1, None, 8), ("b", 5, 3, 9), (None, 5, 4, 9)],
+                                       "k string, s long, off int, v int").withColumn("ts", F.timestamp_seconds("s"))
+        table = spark.createDataFrame([("a", 2, 1, "x"), ("a", 5, 2, "y"), ("b", 6, 3, "z")],
+                                      "k string, s long, off long, name string").withColumn("ts", F.timestamp_seconds("s"))
+        return asof_lookup(stream.select(*columns), table, stream_key="k", stream_ts="ts", stream_order="off", table_key="k",
+                           table_ts="ts", table_order="off", payload=["name"], block_ms=2000)
+
+    found = lookup(["k", "ts", "off", "v"])
+    assert found.schema["off"].dataType.simpleString() == "int"
+    want = {("a", 1, 7, "y"), ("a", None, 8, None), ("b", 3, 9, None)}
+    assert {(r.k, r.off, r.v, r[ASOF] and r[ASOF]["name"]) for r in found.collect()} == want
+    # Nothing but the key, the time and the order.
+    assert {(r.k, r.off, r[ASOF] and r[ASOF]["name"]) for r in lookup(["k", "ts", "off"]).collect()} == {
+        (k, off, name) for k, off, _, name in want}
+    rows = re.findall(r"struct\(([^)]*)\) AS _row", found._jdf.queryExecution().analyzed().toString())
+    assert rows and not any("off" in row for row in rows)
